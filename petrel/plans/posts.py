@@ -269,3 +269,29 @@ def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = roc_auc(long, score="z", label="label", by=["model_id", "fold"],
                   score_range=(-20.0, 20.0))
     return auc.select("model_id", "fold", "n_pos", "n_neg", "auc")
+
+
+_WS_SQL = "'[ \\t\\n\\x0B\\f\\r]'"
+_TOKENS_CTE_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, post_id, text,
+                  regexp_replace(lower(text), {_WS_SQL[:-1]}+$', '') AS s
+           FROM posts WHERE text IS NOT NULL),
+k AS (SELECT rid, post_id, CASE WHEN length(text) > 0 AND s = '' THEN []::VARCHAR[]
+                                ELSE regexp_split_to_array(s, {_WS_SQL}) END AS tokens FROM t)
+"""
+
+POST_TOKENS_SQL = _TOKENS_CTE_SQL + """
+SELECT post_id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM k
+"""
+
+POST_TERM_COUNTS_JAVA_SQL = _TOKENS_CTE_SQL + """,
+u AS (SELECT rid, post_id, unnest(tokens) AS token FROM k),
+h AS (SELECT rid, post_id, list_reduce([0::BIGINT] || flatten(list_transform(
+          regexp_extract_all(token, '.'), lambda c: CASE WHEN unicode(c) > 65535
+            THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+            ELSE [unicode(c)] END)), lambda acc, x: (acc * 31 + x) % 4294967296) AS hu FROM u),
+b AS (SELECT rid, post_id,
+             CAST((((CASE WHEN hu >= 2147483648 THEN hu - 4294967296 ELSE hu END) % 1000) + 1000)
+                  % 1000 AS INTEGER) AS bucket FROM h)
+SELECT post_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM b GROUP BY rid, post_id, bucket
+"""
