@@ -98,3 +98,31 @@ def lineitem_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     test = predict_multiclass(model, rows.where(~F.col("_train")), LINEITEM_FEATURES)
     classes = [float(i) for i in range(len(indexer.labels))]
     return confusion_counts(test, classes=classes)
+
+
+def saved_model_rescore(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the text pipeline, store it, load the stored copy and score the test posts with it.
+
+    Returns ``(post_id, label, probability, prediction, abs_diff)`` where ``abs_diff`` is the
+    difference between the stored copy's and the in-memory model's class-1 probability for the
+    row (zero when the round trip is exact).
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from petrel.operators.train import load_model
+    from petrel.plans.posts import test_posts
+
+    model = fit_text_classifier(training_posts(spark, data_dir), check=False)
+    target = path or fresh_dir(spark, "saved_model")
+    save_model(model, target)
+    reloaded = load_model(target)
+    rows = test_posts(spark, data_dir).select("post_id", "label", "text")
+    a = reloaded.transform(rows).select(
+        "post_id", "label", "text", vector_to_array("probability").alias("probability"),
+        "prediction")
+    # The in-memory model scores the same rows in the same projection for the comparison.
+    b = model.transform(a.withColumnRenamed("probability", "_p_reloaded")
+                        .withColumnRenamed("prediction", "_pred_reloaded"))
+    diff = F.abs(F.col("_p_reloaded")[1] - vector_to_array("probability")[1])
+    return b.select("post_id", "label", F.col("_p_reloaded").alias("probability"),
+                    F.col("_pred_reloaded").alias("prediction"), diff.alias("abs_diff"))
