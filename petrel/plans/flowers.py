@@ -85,16 +85,19 @@ FROM flowers ORDER BY sample_id LIMIT 5
 def species_encoding(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None,
                      strict: bool = False) -> DataFrame:
     """Class number of every row whose species matches the dictionary after trimming and
-    ignoring case. Rows with a null or unknown species are set aside (written to
-    ``quarantine_dir`` when given) or, with ``strict=True``, fail the job."""
+    ignoring case. Rows with a null or unknown species are written to ``quarantine_dir`` (a new
+    folder under the checkpoint root when not given) or, with ``strict=True``, fail the job."""
+    from petrel.session import fresh_dir
+
     df = flowers(spark, data_dir).withColumn("label", encode(F.col("species")))
     if strict:
         df = df.withColumn("label", F.when(F.col("label").isNull(), F.raise_error(
             F.concat(F.lit("unknown species: "), F.coalesce("species", F.lit("<null>"))))
         ).otherwise(F.col("label")).cast("double"))
-    if quarantine_dir:
+    else:
+        target = quarantine_dir or fresh_dir(spark, "species_quarantine")
         df.where(F.col("label").isNull()).drop("label").write.mode("errorifexists").parquet(
-            quarantine_dir)
+            target)
     return df.where(F.col("label").isNotNull()).select("sample_id", "species", "label")
 
 
@@ -227,15 +230,14 @@ def training_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_coefficients_fit(spark: SparkSession, data_dir: str, out_path: str | None = None,
                             overwrite: bool = False) -> DataFrame:
     """Unpenalised multinomial logistic regression on the training part, exported as
-    ``(class_index, term, weight)``; written to ``out_path`` when given (an existing path fails
-    unless ``overwrite``)."""
+    ``(class_index, term, weight)`` and written to ``out_path`` (a new folder under the
+    checkpoint root when not given); an existing path fails unless ``overwrite``."""
     from petrel.operators.train import coefficient_table, fit_multiclass
-    from petrel.session import ensure_writable
+    from petrel.session import ensure_writable, fresh_dir
 
+    target = out_path or fresh_dir(spark, "flower_coefficients")
+    mode = ensure_writable(spark, target, overwrite)
     model = fit_multiclass(training_flowers(spark, data_dir), list(FLOWER_FEATURES))
-    table = coefficient_table(spark, model, list(FLOWER_FEATURES))
-    if out_path:
-        mode = ensure_writable(spark, out_path, overwrite)
-        table.write.mode(mode).parquet(out_path)
-    return table
+    coefficient_table(spark, model, list(FLOWER_FEATURES)).write.mode(mode).parquet(target)
+    return spark.read.parquet(target)
 

@@ -64,7 +64,8 @@ def measure_field_cast(spark: SparkSession, data_dir: str, strict: bool = False)
     out = df.select("file_name", "line_no", values.alias("values"))
     ok = F.forall("values", lambda v: v.isNotNull())
     if strict:
-        ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("measurement line has a field that is not a number")))
+        ok = F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit("measurement line has a field that is not a number")))
     return out.select("file_name", "line_no", "values", ok.alias("ok"))
 
 
@@ -109,22 +110,22 @@ def measure_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        write: bool = False, overwrite: bool = False) -> DataFrame:
+                        overwrite: bool = False) -> DataFrame:
     """Typed rows of every valid measurement line.
 
-    With ``write=True`` the valid rows go to ``out_dir/rows`` and the invalid lines, with
-    file_name, line_no, the raw line and the reason, to ``out_dir/quarantine``; one parse
-    (cached) feeds both writes.
+    The valid rows are written to ``out_dir/rows`` and the invalid lines, with file_name,
+    line_no, the raw line and the reason, to ``out_dir/quarantine``; one parse (cached while
+    both are written) feeds both. Returns the stored rows.
     """
-    parsed = ml.parse(raw_lines(spark, data_dir))
-    valid = ml.valid_rows(parsed)
-    if write:
-        target = out_dir or fresh_dir(spark, "measure_file_ingest")
-        mode = ensure_writable(spark, f"{target}/rows", overwrite)
-        parsed = parsed.persist()
+    target = out_dir or fresh_dir(spark, "measure_file_ingest")
+    mode = ensure_writable(spark, f"{target}/rows", overwrite)
+    parsed = ml.parse(raw_lines(spark, data_dir)).persist()
+    try:
         ml.valid_rows(parsed).write.mode(mode).parquet(f"{target}/rows")
         (parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
          .select("file_name", "line_no", "line", "reason")
          .write.mode(mode).parquet(f"{target}/quarantine"))
+    finally:
         parsed.unpersist()
-    return valid.select("file_name", "line_no", *FLOWER_FEATURES, "species")
+    return spark.read.parquet(f"{target}/rows").select(
+        "file_name", "line_no", *FLOWER_FEATURES, "species")

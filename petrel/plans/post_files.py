@@ -13,21 +13,23 @@ POST_ROW_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, s
                    "text string")
 
 
-def post_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     write: bool = False) -> DataFrame:
+def post_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ``(file_name, line_no, id, label, source, text)`` rows of every valid post record.
 
-    With ``write=True`` valid rows are appended to ``out_dir/rows`` and rejected records (with
-    the reason) to ``out_dir/quarantine``. Records already present in the target, by
+    Valid rows are appended to ``out_dir/rows`` and rejected records (file_name, line_no of the
+    first line, reason) to ``out_dir/quarantine``. Records already present in the target, by
     ``(file_name, line_no)``, are left out, so running again over the same files adds no rows.
+    Returns the stored rows.
     """
-    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines"))
-    valid = post_csv.valid_records(parsed)
-    if write:
-        target = out_dir or fresh_dir(spark, "post_file_ingest")
-        append_new(spark, valid, f"{target}/rows")
-        append_new(spark, parsed.where(F.col("reason").isNotNull()), f"{target}/quarantine")
-    return valid
+    target = out_dir or fresh_dir(spark, "post_file_ingest")
+    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines")).persist()
+    try:
+        append_new(spark, post_csv.valid_records(parsed), f"{target}/rows")
+        append_new(spark, post_csv.rejected_records(parsed), f"{target}/quarantine")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{target}/rows").select(
+        "file_name", "line_no", "id", "label", "source", "text")
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:

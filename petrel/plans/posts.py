@@ -221,12 +221,15 @@ def post_scores_java_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_reload_and_score(spark: SparkSession, data_dir: str,
                           out_path: str | None = None) -> DataFrame:
     """Load the stored binary text model (no refit) and score the test posts; the scored rows are
-    written to ``out_path`` when given."""
+    written to ``out_path`` (a new folder under the checkpoint root when not given) and returned
+    from there."""
+    from petrel.session import fresh_dir
+
     scored = _score_with_stored(spark, data_dir, test_posts(spark, data_dir), MURMUR_1000_MODEL)
-    out = scored.select("post_id", "label", "text", "probability", "prediction")
-    if out_path:
-        out.write.mode("errorifexists").parquet(out_path)
-    return out
+    target = out_path or fresh_dir(spark, "post_scores")
+    scored.select("post_id", "label", "text", "probability", "prediction").write.mode(
+        "errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,17 @@ def _points(spark: SparkSession, data_dir: str, d: int = POINT_WIDTH) -> DataFra
         "point_id", F.col("features").cast("array<double>").alias("features"))
 
 
-def point_vectors(spark: SparkSession, data_dir: str, d: int = POINT_WIDTH) -> DataFrame:
-    """Points whose features are exactly ``d`` finite numbers, as ``array<double>``."""
+def point_vectors(spark: SparkSession, data_dir: str, d: int = POINT_WIDTH,
+                  report_path: str | None = None) -> DataFrame:
+    """Points whose features are exactly ``d`` finite numbers, as ``array<double>``.
+
+    The number of malformed rows by kind is written to ``report_path`` (a new folder under the
+    checkpoint root when not given).
+    """
+    from petrel.session import fresh_dir
+
+    target = report_path or fresh_dir(spark, "malformed_points")
+    malformed_point_counts(spark, data_dir, d).write.mode("errorifexists").parquet(target)
     return _points(spark, data_dir, d)
 
 

@@ -232,13 +232,12 @@ SELECT run_id, sample_id, predicted_name, actual_name FROM (
 """
 
 
-def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       write: bool = False) -> DataFrame:
+def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One readable line per scored post:
     ``(id) --> prob=[1-p,p], prediction=x.x, label=y.y``, nulls written as 'null'.
 
-    With ``write=True`` the scored rows go to ``out_dir/scored`` as Parquet and the lines to
-    ``out_dir/lines`` as text files, both written by the executors.
+    The scored rows are written to ``out_dir/scored`` as Parquet and the lines to
+    ``out_dir/lines`` as text files, both by the executors.
     """
     df = read_table(spark, data_dir, "scored_posts")
 
@@ -252,10 +251,11 @@ def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                     F.lit(", prediction="), num(F.col("prediction"), 1),
                     F.lit(", label="), num(F.col("label"), 1))
     report = df.select("run_id", "post_id", line.alias("line"))
-    if write:
-        from petrel.session import fresh_dir
-
-        target = out_dir or fresh_dir(spark, "predictions_report")
-        df.write.mode("errorifexists").parquet(f"{target}/scored")
-        report.select("line").write.mode("errorifexists").text(f"{target}/lines")
-    return report
+    from petrel.session import fresh_dir
+
+    target = out_dir or fresh_dir(spark, "predictions_report")
+    df.write.mode("errorifexists").parquet(f"{target}/scored")
+    report.write.mode("errorifexists").parquet(f"{target}/report")
+    spark.read.parquet(f"{target}/report").select("line").write.mode("errorifexists").text(
+        f"{target}/lines")
+    return spark.read.parquet(f"{target}/report")
