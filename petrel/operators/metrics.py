@@ -106,13 +106,21 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
 
     ``auc = sum over positives of (negatives with a lower score + half the negatives with the
     same score) / (P * N)``. Rows are first reduced to one row per distinct score with positive
-    and negative counts (combined before the shuffle, so heavy ties cost nothing). The running
-    count of lower negatives is then a two-level prefix sum: inside coarse score buckets by a
-    window, and across buckets by a window over the small bucket totals. The coarse bucket is a
-    non-decreasing function of the score (scores outside ``score_range`` share the end buckets),
-    so the result is exact, and no single task has to hold a whole group.
+    and negative counts (combined before the shuffle, so heavy ties cost nothing). Scores are
+    then placed in coarse buckets by a non-decreasing function of the score (scores outside
+    ``score_range`` share the end buckets, which keeps the result exact):
+
+    - pairs inside a bucket come from a window over each (group, bucket), so no task holds a
+      whole group;
+    - pairs across buckets come from the bucket totals (at most ``coarse_buckets`` rows per
+      group) with a running sum over the buckets.
+
+    Both halves read the same per-score aggregate, so its shuffle is computed once and reused.
     """
     keys = _cols(by)
+    if not keys:
+        rows = df.withColumn("_all", F.lit(0))
+        return roc_auc(rows, score, label, ["_all"], coarse_buckets, score_range).drop("_all")
     lo, hi = score_range
     rows = _binary_rows(df, score, label)
     per_score = rows.groupBy(*keys, F.col(score).alias("_s")).agg(
@@ -122,22 +130,25 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
     clipped = F.least(F.greatest(F.col("_s"), F.lit(lo)), F.lit(hi))
     per_score = per_score.withColumn(
         "_cb", F.floor((clipped - F.lit(lo)) / F.lit(hi - lo) * (coarse_buckets - 1)).cast("int"))
+
     inside = Window.partitionBy(*keys, "_cb").orderBy("_s").rowsBetween(
         Window.unboundedPreceding, -1)
-    per_score = per_score.withColumn(
-        "_q_below_in", F.coalesce(F.sum("_q").over(inside), F.lit(0)))
-    totals = per_score.groupBy(*keys, "_cb").agg(F.sum("_q").alias("_qb"))
+    below_in = F.coalesce(F.sum("_q").over(inside), F.lit(0))
+    within = (per_score.withColumn("_w", F.col("_p") * (below_in + 0.5 * F.col("_q")))
+              .groupBy(*keys).agg(F.sum(F.col("_w").cast("double")).alias("_within")))
+
+    totals = per_score.groupBy(*keys, "_cb").agg(F.sum("_p").alias("_pb"),
+                                                 F.sum("_q").alias("_qb"))
     across = Window.partitionBy(*keys).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_q_below_b", F.coalesce(F.sum("_qb").over(across), F.lit(0)))
-    joined = per_score.join(totals, keys + ["_cb"])
-    pairs = F.col("_p") * (F.col("_q_below_b") + F.col("_q_below_in") + 0.5 * F.col("_q"))
-    agg = joined.groupBy(*keys).agg(
-        F.sum("_p").cast("bigint").alias("n_pos"),
-        F.sum("_q").cast("bigint").alias("n_neg"),
-        F.sum(pairs.cast("double")).alias("_pairs"),
-    )
-    return agg.select(*keys, "n_pos", "n_neg",
-                      _auc_value(F.col("n_pos"), F.col("n_neg"), F.col("_pairs")).alias("auc"))
+    below_b = F.coalesce(F.sum("_qb").over(across), F.lit(0))
+    cross = (totals.withColumn("_x", F.col("_pb") * below_b)
+             .groupBy(*keys).agg(F.sum("_pb").cast("bigint").alias("n_pos"),
+                                 F.sum("_qb").cast("bigint").alias("n_neg"),
+                                 F.sum(F.col("_x").cast("double")).alias("_cross")))
+    joined = cross.join(within, keys)
+    pairs = F.col("_cross") + F.col("_within")
+    return joined.select(*keys, "n_pos", "n_neg",
+                         _auc_value(F.col("n_pos"), F.col("n_neg"), pairs).alias("auc"))
 
 
 def _bin_index(cuts: Column, value: Column, steps: int) -> Column:

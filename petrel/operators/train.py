@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from petrel.session import ensure_writable
+from petrel.sources.tables import spread
 
 # Settings of the text classifier: hashing width, L2 penalty and iteration cap.
 TEXT_WIDTH = 1000
@@ -52,7 +53,7 @@ def fit_text_classifier(train: DataFrame, width: int = TEXT_WIDTH,
     if check:
         check_binary_rows(train, text, label)
     tok, tf, lr = text_stages(width, reg_param, max_iter, text, label)
-    return Pipeline(stages=[tok, tf, lr]).fit(train)
+    return Pipeline(stages=[tok, tf, lr]).fit(spread(train))
 
 
 def score_text(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -78,7 +79,7 @@ def fit_multiclass(train: DataFrame, features: list[str], label: str = "label",
                    reg_param: float = 0.0) -> LogisticRegressionModel:
     """Unpenalised multinomial logistic regression with intercepts, run to convergence."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features",
-                                handleInvalid="error").transform(train)
+                                handleInvalid="error").transform(spread(train))
     lr = LogisticRegression(featuresCol="features", labelCol=label, family="multinomial",
                             regParam=reg_param, maxIter=max_iter, tol=tol, fitIntercept=True)
     return lr.fit(assembled)

@@ -10,7 +10,7 @@ from petrel.functions.keys import fold_of
 from petrel.functions.text import bucket_counts, linear_term_score, tokens
 from petrel.operators.linear import binary_scores, load_linear_model, text_margin
 from petrel.operators.metrics import roc_auc
-from petrel.sources.tables import read_table
+from petrel.sources.tables import read_table, spread
 
 # Stored text models: 1000 buckets with the current hashing, 1000 with the older string-hash
 # buckets, 100 with the current hashing.
@@ -159,7 +159,7 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _term_counts(spark: SparkSession, data_dir: str, scheme: str, width: int) -> DataFrame:
-    df = posts(spark, data_dir).where(F.col("text").isNotNull())
+    df = spread(posts(spark, data_dir).where(F.col("text").isNotNull()))
     with_buckets = df.select("post_id", token_buckets(tokens(F.col("text")), width, scheme)
                              .alias("_b"))
     entries = with_buckets.select("post_id", F.explode(bucket_counts(F.col("_b"))).alias("_e"))
@@ -196,7 +196,8 @@ def bucket_collisions(spark: SparkSession, data_dir: str,
 
 
 def test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts(spark, data_dir).where((F.col("dataset") == "test") & F.col("text").isNotNull())
+    return spread(posts(spark, data_dir).where(
+        (F.col("dataset") == "test") & F.col("text").isNotNull()))
 
 
 def _score_with_stored(spark: SparkSession, data_dir: str, rows: DataFrame,
@@ -240,7 +241,7 @@ def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = read_table(spark, data_dir, "model_weights")
     models = [load_linear_model(weights, m)
               for m in (MURMUR_1000_MODEL, JAVA_1000_MODEL, MURMUR_100_MODEL)]
-    rows = usable_posts(posts(spark, data_dir))
+    rows = spread(usable_posts(posts(spark, data_dir)))
     toks = rows.select("dataset", "label", tokens(F.col("text")).alias("_tok"))
     preds = []
     for i, m in enumerate(models):
@@ -260,7 +261,7 @@ def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the stored murmur3 text models (1000 and 100 buckets) on every training fold."""
     weights = read_table(spark, data_dir, "model_weights")
     models = [load_linear_model(weights, m) for m in (MURMUR_1000_MODEL, MURMUR_100_MODEL)]
-    rows = usable_posts(posts(spark, data_dir), "train")
+    rows = spread(usable_posts(posts(spark, data_dir), "train"))
     toks = rows.select(fold_of(F.col("post_id")).alias("fold"), "label",
                        tokens(F.col("text")).alias("_tok"))
     margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"),

@@ -18,3 +18,17 @@ def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None
     """Register tables as temporary views under their own names, for Spark SQL jobs."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work (tokenising, hashing, fitting).
+
+    A scan yields one task per file split; a small table stored as one row group is then one
+    task. When the plan has fewer partitions than the cluster's default parallelism the rows are
+    dealt round-robin over that many partitions; a large input already has more partitions and
+    is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
