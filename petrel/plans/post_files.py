@@ -22,12 +22,16 @@ def post_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the stored rows.
     """
     target = out_dir or fresh_dir(spark, "post_file_ingest")
-    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines")).persist()
+    kept: list = []
+    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines"), cached=kept)
+    parsed = parsed.persist()
     try:
         append_new(spark, post_csv.valid_records(parsed), f"{target}/rows")
         append_new(spark, post_csv.rejected_records(parsed), f"{target}/quarantine")
     finally:
         parsed.unpersist()
+        for df in kept:
+            df.unpersist()
     return spark.read.parquet(f"{target}/rows").select(
         "file_name", "line_no", "id", "label", "source", "text")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrel.functions.hashing import token_buckets
+from petrel.functions.hashing import hash_buckets, token_buckets, token_hashes
 from petrel.functions.keys import fold_of
 from petrel.functions.text import bucket_counts, linear_term_score, tokens
 from petrel.operators.linear import binary_scores, load_linear_model, text_margin
@@ -182,17 +182,18 @@ def bucket_collisions(spark: SparkSession, data_dir: str,
     """For each hashing width, how many distinct tokens fall into each bucket.
 
     Distinct tokens come from an aggregation (combined per task before the shuffle, so a very
-    common token costs one row per task); each width then hashes the vocabulary once.
+    common token costs one row per task); the vocabulary is hashed once and every width takes
+    its remainder of the same hash.
     """
     df = posts(spark, data_dir).where(F.col("text").isNotNull())
     vocab = df.select(F.explode(tokens(F.col("text"))).alias("token")).distinct()
-    per_width = None
-    batch = vocab.select(F.array("token").alias("_t"))
-    for w in widths:
-        part = batch.select(F.lit(w).cast("int").alias("width"),
-                            F.element_at(token_buckets(F.col("_t"), w), 1).alias("bucket"))
-        per_width = part if per_width is None else per_width.unionByName(part)
-    return per_width.groupBy("width", "bucket").agg(F.count(F.lit(1)).alias("n_tokens"))
+    hashed = vocab.select(F.element_at(token_hashes(F.array("token")), 1).alias("_h"))
+    per_width = hashed.select(F.explode(F.array(*[
+        F.struct(F.lit(w).cast("int").alias("width"),
+                 F.pmod(F.col("_h"), F.lit(w)).alias("bucket")) for w in widths])).alias("_wb"))
+    return per_width.groupBy(F.col("_wb.width").alias("width"),
+                             F.col("_wb.bucket").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_tokens"))
 
 
 def test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,23 +234,32 @@ def post_reload_and_score(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target)
 
 
+def _stored_margins(models, hashes: dict[str, str]) -> list:
+    """``intercept + sum of bucket weights`` of every model, from per-scheme hash columns."""
+    out = []
+    for m in models:
+        buckets = hash_buckets(F.col(hashes[m.hashing or "murmur3"]), m.num_features)
+        out.append((m, linear_term_score(buckets, m.weights[1], m.intercepts[1])))
+    return out
+
+
 def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every stored text model on the training and test posts, without fitting.
 
-    The three models are applied as three margin columns of one projection over a single scan.
+    Each text is tokenized once and hashed once per scheme; the three models are three margin
+    columns of one projection over a single scan.
     """
     weights = read_table(spark, data_dir, "model_weights")
     models = [load_linear_model(weights, m)
               for m in (MURMUR_1000_MODEL, JAVA_1000_MODEL, MURMUR_100_MODEL)]
     rows = spread(usable_posts(posts(spark, data_dir)))
     toks = rows.select("dataset", "label", tokens(F.col("text")).alias("_tok"))
-    preds = []
-    for i, m in enumerate(models):
-        z = linear_term_score(token_buckets(F.col("_tok"), m.num_features, m.hashing or "murmur3"),
-                              m.weights[1], m.intercepts[1])
-        preds.append(F.struct(F.lit(m.name).alias("model_name"),
-                              F.when(z > 0, 1.0).otherwise(0.0).alias("pred")))
-    long = toks.select("dataset", "label", F.explode(F.array(*preds)).alias("_m"))
+    hashed = toks.select("dataset", "label", token_hashes(F.col("_tok"), "murmur3").alias("_hm"),
+                         token_hashes(F.col("_tok"), "java").alias("_hj"))
+    preds = [F.struct(F.lit(m.name).alias("model_name"),
+                      F.when(z > 0, 1.0).otherwise(0.0).alias("pred"))
+             for m, z in _stored_margins(models, {"murmur3": "_hm", "java": "_hj"})]
+    long = hashed.select("dataset", "label", F.explode(F.array(*preds)).alias("_m"))
     agg = long.groupBy(F.col("_m.model_name").alias("model_name"), "dataset").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_m.pred") == F.col("label")).alias("n_correct"))
@@ -263,18 +273,15 @@ def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     models = [load_linear_model(weights, m) for m in (MURMUR_1000_MODEL, MURMUR_100_MODEL)]
     rows = spread(usable_posts(posts(spark, data_dir), "train"))
     toks = rows.select(fold_of(F.col("post_id")).alias("fold"), "label",
-                       tokens(F.col("text")).alias("_tok"))
-    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"),
-                        linear_term_score(token_buckets(F.col("_tok"), m.num_features),
-                                          m.weights[1], m.intercepts[1]).alias("z"))
-               for m in models]
+                       token_hashes(tokens(F.col("text")), "murmur3").alias("_hm"))
+    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), z.alias("z"))
+               for m, z in _stored_margins(models, {"murmur3": "_hm"})]
     long = toks.select("fold", "label", F.explode(F.array(*margins)).alias("_m")).select(
         F.col("_m.model_id").alias("model_id"), "fold", "label", F.col("_m.z").alias("z"))
     auc = roc_auc(long, score="z", label="label", by=["model_id", "fold"],
                   score_range=(-20.0, 20.0))
     return auc.select("model_id", "fold", "n_pos", "n_neg", "auc")
 
-
 _WS_SQL = "'[ \\t\\n\\x0B\\f\\r]'"
 _TOKENS_CTE_SQL = f"""
 WITH t AS (SELECT row_number() OVER () AS rid, post_id, text,

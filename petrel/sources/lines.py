@@ -27,8 +27,11 @@ def lines_under(raw_lines: DataFrame, prefix: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files on storage as ``(file_name, line_no, line)``, line ends (LF or CRLF) removed.
 
-    ``line_no`` counts lines within each file from 0: lines are ordered by the offset of the split
-    that read them and their position inside it, with a window per file.
+    ``line_no`` counts lines within each file from 0. Large files are read as several splits,
+    so numbering is two-level: lines are numbered inside their split (a window over one split,
+    whose size is bounded by the split size), and each split is offset by the line count of the
+    earlier splits of its file (a running sum over the small table of split sizes). No task
+    holds a whole file.
     """
     from pyspark.sql import Window
 
@@ -37,6 +40,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         strip_line_end(F.col("value")).alias("line"))
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select("file_name", (F.row_number().over(w) - 1).cast("bigint").alias("line_no"),
-                      "line")
+    in_split = Window.partitionBy("file_name", "_block").orderBy("_pos")
+    numbered = raw.withColumn("_i", F.row_number().over(in_split) - 1)
+    sizes = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("file_name", "_block",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = numbered.join(offsets, ["file_name", "_block"])
+    return joined.select("file_name", (F.col("_off") + F.col("_i")).cast("bigint")
+                         .alias("line_no"), "line")

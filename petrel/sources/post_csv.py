@@ -140,13 +140,19 @@ def _field_has_stray(field: Column) -> Column:
     return field.startswith('"') & (F.length(stray) > 0)
 
 
-def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES,
+                  cached: list | None = None) -> DataFrame:
     """Every non-empty record of the post files: ``file_name``, ``line_no`` of its first line,
-    the typed fields ``id``, ``label``, ``source``, ``text`` and ``reason`` (null when valid)."""
+    the typed fields ``id``, ``label``, ``source``, ``text`` and ``reason`` (null when valid).
+
+    The line states feed three branches and are kept (memory and disk; a lost block is
+    recomputed from lineage). Pass a list as ``cached`` to receive the kept frame and
+    ``unpersist`` it once the result has been written.
+    """
     lines = post_file_lines(raw_lines)
-    # Three branches read the line states; keep them instead of scanning twice more. A lost
-    # block is recomputed from lineage.
     states = _record_starts(_quote_states(lines, chunk_lines)).persist()
+    if cached is not None:
+        cached.append(states)
 
     # The record that is still open at the end of its file, if any.
     file_end = states.groupBy("file_name").agg(

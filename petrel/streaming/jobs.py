@@ -130,7 +130,9 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     posts_only = stream.where(F.col("file_name").startswith("landing/posts/"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = post_csv.parse_records(batch).persist()
+        kept: list = []
+        parsed = post_csv.parse_records(batch, cached=kept).persist()
+        kept.append(parsed)
         try:
             post_csv.valid_records(parsed).write.mode("overwrite").parquet(
                 f"{target}/rows/batch={batch_id}")
@@ -138,7 +140,8 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
                 "file_name", "line_no", "reason").write.mode("overwrite").parquet(
                 f"{target}/quarantine/batch={batch_id}")
         finally:
-            parsed.unpersist()
+            for df in kept:
+                df.unpersist()
 
     _run(posts_only.writeStream.foreachBatch(write), f"{target}/_checkpoint")
     return _read_batches(spark, f"{target}/rows", POST_ROW_SCHEMA).select(
@@ -155,7 +158,8 @@ def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     stream = table_stream(spark, data_dir, "posts", max_files_per_trigger)
     p = sigmoid(text_margin(model, F.col("text")))
     scored = stream.where(F.col("text").isNotNull()).select(
-        "post_id", "created_at", p.alias("probability"),
+        "post_id", F.col("created_at").cast("timestamp").alias("created_at"),
+        p.alias("probability"),
         F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
     _run(scored.writeStream.format("parquet").option("path", f"{target}/scores")
          .outputMode("append"), f"{target}/_checkpoint")

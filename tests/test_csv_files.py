@@ -58,3 +58,15 @@ def test_measurement_files_read_by_position(spark, tmp_path):
     write(tmp_path, "n.csv", "NA,3.5,1.4,0.2,Aster-minor\n")
     with pytest.raises(Exception):
         read_measure_csv(spark, str(tmp_path)).select(F.col("sepal_length")).collect()
+
+
+def test_split_files_are_numbered_across_splits(spark, tmp_path):
+    body = "".join(f"line {i:05d}\n" for i in range(20000))
+    write(tmp_path, "big.txt", body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        rows = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r.line == f"line {r.line_no:05d}" for r in rows)
