@@ -124,6 +124,13 @@ def flower_features(spark: SparkSession, data_dir: str,
     return rows.select("sample_id", F.array(*FLOWER_FEATURES).alias("features"), "label")
 
 
+FLOWER_FEATURES_SQL = f"""
+SELECT sample_id, [sepal_length, sepal_width, petal_length, petal_width] AS features, label
+FROM (SELECT *, {_SPECIES_CASE_SQL} AS label FROM flowers WHERE {_COMPLETE_SQL})
+WHERE label IS NOT NULL
+"""
+
+
 def flower_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training or test part of every distinct sample, by the md5 hash of its id."""
     ids = flowers(spark, data_dir).select("sample_id").distinct()

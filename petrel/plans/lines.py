@@ -69,6 +69,18 @@ def measure_field_cast(spark: SparkSession, data_dir: str, strict: bool = False)
     return out.select("file_name", "line_no", "values", ok.alias("ok"))
 
 
+MEASURE_FIELD_CAST_SQL = f"""
+WITH t AS (SELECT file_name, line_no, {_TEXT_SQL} AS text FROM raw_lines WHERE {_MEASURES_SQL}),
+s AS (SELECT file_name, line_no, string_split(text, ',') AS f FROM t WHERE text <> ''),
+v AS (SELECT file_name, line_no,
+             list_transform([1, 2, 3, 4], lambda i: CASE WHEN i <= len(f)
+               AND regexp_full_match(f[i], {_NUM_SQL}) THEN CAST(f[i] AS DOUBLE) END) AS vals
+      FROM s)
+SELECT file_name, line_no, vals AS "values",
+       list_bool_and(list_transform(vals, lambda x: x IS NOT NULL)) AS ok FROM v
+"""
+
+
 def measure_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement lines per raw fifth field (null when a line has fewer than five)."""
     df = lines_under(raw_lines(spark, data_dir), MEASURE_PREFIX)

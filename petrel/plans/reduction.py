@@ -77,3 +77,21 @@ def embedding_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.select(F.col("embedding").cast("array<double>").alias("x"))
     comp = fit_components(rows, "x", EMBEDDING_WIDTH, 2)
     return variance_table(spark, comp)
+
+
+_WELL_FORMED_SQL = """features IS NOT NULL AND len(features) = 6
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))"""
+
+POINT_VECTORS_SQL = f"""
+SELECT point_id, CAST(features AS DOUBLE[]) AS features FROM points WHERE {_WELL_FORMED_SQL}
+"""
+
+MALFORMED_POINT_COUNTS_SQL = """
+SELECT kind, count(*) AS n FROM (
+  SELECT CASE WHEN features IS NULL THEN 'null'
+              WHEN len(features) <> 6 THEN 'wrong_length'
+              WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null_element'
+              WHEN NOT list_bool_and(list_transform(features, lambda x: isfinite(x)))
+                THEN 'not_finite' END AS kind
+  FROM points) WHERE kind IS NOT NULL GROUP BY kind
+"""

@@ -88,6 +88,12 @@ def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return _read_batches(spark, f"{target}/counts", "source string, label double, n bigint")
 
 
+# The final table of label_counts_stream, restated over the whole posts table.
+LABEL_COUNTS_SQL = """
+SELECT lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) AS source, label, count(*) AS n
+FROM posts GROUP BY 1, 2
+"""
+
 MEASURE_ROW_SCHEMA = ("file_name string, line_no bigint, sepal_length double, "
                       "sepal_width double, petal_length double, petal_width double, "
                       "species string")
