@@ -93,7 +93,6 @@ def lineitem_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                             stringOrderType="alphabetAsc").fit(df)
     rows = indexer.transform(df).withColumn(
         "_train", is_training([F.col("l_orderkey"), F.col("l_linenumber")]))
-    rows = rows.persist()
     model = fit_multiclass(rows.where("_train"), LINEITEM_FEATURES, max_iter=100, tol=1e-6)
     test = predict_multiclass(model, rows.where(~F.col("_train")), LINEITEM_FEATURES)
     classes = [float(i) for i in range(len(indexer.labels))]

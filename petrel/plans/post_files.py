@@ -44,7 +44,18 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def post_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post record that fails validation, by the line number of its first line."""
-    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines"))
-    return post_csv.rejected_records(parsed)
+def post_csv_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every post record that fails validation, by the line number of its first line.
+
+    The list is written to ``out_dir`` (a new folder under the checkpoint root when not given)
+    and returned from there, so the cached parse can be released.
+    """
+    target = out_dir or fresh_dir(spark, "post_csv_rejects")
+    kept: list = []
+    parsed = post_csv.parse_records(read_table(spark, data_dir, "raw_lines"), cached=kept)
+    try:
+        post_csv.rejected_records(parsed).write.mode("errorifexists").parquet(target)
+    finally:
+        for df in kept:
+            df.unpersist()
+    return spark.read.parquet(target)

@@ -111,9 +111,11 @@ def post_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable_posts(posts(spark, data_dir), "train")
     counts = rows.groupBy(fold_of(F.col("post_id")).alias("fold"), "label").agg(
         F.count(F.lit(1)).alias("n"))
-    counts = counts.cache()
-    check_folds(counts)
-    return counts
+    # At most one row per (fold, label): read once, checked, and handed back as a table.
+    small = counts.collect()
+    result = spark.createDataFrame(small, counts.schema)
+    check_folds(result)
+    return result
 
 
 POST_FOLDS_SQL = f"""
