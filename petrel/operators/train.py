@@ -1,4 +1,4 @@
-"""Fitting with ``pyspark.ml``: the hashed-term text classifier and the multiclass measurement model.
+"""Fitting with ``pyspark.ml``: the hashed-term text classifier and the multiclass model.
 
 The estimators are Spark's own (distributed L-BFGS / OWL-QN over tree-aggregated gradients); this
 module fixes their settings, checks inputs before fitting and turns fitted models into tables.
