@@ -135,3 +135,24 @@ def test_tuned_scores_use_the_best_setting(spark, data_dir):
     labelled = [r for r in rows if r.label in (0.0, 1.0)]
     acc = sum(1 for r in labelled if r.prediction == r.label) / len(labelled)
     assert acc >= majority_share(labelled) + 0.05
+
+
+def test_grid_search_matches_an_explicit_fold_loop(spark, data_dir):
+    from petrel.operators.metrics import roc_auc
+    from petrel.operators.train import fit_text_classifier, score_text
+
+    train = tuning.folded_training_rows(posts.posts(spark, data_dir))
+    result = tuning.cross_validate(spark, train, widths=(100, 500), reg_params=(0.1,))
+    got = {(r.num_features, r.reg_param): r.mean_auc for r in result.table.collect()}
+    rows = train.select("post_id", "label", "text", "fold")
+    for width in (100, 500):
+        aucs = []
+        for fold in range(3):
+            model = fit_text_classifier(rows.where(F.col("fold") != fold), width=width,
+                                        reg_param=0.1, check=False)
+            scored = score_text(model, rows.where(F.col("fold") == fold), ["label"])
+            scored = scored.select("label", F.col("probability")[1].alias("p"))
+            aucs.append(roc_auc(scored, score="p").collect()[0].auc)
+        assert got[(width, 0.1)] == pytest.approx(sum(aucs) / 3, abs=1e-6)
+    best = max(got, key=lambda k: (got[k], -k[0]))
+    assert (result.best_width, result.best_reg_param) == best
