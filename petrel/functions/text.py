@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from petrel.functions.hashing import token_buckets
+from petrel.functions.hashing import token_buckets, token_term_counts
 
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
@@ -29,7 +29,8 @@ def tokens(text: Column) -> Column:
 
 
 def bucket_counts(buckets: Column) -> Column:
-    """Sparse term counts of a bucket list: ``array<struct<bucket int, tf double>>``, by bucket."""
+    """Sparse term counts of a short bucket list: ``array<struct<bucket int, tf double>>``, by
+    bucket. Each distinct bucket rescans the list, so use ``term_counts`` for long texts."""
     distinct = F.array_sort(F.array_distinct(buckets))
     return F.transform(
         distinct,
@@ -41,8 +42,9 @@ def bucket_counts(buckets: Column) -> Column:
 
 
 def term_counts(text: Column, width: int = 1000, scheme: str = "murmur3") -> Column:
-    """Hashed term counts of a text column, collisions added up, no weighting."""
-    return bucket_counts(token_buckets(tokens(text), width, scheme))
+    """Hashed term counts of a text column, collisions added up, no weighting:
+    ``array<struct<bucket int, tf double>>`` by bucket."""
+    return token_term_counts(tokens(text), width, scheme)
 
 
 def linear_term_score(buckets: Column, weights: list[float], intercept: float) -> Column:

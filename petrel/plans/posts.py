@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petrel.functions.hashing import hash_buckets, token_buckets, token_hashes
 from petrel.functions.keys import fold_of
-from petrel.functions.text import bucket_counts, linear_term_score, tokens
+from petrel.functions.text import linear_term_score, term_counts, tokens
 from petrel.operators.linear import binary_scores, load_linear_model, text_margin
 from petrel.operators.metrics import roc_auc
 from petrel.sources.tables import read_table, spread
@@ -162,9 +162,8 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _term_counts(spark: SparkSession, data_dir: str, scheme: str, width: int) -> DataFrame:
     df = spread(posts(spark, data_dir).where(F.col("text").isNotNull()))
-    with_buckets = df.select("post_id", token_buckets(tokens(F.col("text")), width, scheme)
-                             .alias("_b"))
-    entries = with_buckets.select("post_id", F.explode(bucket_counts(F.col("_b"))).alias("_e"))
+    counted = df.select("post_id", term_counts(F.col("text"), width, scheme).alias("_c"))
+    entries = counted.select("post_id", F.explode("_c").alias("_e"))
     return entries.select("post_id", F.col("_e.bucket").alias("bucket"),
                           F.col("_e.tf").alias("tf"))
 

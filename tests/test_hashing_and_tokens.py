@@ -73,3 +73,22 @@ def test_term_counts_add_up_to_token_count(spark, tiny_dir):
     counted = buckets.select(F.size("t").alias("n"), bucket_counts(F.col("b")).alias("c"))
     sums = counted.select("n", F.aggregate("c", F.lit(0.0), lambda a, e: a + e["tf"]).alias("s"))
     assert sums.where(F.col("s") != F.col("n")).count() == 0
+
+
+def test_post_term_counts_match_a_python_count(spark, tiny_dir):
+    import re
+    from collections import Counter
+
+    from petrel.plans.posts import post_term_counts
+
+    got = Counter((r.post_id, r.bucket, r.tf) for r in post_term_counts(spark, tiny_dir).collect())
+    want = Counter()
+    for r in spark.read.parquet(f"{tiny_dir}/posts.parquet").where("text IS NOT NULL").collect():
+        low = r.text.lower()
+        parts = re.split(r"[ \t\n\x0b\f\r]", low)
+        while len(parts) > 1 and parts[-1] == "":
+            parts.pop()
+        toks = [] if low and all(p == "" for p in parts) else parts
+        for b, n in Counter(buckets_of(toks, 1000).tolist() if toks else []).items():
+            want[(r.post_id, b, float(n))] += 1
+    assert got == want
