@@ -24,8 +24,12 @@ from petrel.sources import post_csv
 from petrel.sources.tables import read_table, table_path
 
 
+# Bounds the first micro-batch of a stream that starts on a large backlog of files.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet table read as a stream of its files, with the schema of the table (never
     inferred from the stream). A table stored as a single file is read through its folder with a
     name filter."""
@@ -69,7 +73,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running counts of posts per (normalised source, label as delivered).
 
     The aggregation state lives in the checkpoint, so counts survive restarts; after each
@@ -100,7 +104,7 @@ MEASURE_ROW_SCHEMA = ("file_name string, line_no bigint, sepal_length double, "
 
 
 def measure_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Measurement lines parsed as they arrive: valid rows appended to ``out_dir/rows``, invalid
     lines (file_name, line_no, raw line, reason) to ``out_dir/quarantine``. Each line is judged
     alone, so a micro-batch needs no other lines."""
@@ -123,7 +127,7 @@ POST_ROW_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, s
 
 
 def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Post CSV files parsed as their lines arrive: valid records appended to ``out_dir/rows``,
     rejected records (with the reason) to ``out_dir/quarantine``.
 
@@ -155,7 +159,7 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Arriving posts with text scored by the stored 1000-bucket text model, appended to
     ``out_dir/scores`` through the exactly-once Parquet file sink. The model is read once per
     run and compiled into the scoring expression."""

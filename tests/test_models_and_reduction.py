@@ -185,3 +185,15 @@ def test_stored_text_scores_match_python(spark, tiny_dir):
 def test_species_strict_mode_fails_on_unknown_names(spark, tiny_dir):
     with pytest.raises(Exception):
         flowers.species_encoding(spark, tiny_dir, strict=True).collect()
+
+
+def test_relative_export_subtracts_the_base_class(spark, data_dir):
+    table = models.measurements(spark, data_dir)
+    model = fit_multiclass(table, models.MEASUREMENT_FEATURES, max_iter=50)
+    full = {(r.class_index, r.term): r.weight for r in
+            coefficient_table(spark, model, models.MEASUREMENT_FEATURES).collect()}
+    rel = {(r.class_index, r.term): r.weight for r in
+           coefficient_table(spark, model, models.MEASUREMENT_FEATURES, relative_to=0).collect()}
+    assert {c for c, _ in rel} == {1, 2}
+    for (c, t), w in rel.items():
+        assert w == pytest.approx(full[(c, t)] - full[(0, t)], abs=1e-12)
