@@ -62,8 +62,8 @@ def post_file_lines(raw_lines: DataFrame) -> DataFrame:
     return df.select("file_name", "line_no", strip_line_end(F.col("line")).alias("line"))
 
 
-def _quote_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Adds ``enter_in`` and ``exit_in``: whether each line starts / ends inside a quoted field."""
+def _chunk_windows(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Each line's two transitions and their running composition inside its chunk."""
     df = lines.select(
         "*",
         (~F.col("line").rlike(_OUT_TO_OUT)).alias("_a"),
@@ -77,9 +77,13 @@ def _quote_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_flip", is_flip.cast("int")).withColumn("_cf", F.sum("_flip").over(incl))
     const_mark = F.when(is_const, F.struct(F.col("_a").alias("v"), F.col("_cf").alias("cf")))
-    df = (df.withColumn("_lc", F.last(const_mark, ignorenulls=True).over(incl))
-          .withColumn("_lcx", F.last(const_mark, ignorenulls=True).over(excl)))
+    return (df.withColumn("_lc", F.last(const_mark, ignorenulls=True).over(incl))
+            .withColumn("_lcx", F.last(const_mark, ignorenulls=True).over(excl)))
 
+
+def _quote_states(df: DataFrame) -> DataFrame:
+    """Adds ``enter_in`` and ``exit_in``: whether each line starts / ends inside a quoted field,
+    from the chunk windows of ``_chunk_windows``."""
     # Composition of each chunk: either a constant (some always-line) or a flip parity.
     ends = df.groupBy("file_name", "_chunk").agg(
         F.max_by(F.struct("_lc", "_cf"), "line_no").alias("_end"))
@@ -145,14 +149,17 @@ def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES,
     """Every non-empty record of the post files: ``file_name``, ``line_no`` of its first line,
     the typed fields ``id``, ``label``, ``source``, ``text`` and ``reason`` (null when valid).
 
-    The line states feed three branches and are kept (memory and disk; a lost block is
-    recomputed from lineage). Pass a list as ``cached`` to receive the kept frame and
-    ``unpersist`` it once the result has been written.
+    The windowed lines and the line states each feed several branches and are kept (memory and
+    disk; a lost block is recomputed from lineage). Pass a list as ``cached`` to receive the kept
+    frames and ``unpersist`` them once the result has been written.
     """
     lines = post_file_lines(raw_lines)
-    states = _record_starts(_quote_states(lines, chunk_lines)).persist()
+    # The lines are shuffled and windowed once; the chunk summaries and both joins read the
+    # kept result instead of scanning the lines again.
+    windows = _chunk_windows(lines, chunk_lines).persist()
+    states = _record_starts(_quote_states(windows)).persist()
     if cached is not None:
-        cached.append(states)
+        cached.extend([windows, states])
 
     # The record that is still open at the end of its file, if any.
     file_end = states.groupBy("file_name").agg(
