@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -76,3 +77,31 @@ def test_post_ingest_stream_matches_batch(spark, tiny_dir, scratch):
 
     got = jobs.post_ingest_stream(spark, tiny_dir, scratch)
     assert rows(got) == rows(post_files.post_file_ingest(spark, tiny_dir))
+
+
+def test_post_ingest_restarts_between_deliveries(spark, tiny_dir, tmp_path, scratch):
+    """Each input file of the line table holds whole deliveries; the stream stops after the
+    first file and resumes with the second."""
+    import pyarrow.compute as pc
+
+    from petrel.plans import post_files
+
+    table = pq.read_table(os.path.join(tiny_dir, "raw_lines.parquet"))
+    names = sorted(set(table.column("file_name").to_pylist()))
+    halves = [names[: len(names) // 2], names[len(names) // 2:]]
+    folder = tmp_path / "live" / "raw_lines.parquet"
+    os.makedirs(folder)
+    live = str(tmp_path / "live")
+    for i, part in enumerate(halves):
+        rows = table.filter(pc.is_in(table.column("file_name"), value_set=pa.array(part)))
+        if i == 0:
+            pq.write_table(rows, folder / "part-000.parquet")
+            jobs.post_ingest_stream(spark, live, scratch, max_files_per_trigger=1)
+        else:
+            pq.write_table(rows, folder / "part-001.parquet")
+    got = jobs.post_ingest_stream(spark, live, scratch, max_files_per_trigger=1)
+    assert rows_sorted(got) == rows_sorted(post_files.post_file_ingest(spark, tiny_dir))
+
+
+def rows_sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
