@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.functions.keys import split_part
-from petrel.functions.labels import FLOWER_FEATURES, encode
+from petrel.functions.labels import FLOWER_FEATURES, encode, strict_encode
 from petrel.operators.linear import argmax_class, class_margins, load_linear_model, softmax
 from petrel.operators.metrics import confusion_counts
 from petrel.sources.tables import read_table
@@ -89,12 +89,9 @@ def species_encoding(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     folder under the checkpoint root when not given) or, with ``strict=True``, fail the job."""
     from petrel.session import fresh_dir
 
-    df = flowers(spark, data_dir).withColumn("label", encode(F.col("species")))
-    if strict:
-        df = df.withColumn("label", F.when(F.col("label").isNull(), F.raise_error(
-            F.concat(F.lit("unknown species: "), F.coalesce("species", F.lit("<null>"))))
-        ).otherwise(F.col("label")).cast("double"))
-    else:
+    label = strict_encode(F.col("species")) if strict else encode(F.col("species"))
+    df = flowers(spark, data_dir).withColumn("label", label)
+    if not strict:
         target = quarantine_dir or fresh_dir(spark, "species_quarantine")
         df.where(F.col("label").isNull()).drop("label").write.mode("errorifexists").parquet(
             target)

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petrel.session import fresh_dir, path_exists
 from petrel.sources import post_csv
 from petrel.sources.tables import read_table
 
-POST_ROW_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, source string, "
-                   "text string")
-
-
 def post_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ``(file_name, line_no, id, label, source, text)`` rows of every valid post record.
 

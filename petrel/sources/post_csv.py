@@ -44,10 +44,6 @@ _IN_TO_OUT = f'^(?:[^"]|"")*+"[^,]*+(?:,{_FIELD})*+\\z'
 # Fields of a complete record, each with the comma before it (one is prepended to the record).
 _FIELD_WITH_COMMA = f',({_QUOTED}|[^,]*+)'
 
-REJECT_REASONS = ("unclosed_quote", "bad_quote", "field_count", "bad_id", "bad_label",
-                  "empty_text")
-
-
 def _odd(c: Column) -> Column:
     return (c % 2) == 1
 

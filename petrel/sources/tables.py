@@ -14,12 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Register tables as temporary views under their own names, for Spark SQL jobs."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (tokenising, hashing, fitting).
 

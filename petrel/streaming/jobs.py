@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from petrel.functions.labels import FLOWER_FEATURES
 from petrel.operators.linear import load_linear_model, sigmoid, text_margin
 from petrel.plans.posts import MURMUR_1000_MODEL, source_key
-from petrel.session import fresh_dir, local_path
+from petrel.session import fresh_dir, is_directory
 from petrel.sources import measure_lines as ml
 from petrel.sources import post_csv
 from petrel.sources.tables import read_table, table_path
@@ -33,17 +33,15 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     """A Parquet table read as a stream of its files, with the schema of the table (never
     inferred from the stream). A table stored as a single file is read through its folder with a
     name filter."""
-    import os
-
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lp = local_path(path)
-    if "://" in path and not path.startswith("file:") or os.path.isdir(lp):
+    if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(lp)).parquet(os.path.dirname(path))
+    folder, _, file_name = path.rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
 def _run(writer, checkpoint: str) -> None:
