@@ -32,15 +32,17 @@ def read_post_csv(spark: SparkSession, path: str, mode: str = "FAILFAST",
                   multi_line: bool = True, **options) -> DataFrame:
     """Post files with a header line per file: ``(id, label, source, text)``.
 
-    Quoted fields may hold commas, doubled quotes and line breaks (``multiLine``; such files are
-    read whole by one task each, so keep deliveries in many files). In PERMISSIVE mode the
-    malformed records come back with ``_corrupt_record`` set.
+    The header line of each file is skipped and the declared schema applied by position (a
+    header with a byte-order mark or other spelling is not checked against the names). Quoted
+    fields may hold commas, doubled quotes and line breaks (``multiLine``; such files are read
+    whole by one task each, so keep deliveries in many files). In PERMISSIVE mode the malformed
+    records come back with ``_corrupt_record`` set.
     """
     schema = POST_SCHEMA if mode == "FAILFAST" else _with_corrupt(POST_SCHEMA)
     reader = (spark.read.schema(schema).option("header", True).option("mode", mode)
               .option("multiLine", multi_line).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("enforceSchema", False))
+              .option("enforceSchema", True))
     if mode != "FAILFAST":
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
     for k, v in options.items():
