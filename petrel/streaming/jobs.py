@@ -120,42 +120,59 @@ def measure_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rows.select("file_name", "line_no", *FLOWER_FEATURES, "species")
 
 
-POST_ROW_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, source string, "
-                   "text string")
+POST_RECORD_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, "
+                      "source string, text string, reason string")
 
 
 def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Post CSV files parsed as their lines arrive: valid records appended to ``out_dir/rows``,
-    rejected records (with the reason) to ``out_dir/quarantine``.
+    """Post CSV files parsed as their lines arrive.
 
-    A micro-batch is parsed with the batch parser, which needs all lines of a delivered file;
-    the landing process must therefore commit each delivered file's lines within one input
-    file of the line table (as a per-delivery append does).
+    A delivered file's lines may arrive over several micro-batches, and a record can only be
+    read once the lines before it are known. Each micro-batch therefore:
+
+    1. keeps its lines in ``out_dir/lines/batch=<id>`` (replaced if the batch is replayed);
+    2. re-reads all kept lines of the delivered files it touched (a semi-join on file name, so
+       only those files are read) and parses them with the batch parser;
+    3. replaces those files' records in ``out_dir/records``, partitioned by delivered file, with
+       dynamic partition overwrite.
+
+    Valid records (``reason`` null) form the ingested rows and the others the quarantine; the
+    final table is the same whatever the batch boundaries, stops and restarts were.
     """
     target = out_dir or fresh_dir(spark, "post_ingest_stream")
     stream = table_stream(spark, data_dir, "raw_lines", max_files_per_trigger)
-    posts_only = stream.where(F.col("file_name").startswith("landing/posts/"))
+    posts_only = stream.where(F.col("file_name").startswith("landing/posts/")).select(
+        "file_name", "line_no", "line")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/lines/batch={batch_id}")
+        kept_lines = spark.read.parquet(f"{target}/lines").drop("batch")
+        touched = spark.read.parquet(f"{target}/lines/batch={batch_id}").select(
+            "file_name").distinct()
+        lines = kept_lines.join(touched, "file_name", "left_semi")
         kept: list = []
-        parsed = post_csv.parse_records(batch, cached=kept).persist()
-        kept.append(parsed)
+        parsed = post_csv.parse_records(lines, cached=kept)
         try:
-            post_csv.valid_records(parsed).write.mode("overwrite").parquet(
-                f"{target}/rows/batch={batch_id}")
-            parsed.where(F.col("reason").isNotNull()).select(
-                "file_name", "line_no", "reason").write.mode("overwrite").parquet(
-                f"{target}/quarantine/batch={batch_id}")
+            (parsed.withColumn("delivery", F.md5("file_name"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("delivery").parquet(f"{target}/records"))
         finally:
             for df in kept:
                 df.unpersist()
 
     _run(posts_only.writeStream.foreachBatch(write), f"{target}/_checkpoint")
-    return _read_batches(spark, f"{target}/rows", POST_ROW_SCHEMA).select(
+    records = _read_batches(spark, f"{target}/records", POST_RECORD_SCHEMA).drop("delivery")
+    return records.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "id", "label", "source", "text")
 
 
+def post_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected records of a ``post_ingest_stream`` run: file_name, line_no, reason."""
+    records = spark.read.parquet(f"{out_dir}/records")
+    return records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
 def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Arriving posts with text scored by the stored 1000-bucket text model, appended to

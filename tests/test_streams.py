@@ -105,3 +105,17 @@ def test_post_ingest_restarts_between_deliveries(spark, tiny_dir, tmp_path, scra
 
 def rows_sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_post_ingest_handles_deliveries_split_across_batches(spark, tiny_dir, tmp_path, scratch):
+    """The line table's input files cut through deliveries; records spanning the cut are read
+    once the rest of their lines arrive."""
+    from petrel.plans import post_files
+
+    live, release = staged(tmp_path, tiny_dir, "raw_lines", parts=6)
+    jobs.post_ingest_stream(spark, live, scratch, max_files_per_trigger=1)
+    release()
+    got = jobs.post_ingest_stream(spark, live, scratch, max_files_per_trigger=1)
+    assert rows_sorted(got) == rows_sorted(post_files.post_file_ingest(spark, tiny_dir))
+    rejects = jobs.post_ingest_quarantine(spark, scratch)
+    assert rows_sorted(rejects) == rows_sorted(post_files.post_csv_rejects(spark, tiny_dir))
