@@ -242,7 +242,9 @@ def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     df = read_table(spark, data_dir, "scored_posts")
 
     def num(c, digits):
-        return F.coalesce(F.format_string(f"%.{digits}f", c), F.lit("null"))
+        # format_string turns a null into the text "null" cut to the precision ("n" for %.1f),
+        # so nulls are spelled out before formatting.
+        return F.when(c.isNull(), F.lit("null")).otherwise(F.format_string(f"%.{digits}f", c))
 
     p = F.col("probability")
     prob = F.when(p.isNull(), F.lit("prob=null")).otherwise(
