@@ -1,11 +1,15 @@
 """Evaluation of scored rows: accuracy, confusion counts, micro metrics and ROC AUC.
 
 Every metric is one or two aggregations over the scored rows, so it runs where the rows are and
-combines partial results before any shuffle. Nothing is collected to the driver.
+combines partial results before any shuffle. Only bounded summaries reach the driver: the cut
+points of the exact ROC AUC, at most a few thousand numbers.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,17 +105,22 @@ def _auc_value(pos: Column, neg: Column, pairs: Column) -> Column:
 
 def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
             by: list[str] | None = None, coarse_buckets: int = 4096,
-            score_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
+            relative_error: float = 1e-4) -> DataFrame:
     """Exact area under the ROC curve per group, ties counted half.
 
     ``auc = sum over positives of (negatives with a lower score + half the negatives with the
     same score) / (P * N)``. Rows are first reduced to one row per distinct score with positive
-    and negative counts (combined before the shuffle, so heavy ties cost nothing). Scores are
-    then placed in coarse buckets by a non-decreasing function of the score (scores outside
-    ``score_range`` share the end buckets, which keeps the result exact):
-
-    - pairs inside a bucket come from a window over each (group, bucket), so no task holds a
-      whole group;
+    and negative counts (combined before the shuffle, so heavy ties cost nothing). The distinct
+    scores are then cut into about ``coarse_buckets`` buckets of equal depth: cut points are
+    approximate quantiles of the scores (``approxQuantile``, a mergeable sketch and one pass; at
+    most ``coarse_buckets - 1`` numbers reach the driver, like a model) and ``Bucketizer``
+    places each distinct score by binary search. The bucket is a non-decreasing function of the
+    score, which keeps the result exact, and equal depth keeps scores that crowd together
+    (probabilities near 0 or 1) from filling one bucket:
+
+    - pairs inside a bucket come from a window over each (group, bucket), which holds the
+      distinct scores of about ``1 / coarse_buckets`` of the rows, so no task holds a whole
+      group;
     - pairs across buckets come from the bucket totals (at most ``coarse_buckets`` rows per
       group) with a running sum over the buckets.
 
@@ -120,16 +129,24 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
     keys = _cols(by)
     if not keys:
         rows = df.withColumn("_all", F.lit(0))
-        return roc_auc(rows, score, label, ["_all"], coarse_buckets, score_range).drop("_all")
-    lo, hi = score_range
+        return roc_auc(rows, score, label, ["_all"], coarse_buckets,
+                       relative_error).drop("_all")
     rows = _binary_rows(df, score, label)
-    per_score = rows.groupBy(*keys, F.col(score).alias("_s")).agg(
+    per_score = rows.groupBy(*keys, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1.0).alias("_p"),
         F.count_if(F.col(label) == 0.0).alias("_q"),
     )
-    clipped = F.least(F.greatest(F.col("_s"), F.lit(lo)), F.lit(hi))
-    per_score = per_score.withColumn(
-        "_cb", F.floor((clipped - F.lit(lo)) / F.lit(hi - lo) * (coarse_buckets - 1)).cast("int"))
+    probs = [i / coarse_buckets for i in range(1, coarse_buckets)]
+    quantiles = rows.select(F.col(score).cast("double").alias("_s")).approxQuantile(
+        "_s", probs, relative_error)
+    cuts = sorted({c for c in quantiles if math.isfinite(c)})
+    # NaN scores sort above every number, so keeping them in the extra last bucket keeps the
+    # bucket non-decreasing in the score.
+    if cuts:
+        per_score = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_s",
+                               outputCol="_cb", handleInvalid="keep").transform(per_score)
+    else:
+        per_score = per_score.withColumn("_cb", F.lit(0.0))
 
     inside = Window.partitionBy(*keys, "_cb").orderBy("_s").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -279,8 +279,7 @@ def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
                for m, z in _stored_margins(models, {"murmur3": "_hm"})]
     long = toks.select("fold", "label", F.explode(F.array(*margins)).alias("_m")).select(
         F.col("_m.model_id").alias("model_id"), "fold", "label", F.col("_m.z").alias("z"))
-    auc = roc_auc(long, score="z", label="label", by=["model_id", "fold"],
-                  score_range=(-20.0, 20.0))
+    auc = roc_auc(long, score="z", label="label", by=["model_id", "fold"])
     return auc.select("model_id", "fold", "n_pos", "n_neg", "auc")
 
 _WS_SQL = "'[ \\t\\n\\x0B\\f\\r]'"

@@ -67,6 +67,21 @@ def test_auc_is_invariant_under_increasing_transform(spark):
     assert a == pytest.approx(b, abs=1e-12)
 
 
+def test_exact_auc_with_scores_crowded_near_one(spark):
+    # Saturated probabilities: most distinct scores lie within 1e-6 of 1, with ties and a
+    # second run whose scores cover the whole range.
+    rng = random.Random(11)
+    rows = [("hot", 1.0 - rng.random() * 1e-6, float(rng.random() < 0.6)) for _ in range(1500)]
+    rows += [("hot", 1.0, float(i % 2)) for i in range(40)]
+    rows += [("hot", rng.random(), float(rng.random() < 0.2)) for _ in range(100)]
+    rows += [("wide", rng.random(), float(rng.random() < 0.5)) for _ in range(300)]
+    got = {r.run_id: r.auc for r in roc_auc(scored(spark, rows), by=["run_id"],
+                                             coarse_buckets=16).collect()}
+    for run in ("hot", "wide"):
+        want = brute_auc([(s, y) for r, s, y in rows if r == run])
+        assert got[run] == pytest.approx(want, abs=1e-12)
+
+
 def test_confusion_includes_only_predicted_class_and_zero_cells(spark):
     df = spark.createDataFrame([("r", 0.0, 0.0), ("r", 0.0, 1.0), ("r", 1.0, 2.0),
                                 ("r", 1.0, 1.0), ("s", 1.0, 1.0)],
