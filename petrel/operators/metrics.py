@@ -189,8 +189,9 @@ def roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "labe
 
     Bin edges are approximate quantiles of the negatives' scores (a mergeable sketch, one pass),
     so each bin holds about ``N / num_bins`` negatives and treating the pairs inside a bin as ties
-    moves the area by at most about ``0.5 / num_bins``. Rows are then counted per bin (combined
-    before the shuffle) and the area comes from a window over at most ``num_bins`` rows per group.
+    moves the area by at most about ``0.5 / num_bins``. Rows are reduced to one row per distinct
+    score before they meet the cut points, then counted per bin (combined before the shuffle),
+    and the area comes from a window over at most ``num_bins`` rows per group.
     Positive and negative counts are exact.
     """
     keys = _cols(by)
@@ -206,13 +207,15 @@ def roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "labe
                                      int(1 / relative_error)).alias("_cuts"))
             .select(*keys, F.array_sort(F.array_distinct("_cuts")).alias("_cuts")))
     steps = max(1, int(num_bins).bit_length() + 1)
-    binned = rows.join(cuts, keys, "left").withColumn(
-        "_bin", F.coalesce(_bin_index(F.col("_cuts"), F.col(score).cast("double"), steps),
-                           F.lit(0)))
-    per_bin = binned.groupBy(*keys, "_bin").agg(
+    # Copies and tied scores collapse to one row per (group, score) before the join, combined
+    # before the shuffle, so the join sees distinct scores rather than rows.
+    per_score = rows.groupBy(*keys, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1.0).alias("_p"),
         F.count_if(F.col(label) == 0.0).alias("_q"),
     )
+    binned = per_score.join(cuts, keys, "left").withColumn(
+        "_bin", F.coalesce(_bin_index(F.col("_cuts"), F.col("_s"), steps), F.lit(0)))
+    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
     below = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     per_bin = per_bin.withColumn("_q_below", F.coalesce(F.sum("_q").over(below), F.lit(0)))
     pairs = F.col("_p") * (F.col("_q_below") + 0.5 * F.col("_q"))
