@@ -92,3 +92,19 @@ def test_post_term_counts_match_a_python_count(spark, tiny_dir):
         for b, n in Counter(buckets_of(toks, 1000).tolist() if toks else []).items():
             want[(r.post_id, b, float(n))] += 1
     assert got == want
+
+
+def test_bucket_collisions_match_hashing_tf_per_bucket(spark, data_dir):
+    from collections import Counter
+
+    from petrel.plans.posts import bucket_collisions
+
+    df = spark.read.parquet(f"{data_dir}/posts.parquet").where(F.col("text").isNotNull())
+    words = Tokenizer(inputCol="text", outputCol="w").transform(df)
+    vocab = words.select(F.explode("w").alias("t")).distinct().select(F.array("t").alias("w"))
+    expected = Counter()
+    for width in (100, 500, 1000):
+        tf = HashingTF(inputCol="w", outputCol="v", numFeatures=width).transform(vocab)
+        expected.update((width, int(r.v.indices[0])) for r in tf.select("v").collect())
+    got = {(r.width, r.bucket): r.n_tokens for r in bucket_collisions(spark, data_dir).collect()}
+    assert got == dict(expected)
