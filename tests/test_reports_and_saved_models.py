@@ -1,14 +1,22 @@
 """The readable prediction report and the stored text model, checked end to end."""
 
 import math
+import os
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from petrel.operators.train import load_model
 from petrel.plans import models, scored
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    """The regular tables, then the small copy with nulls, copies and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def python_line(r) -> str:
     def num(x, digits):
         return "null" if x is None or (isinstance(x, float) and math.isnan(x)) \

@@ -8,9 +8,11 @@ Python and NumPy from the same tables.
 
 import hashlib
 import math
+import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ from petrel.plans import flowers, posts, reduction
 SPECIES = {"aster-minor": 0.0, "aster-media": 1.0, "aster-major": 2.0}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    """The regular tables, then the small copy with nulls, copies and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def java_hash(s: str) -> int:
     h = 0
     data = s.encode("utf-16-le")
@@ -64,11 +72,15 @@ def sigmoid(z: float) -> float:
 
 
 def assert_binary_scores(got: pd.DataFrame, expected: pd.DataFrame):
-    expected = expected.assign(p=[sigmoid(z) for z in expected.z])
-    got = got.assign(p=[float(v[1]) for v in got.probability])
+    expected = expected.assign(p=[sigmoid(z) for z in expected.z],
+                               y=expected.label.fillna(-9).astype(float))
+    got = got.assign(p=[float(v[1]) for v in got.probability],
+                     y=got.label.fillna(-9).astype(float))
     assert len(got) == len(expected)
-    got = got.sort_values(["post_id", "p"], kind="stable").reset_index(drop=True)
-    expected = expected.sort_values(["post_id", "p"], kind="stable").reset_index(drop=True)
+    # Repeated post ids may carry different labels, so the label is part of the order.
+    order = ["post_id", "y", "p"]
+    got = got.sort_values(order, kind="stable").reset_index(drop=True)
+    expected = expected.sort_values(order, kind="stable").reset_index(drop=True)
     assert (got.post_id.to_numpy() == expected.post_id.to_numpy()).all()
     assert got.label.fillna(-9).tolist() == expected.label.fillna(-9).tolist()
     assert np.allclose(got.p, expected.p, rtol=0, atol=1e-12)
