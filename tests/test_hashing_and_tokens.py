@@ -1,5 +1,7 @@
+import os
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -75,15 +77,17 @@ def test_term_counts_add_up_to_token_count(spark, tiny_dir):
     assert sums.where(F.col("s") != F.col("n")).count() == 0
 
 
-def test_post_term_counts_match_a_python_count(spark, tiny_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_post_term_counts_match_a_python_count(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     import re
     from collections import Counter
 
     from petrel.plans.posts import post_term_counts
 
-    got = Counter((r.post_id, r.bucket, r.tf) for r in post_term_counts(spark, tiny_dir).collect())
+    got = Counter((r.post_id, r.bucket, r.tf) for r in post_term_counts(spark, path).collect())
     want = Counter()
-    for r in spark.read.parquet(f"{tiny_dir}/posts.parquet").where("text IS NOT NULL").collect():
+    for r in spark.read.parquet(f"{path}/posts.parquet").where("text IS NOT NULL").collect():
         low = r.text.lower()
         parts = re.split(r"[ \t\n\x0b\f\r]", low)
         while len(parts) > 1 and parts[-1] == "":
@@ -94,7 +98,9 @@ def test_post_term_counts_match_a_python_count(spark, tiny_dir):
     assert got == want
 
 
-def test_bucket_collisions_match_hashing_tf_per_bucket(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bucket_collisions_match_hashing_tf_per_bucket(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     from collections import Counter
 
     from petrel.plans.posts import bucket_collisions
