@@ -2,7 +2,8 @@
 
 Every metric is one or two aggregations over the scored rows, so it runs where the rows are and
 combines partial results before any shuffle. Only bounded summaries reach the driver: the cut
-points of the exact ROC AUC, at most a few thousand numbers.
+points of the exact ROC AUC, at most a few thousand numbers, and the row count of the binned
+ROC AUC's per-group cut table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest per-group cut table that the binned ROC AUC broadcasts: about 8 MB, 1,000 groups of
+# 1,000 bins.
+MAX_BROADCAST_CUT_BYTES = 8 * 1024 * 1024
+
 
 def _cols(names: list[str] | tuple[str, ...] | None) -> list[str]:
     return list(names) if names else []
@@ -206,6 +211,13 @@ def roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "labe
             .agg(F.percentile_approx(F.col(score).cast("double"), probs,
                                      int(1 / relative_error)).alias("_cuts"))
             .select(*keys, F.array_sort(F.array_distinct("_cuts")).alias("_cuts")))
+    # The cut table has one row per group. It is kept once and counted; when that proves it
+    # small it is broadcast, so the scores are never shuffled on the group keys (a run holding
+    # most rows would otherwise land in one task). Beyond the bound the join shuffles, and
+    # adaptive execution splits a hot group.
+    cuts = cuts.persist()
+    if cuts.count() * num_bins * 8 <= MAX_BROADCAST_CUT_BYTES:
+        cuts = F.broadcast(cuts)
     steps = max(1, int(num_bins).bit_length() + 1)
     # Copies and tied scores collapse to one row per (group, score) before the join, combined
     # before the shuffle, so the join sees distinct scores rather than rows.
