@@ -103,3 +103,31 @@ def test_accuracy_of_no_rows_is_null_and_stray_labels_are_wrong(spark):
     assert empty.accuracy is None
     m = micro_metrics(df.where("label is not null"), by=["run_id"]).collect()[0]
     assert m.accuracy == m.micro_precision == m.micro_recall == 0.5
+
+
+def test_binned_auc_is_the_same_without_broadcasting_the_cuts(spark, monkeypatch):
+    from petrel.operators import metrics
+
+    rng = random.Random(13)
+    rows = [(f"r{i % 3}", rng.random(), float(rng.random() < 0.4)) for i in range(3000)]
+    df = scored(spark, rows)
+    broadcast = {r.run_id: r for r in roc_auc_binned(df, by=["run_id"]).collect()}
+    monkeypatch.setattr(metrics, "MAX_BROADCAST_CUT_BYTES", 0)
+    # Spark's own size-based broadcast is switched off too, so the join really shuffles.
+    names = ["spark.sql.autoBroadcastJoinThreshold",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n, None) for n in names}
+    try:
+        for n in names:
+            spark.conf.set(n, "-1")
+        shuffled = roc_auc_binned(df, by=["run_id"])
+        got = {r.run_id: r for r in shuffled.collect()}
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for n, v in before.items():
+            if v is None:
+                spark.conf.unset(n)
+            else:
+                spark.conf.set(n, v)
+    assert "BroadcastExchange" not in plan
+    assert got == broadcast
