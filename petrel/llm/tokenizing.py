@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ CHUNK = 1 << 16
 OVERLAP = 1 << 10
 AGREE = 8
 WORDS_KEPT = 1_000_000
+#: A word of plain Latin letters followed by plain punctuation.
+LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 DEFAULT_FILE = "word_bpe_49k.json"
 
 
@@ -39,6 +42,15 @@ def discards_white_space(spec: dict) -> bool:
                         for t in spec.get("added_tokens", [])))
 
 
+def parts_letters_and_marks(spec: dict) -> bool:
+    """Whether case is ignored and runs of letters and of marks are always encoded apart."""
+    steps = (spec.get("normalizer") or {}).get("normalizers", [])
+    first = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+    pattern = first.get("pattern", {}).get("Regex", "").split("|")
+    return (any(s["type"] == "Lowercase" for s in steps)
+            and {r"[\p{L}]+", r"[^\s\p{L}\p{N}]+"} <= set(pattern))
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process, so that its word table serves all tasks of the worker."""
@@ -56,9 +68,12 @@ class TextEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         with open(path, encoding="utf-8") as f:
-            self.by_word = discards_white_space(json.load(f))
+            spec = json.load(f)
+        self.by_word = discards_white_space(spec)
+        self.by_part = self.by_word and parts_letters_and_marks(spec)
         self.chunk, self.overlap = chunk, overlap
         self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
@@ -77,10 +92,22 @@ class TextEncoder:
         if len(self.words) + len(new) > WORDS_KEPT:
             self.words = {}
             new = list(set().union(*split))
-        self.words.update(zip(new, self._whole(new)))
+        self.words.update(zip(new, self._new_words(new)))
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
+    def _new_words(self, new: list[bytes]) -> list[bytes]:
+        """Ids of words; the same letters with another case or other marks are encoded once."""
+        if not self.by_part:
+            return self._whole(new)
+        split = [(m[1].lower(), m[2]) if (m := LETTERS_AND_MARKS.fullmatch(w)) else (w, "")
+                 for w in map(bytes.decode, new)]
+        if len(self.parts) > WORDS_KEPT:
+            self.parts = {"": b""}
+        missing = list({p for pair in split for p in pair}.difference(self.parts))
+        self.parts.update(zip(missing, self._whole([p.encode() for p in missing])))
+        return [self.parts[a] + self.parts[b] for a, b in split]
+
     def _piece(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a chunk, and where in the text each token starts."""
         e = self.library.encode(text[begin:end], add_special_tokens=False)

@@ -17,7 +17,7 @@ TEXTS = [
     "Plain words, it's they'll DON'T 123 4.5!!", "", None, " \t\n ", "a<|endoftext|>b <|endoftext|>",
     "éclair ́x J̌ nbsp here   line \x1c sep \x85 nel", "x" * 5000,
     "the same words " * 9000, "中文 mixed \U0001f600 text", "<|endof text|> <|ENDOFTEXT|>",
-    "no" * 70000, "Word, " * 3 + "y" * 150000 + " tail it's",
+    "no" * 70000, "Été, ÜBER!! naïve... x's, ab<|endoftext|> ab<| a'b µ ª İ ß, don't! it's,", "Word, " * 3 + "y" * 150000 + " tail it's",
 ]
 
 
