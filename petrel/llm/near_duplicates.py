@@ -16,8 +16,8 @@ from petrel.llm.fingerprints import (BASE, mixed, running_sums, substrings, wind
 from petrel.llm.storage import stored
 from petrel.sources.tables import read_table
 
-#: Bands of ROWS signature values each. Texts of similarity 0.85 share no band once in 3 million.
-BANDS, ROWS = 32, 6
+#: Bands of ROWS signature values each. Texts of similarity 0.8 share no band once in a million.
+BANDS, ROWS = 36, 5
 #: Places that the second permutation orders.
 PLACES = 1 << 20
 #: Texts compared in one task: clusters up to BLOCK, or two blocks of a larger one.
@@ -182,6 +182,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
+                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The document with the smallest id of each group of near duplicates, with all its columns."""
+    kept = near_duplicate_groups(docs, width, percent, id_column, text_column).where("kept").select(
+        F.col(id_column).alias("_kept_id")).distinct()
+    return docs.join(kept, docs[id_column].eqNullSafe(F.col("_kept_id")), "left_semi")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, similarity of 0.85 or more."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=85)
