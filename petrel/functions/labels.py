@@ -10,12 +10,13 @@ SPECIES = ("Aster-minor", "Aster-media", "Aster-major")
 # Measurement columns of the flower tables, in feature order.
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
-_EDGE_SPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+#: Space, tab, line feed, vertical tab, form feed, carriage return.
+_EDGE_SPACE = " \t\n\x0b\f\r"
 
 
 def normalise_name(name: Column) -> Column:
     """Surrounding white space removed and lower-cased."""
-    return F.lower(F.regexp_replace(name, _EDGE_SPACE, ""))
+    return F.lower(F.trim(name, F.lit(_EDGE_SPACE)))
 
 
 def encode(name: Column, classes: tuple[str, ...] = SPECIES) -> Column:

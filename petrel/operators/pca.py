@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-MAX_DIMENSIONS = 4096
-
 
 @dataclass
 class Components:
@@ -49,8 +47,6 @@ def malformed_kinds(values: Column, d: int) -> Column:
 def fit_components(rows: DataFrame, values: str, d: int, k: int = 2) -> Components:
     """Top-``k`` components of the sample covariance of an ``array<double>`` column of width ``d``
     (rows must be well formed)."""
-    if d > MAX_DIMENSIONS:
-        raise ValueError(f"{d} dimensions is too many for a driver-side eigendecomposition")
     vec = rows.select(array_to_vector(F.col(values).cast("array<double>")).alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     stats = rows.agg(F.count(F.lit(1)).alias("n"),

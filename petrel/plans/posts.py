@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrel.functions.hashing import hash_buckets, token_buckets, token_hashes
 from petrel.functions.keys import fold_of
-from petrel.functions.text import linear_term_score, term_counts, tokens
-from petrel.operators.linear import binary_scores, load_linear_model, text_margin
+from petrel.functions.text import WHITE_SPACE, tokens, with_term_counts
+from petrel.operators.linear import binary_scores, load_linear_model, with_text_margins
 from petrel.operators.metrics import roc_auc
 from petrel.sources.tables import read_table, spread
 
@@ -27,7 +26,7 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_key(source) -> F.Column:
     """Client source with surrounding white space removed and lower-cased; null stays null."""
-    return F.lower(F.regexp_replace(source, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", ""))
+    return F.lower(F.trim(source, F.lit(WHITE_SPACE)))
 
 
 def post_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +161,9 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _term_counts(spark: SparkSession, data_dir: str, scheme: str, width: int) -> DataFrame:
     df = spread(posts(spark, data_dir).where(F.col("text").isNotNull()))
-    counted = df.select("post_id", term_counts(F.col("text"), width, scheme).alias("_c"))
-    entries = counted.select("post_id", F.explode("_c").alias("_e"))
+    counted = with_term_counts(df.select("post_id", tokens(F.col("text")).alias("words")),
+                               width, scheme)
+    entries = counted.select("post_id", F.explode("terms").alias("_e"))
     return entries.select("post_id", F.col("_e.bucket").alias("bucket"),
                           F.col("_e.tf").alias("tf"))
 
@@ -182,16 +182,18 @@ def bucket_collisions(spark: SparkSession, data_dir: str,
                       widths: tuple[int, ...] = (100, 500, 1000)) -> DataFrame:
     """For each hashing width, how many distinct tokens fall into each bucket.
 
-    Distinct tokens come from an aggregation (combined per task before the shuffle, so a very
-    common token costs one row per task); the vocabulary is hashed once and every width takes
-    its remainder of the same hash.
+    Distinct tokens come from an aggregation, combined per task before the shuffle, so a very
+    common token costs one row per task.
     """
     df = posts(spark, data_dir).where(F.col("text").isNotNull())
-    vocab = df.select(F.explode(tokens(F.col("text"))).alias("token")).distinct()
-    hashed = vocab.select(F.element_at(token_hashes(F.array("token")), 1).alias("_h"))
-    per_width = hashed.select(F.explode(F.array(*[
+    vocab = df.select(F.explode(tokens(F.col("text"))).alias("token")).distinct().select(
+        F.array("token").alias("words"))
+    for w in widths:
+        vocab = with_term_counts(vocab, w, name=f"_{w}")
+    per_width = vocab.select(F.explode(F.array(*[
         F.struct(F.lit(w).cast("int").alias("width"),
-                 F.pmod(F.col("_h"), F.lit(w)).alias("bucket")) for w in widths])).alias("_wb"))
+                 F.get(F.col(f"_{w}"), F.lit(0))["bucket"].alias("bucket")) for w in widths]))
+        .alias("_wb"))
     return per_width.groupBy(F.col("_wb.width").alias("width"),
                              F.col("_wb.bucket").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n_tokens"))
@@ -205,8 +207,9 @@ def test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_with_stored(spark: SparkSession, data_dir: str, rows: DataFrame,
                        model_id: int) -> DataFrame:
     model = load_linear_model(read_table(spark, data_dir, "model_weights"), model_id)
-    _, prob, pred = binary_scores(text_margin(model, F.col("text")))
-    return rows.select("*", prob.alias("probability"), pred.alias("prediction"))
+    _, prob, pred = binary_scores(F.col("_margin"))
+    return with_text_margins(rows, {"_margin": model}).select(
+        *rows.columns, prob.alias("probability"), pred.alias("prediction"))
 
 
 def post_scores_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,32 +238,20 @@ def post_reload_and_score(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target)
 
 
-def _stored_margins(models, hashes: dict[str, str]) -> list:
-    """``intercept + sum of bucket weights`` of every model, from per-scheme hash columns."""
-    out = []
-    for m in models:
-        buckets = hash_buckets(F.col(hashes[m.hashing or "murmur3"]), m.num_features)
-        out.append((m, linear_term_score(buckets, m.weights[1], m.intercepts[1])))
-    return out
-
-
 def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every stored text model on the training and test posts, without fitting.
 
-    Each text is tokenized once and hashed once per scheme; the three models are three margin
-    columns of one projection over a single scan.
+    The models are three margin columns of one projection over a single scan.
     """
     weights = read_table(spark, data_dir, "model_weights")
-    models = [load_linear_model(weights, m)
-              for m in (MURMUR_1000_MODEL, JAVA_1000_MODEL, MURMUR_100_MODEL)]
-    rows = spread(usable_posts(posts(spark, data_dir)))
-    toks = rows.select("dataset", "label", tokens(F.col("text")).alias("_tok"))
-    hashed = toks.select("dataset", "label", token_hashes(F.col("_tok"), "murmur3").alias("_hm"),
-                         token_hashes(F.col("_tok"), "java").alias("_hj"))
+    models = {f"_z{m}": load_linear_model(weights, m)
+              for m in (MURMUR_1000_MODEL, JAVA_1000_MODEL, MURMUR_100_MODEL)}
+    rows = spread(usable_posts(posts(spark, data_dir)).select("dataset", "label", "text"))
     preds = [F.struct(F.lit(m.name).alias("model_name"),
-                      F.when(z > 0, 1.0).otherwise(0.0).alias("pred"))
-             for m, z in _stored_margins(models, {"murmur3": "_hm", "java": "_hj"})]
-    long = hashed.select("dataset", "label", F.explode(F.array(*preds)).alias("_m"))
+                      F.when(F.col(z) > 0, 1.0).otherwise(0.0).alias("pred"))
+             for z, m in models.items()]
+    long = with_text_margins(rows, models).select("dataset", "label",
+                                                  F.explode(F.array(*preds)).alias("_m"))
     agg = long.groupBy(F.col("_m.model_name").alias("model_name"), "dataset").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_m.pred") == F.col("label")).alias("n_correct"))
@@ -271,17 +262,19 @@ def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the stored murmur3 text models (1000 and 100 buckets) on every training fold."""
     weights = read_table(spark, data_dir, "model_weights")
-    models = [load_linear_model(weights, m) for m in (MURMUR_1000_MODEL, MURMUR_100_MODEL)]
-    rows = spread(usable_posts(posts(spark, data_dir), "train"))
-    toks = rows.select(fold_of(F.col("post_id")).alias("fold"), "label",
-                       token_hashes(tokens(F.col("text")), "murmur3").alias("_hm"))
-    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), z.alias("z"))
-               for m, z in _stored_margins(models, {"murmur3": "_hm"})]
-    long = toks.select("fold", "label", F.explode(F.array(*margins)).alias("_m")).select(
+    models = {f"_z{m}": load_linear_model(weights, m)
+              for m in (MURMUR_1000_MODEL, MURMUR_100_MODEL)}
+    rows = spread(usable_posts(posts(spark, data_dir), "train").select(
+        fold_of(F.col("post_id")).alias("fold"), "label", "text"))
+    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.col(z).alias("z"))
+               for z, m in models.items()]
+    long = with_text_margins(rows, models).select(
+        "fold", "label", F.explode(F.array(*margins)).alias("_m")).select(
         F.col("_m.model_id").alias("model_id"), "fold", "label", F.col("_m.z").alias("z"))
     auc = roc_auc(long, score="z", label="label", by=["model_id", "fold"])
     return auc.select("model_id", "fold", "n_pos", "n_neg", "auc")
 
+
 _WS_SQL = "'[ \\t\\n\\x0B\\f\\r]'"
 _TOKENS_CTE_SQL = f"""
 WITH t AS (SELECT row_number() OVER () AS rid, post_id, text,

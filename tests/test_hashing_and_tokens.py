@@ -1,5 +1,5 @@
 import os
-import random
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import functions as F
 
-from petrel.functions.hashing import buckets_of, token_buckets
-from petrel.functions.text import bucket_counts, tokens
+from petrel.functions.hashing import buckets_of
+from petrel.functions.text import tokens, with_term_counts
 
 
 def java_hash_reference(s: str) -> int:
@@ -21,34 +21,46 @@ def java_hash_reference(s: str) -> int:
 
 def test_known_buckets():
     words = ["spark", "hello", "é", ""]
-    assert list(buckets_of(words, 1000, "murmur3")) == [286, 889, 903, 372]
-    assert list(buckets_of(words, 1000, "java")) == [365, 322, 233, 0]
-    assert list(buckets_of(["polygenelubricants", "\U0001F600"], 1000, "java")) == [352, 899]
+    assert list(buckets_of(words, 1000)) == [365, 322, 233, 0]
+    assert list(buckets_of(["polygenelubricants", "\U0001F600"], 1000)) == [352, 899]
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=30))
 def test_java_buckets_match_reference(words):
-    got = list(buckets_of(words, 1000, "java"))
+    got = list(buckets_of(words, 1000))
     assert got == [java_hash_reference(w) % 1000 for w in words]
 
 
-def test_murmur3_buckets_match_hashing_tf(spark):
-    rng = random.Random(7)
-    alphabet = "abcdefghijklmnopqrstuvwxyzé€😀Ж .,!#@"
-    words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 23)))
-             for _ in range(3000)] + ["", "a", "ab", "abc", "abcd", "abcde"]
-    for width in (100, 1000, 1 << 18):
-        df = spark.createDataFrame([([w],) for w in words], "w array<string>")
-        tf = HashingTF(inputCol="w", outputCol="v", numFeatures=width).transform(df)
-        expected = [int(r.v.indices[0]) for r in tf.collect()]
-        assert list(buckets_of(words, width, "murmur3")) == expected
+@pytest.mark.parametrize("scheme, hello", [("murmur3", 889), ("java", 322)])
+def test_term_counts_of_odd_token_lists(spark, scheme, hello):
+    df = spark.createDataFrame([(["spark", "hello", "spark"],), (None,), ([],)], "t array<string>")
+    got = [r.terms for r in with_term_counts(df, 1000, scheme, "t").select("terms").collect()]
+    buckets = sorted([({"murmur3": 286, "java": 365}[scheme], 2.0), (hello, 1.0)])
+    assert [tuple(t) for t in got[0]] == buckets
+    assert not got[1] and got[2] == []
 
 
-def test_bucket_udf_keeps_nulls_and_empty_lists(spark):
-    df = spark.createDataFrame([(["spark", "hello"],), (None,), ([],)], "t array<string>")
-    got = [r.b for r in df.select(token_buckets(F.col("t"), 1000).alias("b")).collect()]
-    assert got == [[286, 889], None, []]
+def test_current_hashing_stays_on_the_jvm(spark, tiny_dir):
+    from petrel.plans import posts
+
+    for job in (posts.post_term_counts, posts.post_scores_fixed, posts.bucket_collisions,
+                posts.fold_auc_fixed_model):
+        plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_long_run_of_white_space_takes_linear_time(spark):
+    import time
+
+    def seconds(text):
+        df = spark.createDataFrame([(text,)] * 8, "text string").coalesce(1)
+        df.select(F.size(tokens(F.col("text")))).collect()
+        began = time.perf_counter()
+        df.select(F.size(tokens(F.col("text")))).collect()
+        return time.perf_counter() - began
+
+    assert seconds("a" + " " * 40000 + "b") < 2 + 5 * seconds("a b " * 10000)
 
 
 def test_tokenizer_edge_cases(spark):
@@ -71,8 +83,8 @@ def test_tokenizer_matches_spark_ml_on_posts(spark, tiny_dir):
 def test_term_counts_add_up_to_token_count(spark, tiny_dir):
     posts = spark.read.parquet(f"{tiny_dir}/posts.parquet").where(F.col("text").isNotNull())
     toks = posts.select(tokens(F.col("text")).alias("t"))
-    buckets = toks.select("t", token_buckets(F.col("t"), 1000).alias("b"))
-    counted = buckets.select(F.size("t").alias("n"), bucket_counts(F.col("b")).alias("c"))
+    counted = with_term_counts(toks, 1000, words="t").select(
+        F.size("t").alias("n"), F.col("terms").alias("c"))
     sums = counted.select("n", F.aggregate("c", F.lit(0.0), lambda a, e: a + e["tf"]).alias("s"))
     assert sums.where(F.col("s") != F.col("n")).count() == 0
 
@@ -87,13 +99,14 @@ def test_post_term_counts_match_a_python_count(spark, folder):
 
     got = Counter((r.post_id, r.bucket, r.tf) for r in post_term_counts(spark, path).collect())
     want = Counter()
+    bucket = cache(HashingTF(numFeatures=1000).indexOf)
     for r in spark.read.parquet(f"{path}/posts.parquet").where("text IS NOT NULL").collect():
         low = r.text.lower()
         parts = re.split(r"[ \t\n\x0b\f\r]", low)
         while len(parts) > 1 and parts[-1] == "":
             parts.pop()
         toks = [] if low and all(p == "" for p in parts) else parts
-        for b, n in Counter(buckets_of(toks, 1000).tolist() if toks else []).items():
+        for b, n in Counter(map(bucket, toks)).items():
             want[(r.post_id, b, float(n))] += 1
     assert got == want
 
