@@ -25,14 +25,13 @@ def _cols(names: list[str] | tuple[str, ...] | None) -> list[str]:
 
 def accuracy_table(df: DataFrame, label: str = "label", prediction: str = "prediction",
                    by: list[str] | None = None) -> DataFrame:
-    """Correct count, wrong count and share correct per group; null share for an empty group.
+    """Correct count, wrong count and share correct per group.
 
-    Rows with a null label or prediction are left out. A label outside the predicted classes is
-    simply wrong.
+    Rows with a null label or prediction count as neither; a group with no others has a null share.
+    A label outside the predicted classes is simply wrong.
     """
-    rows = df.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
     correct = F.col(label) == F.col(prediction)
-    agg = rows.groupBy(*_cols(by)).agg(
+    agg = df.groupBy(*_cols(by)).agg(
         F.count_if(correct).alias("n_correct"),
         F.count_if(~correct).alias("n_wrong"),
     )
@@ -99,8 +98,16 @@ def confusion_counts(df: DataFrame, classes: list[float] | None = None,
                          F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def _binary_rows(df: DataFrame, score: str, label: str) -> DataFrame:
-    return df.where(F.col(label).isin(0.0, 1.0) & F.col(score).isNotNull())
+def _per_score(df: DataFrame, score: str, label: str, keys: list[str]) -> DataFrame:
+    """Positives ``_p`` and negatives ``_q`` per group and distinct score ``_s``.
+
+    Rows without a score or a label of 0 or 1 count as neither, under a null score, so that a group
+    that has only such rows stays.
+    """
+    usable = F.col(label).isin(0.0, 1.0) & F.col(score).isNotNull()
+    return df.groupBy(*keys, F.when(usable, F.col(score).cast("double")).alias("_s")).agg(
+        F.count_if(usable & (F.col(label) == 1.0)).alias("_p"),
+        F.count_if(usable & (F.col(label) == 0.0)).alias("_q"))
 
 
 def _auc_value(pos: Column, neg: Column, pairs: Column) -> Column:
@@ -108,6 +115,61 @@ def _auc_value(pos: Column, neg: Column, pairs: Column) -> Column:
                   pairs / (pos.cast("double") * neg.cast("double")))
 
 
+def _bucketed(df: DataFrame, score: str, label: str, keys: list[str], coarse_buckets: int,
+              relative_error: float) -> DataFrame:
+    """``_per_score`` with a bucket ``_cb`` of about equal depth that never falls as the score
+    rises."""
+    per_score = _per_score(df, score, label, keys)
+    probs = [i / coarse_buckets for i in range(1, coarse_buckets)]
+    quantiles = df.select(F.col(score).cast("double").alias("_s")).approxQuantile(
+        "_s", probs, relative_error)
+    cuts = sorted({c for c in quantiles if math.isfinite(c)})
+    # NaN scores sort above every number, so keeping them in the extra last bucket keeps the
+    # bucket non-decreasing in the score.
+    if cuts:
+        per_score = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_s",
+                               outputCol="_cb", handleInvalid="keep").transform(per_score)
+    else:
+        per_score = per_score.withColumn("_cb", F.lit(0.0))
+    return per_score
+
+
+def counts_from_above(df: DataFrame, keys: list[str], score: str, label: str,
+                      coarse_buckets: int = 4096, relative_error: float = 1e-4) -> DataFrame:
+    """For each group and distinct score ``_s``: rows and positives with at least that score.
+
+    ``n_flagged`` and ``n_true_positive`` come from a running sum inside the score's bucket and one
+    over the buckets above it, so no task holds a whole group. ``_pos`` and ``_neg`` are the group's
+    totals. Rows must have a score and a label of 0 or 1.
+    """
+    per_score = _bucketed(df, score, label, keys, coarse_buckets, relative_error)
+    group = Window.partitionBy(*keys)
+    higher = group.orderBy(F.desc("_cb")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = per_score.groupBy(*keys, "_cb").agg(
+        F.sum("_p").alias("_pb"), F.sum("_q").alias("_qb")).select(
+        *keys, "_cb", F.sum("_pb").over(group).alias("_pos"), F.sum("_qb").over(group).alias("_neg"),
+        F.coalesce(F.sum("_pb").over(higher), F.lit(0)).alias("_ph"),
+        F.coalesce(F.sum("_qb").over(higher), F.lit(0)).alias("_qh"))
+    inside = Window.partitionBy(*keys, "_cb").orderBy(F.desc("_s")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    positives = F.col("_ph") + F.col("_pi")
+    return per_score.withColumns({
+        "_pi": F.sum("_p").over(inside), "_qi": F.sum("_q").over(inside)}).join(
+        buckets, [*keys, "_cb"]).select(
+        *keys, "_s", "_pos", "_neg", positives.alias("n_true_positive"),
+        (positives + F.col("_qh") + F.col("_qi")).alias("n_flagged"))
+
+
+def pairs_across(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Positives, negatives and pairs across buckets per group, from the positives ``_pb`` and
+    negatives ``_qb`` of each bucket ``_cb``."""
+    across = Window.partitionBy(*keys).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_qb").over(across), F.lit(0))
+    return totals.withColumn("_x", F.col("_pb").cast("double") * below).groupBy(*keys).agg(
+        F.sum("_pb").cast("bigint").alias("n_pos"), F.sum("_qb").cast("bigint").alias("n_neg"),
+        F.sum("_x").alias("_cross"))
+
+
 def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
             by: list[str] | None = None, coarse_buckets: int = 4096,
             relative_error: float = 1e-4) -> DataFrame:
@@ -136,23 +198,7 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
         rows = df.withColumn("_all", F.lit(0))
         return roc_auc(rows, score, label, ["_all"], coarse_buckets,
                        relative_error).drop("_all")
-    rows = _binary_rows(df, score, label)
-    per_score = rows.groupBy(*keys, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1.0).alias("_p"),
-        F.count_if(F.col(label) == 0.0).alias("_q"),
-    )
-    probs = [i / coarse_buckets for i in range(1, coarse_buckets)]
-    quantiles = rows.select(F.col(score).cast("double").alias("_s")).approxQuantile(
-        "_s", probs, relative_error)
-    cuts = sorted({c for c in quantiles if math.isfinite(c)})
-    # NaN scores sort above every number, so keeping them in the extra last bucket keeps the
-    # bucket non-decreasing in the score.
-    if cuts:
-        per_score = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_s",
-                               outputCol="_cb", handleInvalid="keep").transform(per_score)
-    else:
-        per_score = per_score.withColumn("_cb", F.lit(0.0))
-
+    per_score = _bucketed(df, score, label, keys, coarse_buckets, relative_error)
     inside = Window.partitionBy(*keys, "_cb").orderBy("_s").rowsBetween(
         Window.unboundedPreceding, -1)
     below_in = F.coalesce(F.sum("_q").over(inside), F.lit(0))
@@ -161,12 +207,7 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "label",
 
     totals = per_score.groupBy(*keys, "_cb").agg(F.sum("_p").alias("_pb"),
                                                  F.sum("_q").alias("_qb"))
-    across = Window.partitionBy(*keys).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
-    below_b = F.coalesce(F.sum("_qb").over(across), F.lit(0))
-    cross = (totals.withColumn("_x", F.col("_pb") * below_b)
-             .groupBy(*keys).agg(F.sum("_pb").cast("bigint").alias("n_pos"),
-                                 F.sum("_qb").cast("bigint").alias("n_neg"),
-                                 F.sum(F.col("_x").cast("double")).alias("_cross")))
+    cross = pairs_across(totals, keys)
     joined = cross.join(within, keys)
     pairs = F.col("_cross") + F.col("_within")
     return joined.select(*keys, "n_pos", "n_neg",
@@ -192,21 +233,21 @@ def roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "labe
                    relative_error: float = 1e-4) -> DataFrame:
     """Approximate ROC AUC per group from at most ``num_bins`` ordered score bins.
 
-    Bin edges are approximate quantiles of the negatives' scores (a mergeable sketch, one pass),
-    so each bin holds about ``N / num_bins`` negatives and treating the pairs inside a bin as ties
-    moves the area by at most about ``0.5 / num_bins``. Rows are reduced to one row per distinct
-    score before they meet the cut points, then counted per bin (combined before the shuffle),
-    and the area comes from a window over at most ``num_bins`` rows per group.
-    Positive and negative counts are exact.
+    Cut points are approximate quantiles of the negatives' scores (a mergeable sketch, one pass).
+    Every cut point has a bin of its own, beside those between them, so a score that very many
+    negatives tie on shares its bin with no other; the other bins hold about ``2 / num_bins`` of the
+    negatives each. Treating the pairs inside a bin as ties then moves the area by about
+    ``1 / num_bins`` at most. Rows are reduced to one row per distinct score before they meet the
+    cut points, then counted per bin (combined before the shuffle), and the area comes from a window
+    over at most ``num_bins`` rows per group. Positive and negative counts are exact.
     """
     keys = _cols(by)
-    rows = _binary_rows(df, score, label)
     if not keys:
-        rows = rows.withColumn("_all", F.lit(0))
-        return roc_auc_binned(rows, score, label, ["_all"], num_bins,
+        return roc_auc_binned(df.withColumn("_all", F.lit(0)), score, label, ["_all"], num_bins,
                               relative_error).drop("_all")
-    probs = F.array(*[F.lit(i / num_bins) for i in range(1, num_bins)])
-    cuts = (rows.where(F.col(label) == 0.0)
+    num_cuts = (num_bins - 1) // 2
+    probs = F.array(*[F.lit(i / (num_cuts + 1)) for i in range(1, num_cuts + 1)])
+    cuts = (df.where((F.col(label) == 0.0) & F.col(score).isNotNull())
             .groupBy(*keys)
             .agg(F.percentile_approx(F.col(score).cast("double"), probs,
                                      int(1 / relative_error)).alias("_cuts"))
@@ -221,12 +262,12 @@ def roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "labe
     steps = max(1, int(num_bins).bit_length() + 1)
     # Copies and tied scores collapse to one row per (group, score) before the join, combined
     # before the shuffle, so the join sees distinct scores rather than rows.
-    per_score = rows.groupBy(*keys, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1.0).alias("_p"),
-        F.count_if(F.col(label) == 0.0).alias("_q"),
-    )
-    binned = per_score.join(cuts, keys, "left").withColumn(
-        "_bin", F.coalesce(_bin_index(F.col("_cuts"), F.col("_s"), steps), F.lit(0)))
+    per_score = _per_score(df, score, label, keys)
+    below = _bin_index(F.col("_cuts"), F.col("_s"), steps)
+    binned = per_score.join(cuts, keys, "left").withColumn("_below", below).withColumn(
+        "_bin", F.coalesce(2 * F.col("_below") + (
+            F.get(F.col("_cuts"), F.col("_below")) == F.col("_s")).cast("int"),
+            2 * F.col("_below"), F.lit(0)))
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
     below = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     per_bin = per_bin.withColumn("_q_below", F.coalesce(F.sum("_q").over(below), F.lit(0)))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.functions.labels import decode
-from petrel.operators.metrics import (accuracy_table, confusion_counts, micro_metrics, roc_auc,
-                                      roc_auc_binned)
+from petrel.operators.metrics import (accuracy_table, confusion_counts, counts_from_above,
+                                      micro_metrics, roc_auc, roc_auc_binned)
+from petrel.plans.posts import source_key
 from petrel.sources.tables import read_table
 
 
@@ -261,3 +262,46 @@ def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     spark.read.parquet(f"{target}/report").select("line").write.mode("errorifexists").text(
         f"{target}/lines")
     return spark.read.parquet(f"{target}/report")
+
+
+def post_roc_auc_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each scoring run per normalised client source.
+
+    Posts are reduced to the distinct sources of each id first, so re-delivered posts never multiply
+    scored rows; a scored row without a post belongs to the null source.
+    """
+    sources = read_table(spark, data_dir, "posts").select(
+        "post_id", source_key(F.col("source")).alias("source")).distinct()
+    rows = read_table(spark, data_dir, "scored_posts").join(sources, "post_id", "left").select(
+        "run_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), "label",
+        F.nanvl("probability", F.lit(None).cast("double")).alias("probability"))
+    source = F.when(F.col("_source") != "", F.substr("_source", F.lit(2)))
+    return roc_auc(rows, by=["run_id", "_source"]).select(
+        "run_id", source.alias("source"), "n_pos", "n_neg", "auc")
+
+
+def post_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and false-positive rate of each run at every possible cut-off."""
+    rows = read_table(spark, data_dir, "scored_posts").where(
+        F.col("label").isin(0.0, 1.0) & F.col("probability").isNotNull()
+        & ~F.isnan("probability"))
+    flagged, hits = F.col("n_flagged"), F.col("n_true_positive")
+    return counts_from_above(rows, ["run_id"], "probability", "label").select(
+        "run_id", F.col("_s").alias("threshold"), "n_flagged", "n_true_positive",
+        (hits / flagged).alias("precision"),
+        F.try_divide(hits, F.col("_pos")).alias("recall"),
+        F.try_divide(flagged - hits, F.col("_neg")).alias("false_positive_rate"))
+
+
+POST_THRESHOLD_CURVE_SQL = """
+WITH r AS (SELECT run_id, probability AS t, count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS p
+           FROM scored_posts WHERE label IN (0.0, 1.0) AND probability IS NOT NULL
+             AND NOT isnan(probability) GROUP BY ALL),
+c AS (SELECT run_id, t, sum(n) OVER w AS f, sum(p) OVER w AS h, sum(p) OVER (PARTITION BY run_id) AS pos,
+             sum(n - p) OVER (PARTITION BY run_id) AS neg
+      FROM r WINDOW w AS (PARTITION BY run_id ORDER BY t DESC))
+SELECT run_id, t AS threshold, f::BIGINT AS n_flagged, h::BIGINT AS n_true_positive, h / f AS precision,
+       CASE WHEN pos > 0 THEN h / pos END AS recall,
+       CASE WHEN neg > 0 THEN (f - h) / neg END AS false_positive_rate
+FROM c
+"""

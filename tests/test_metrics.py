@@ -4,8 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from petrel.operators.metrics import (accuracy_table, confusion_counts, micro_metrics, roc_auc,
-                                      roc_auc_binned)
+from petrel.operators.metrics import (accuracy_table, confusion_counts, micro_metrics,
+                                      pairs_across, roc_auc, roc_auc_binned)
 
 
 def brute_auc(rows):
@@ -34,7 +34,7 @@ def test_exact_auc_matches_all_pairs(spark, rows):
         sub = [(s, y) for r, s, y in rows if r == run and y in (0.0, 1.0)]
         want = brute_auc(sub)
         if not sub:
-            assert run not in got
+            assert (got[run].n_pos, got[run].n_neg, got[run].auc) == (0, 0, None)
             continue
         assert got[run].n_pos == sum(1 for _, y in sub if y == 1.0)
         assert got[run].n_neg == sum(1 for _, y in sub if y == 0.0)
@@ -131,3 +131,27 @@ def test_binned_auc_is_the_same_without_broadcasting_the_cuts(spark, monkeypatch
                 spark.conf.set(n, v)
     assert "BroadcastExchange" not in plan
     assert got == broadcast
+
+
+def test_binned_auc_with_a_heavy_tie_just_above_the_positives(spark):
+    rows = [("r", 0.499, 1.0)] * 400 + [("r", 0.5, 0.0)] * 200 + [("r", 0.1, 0.0)] * 200
+    got = roc_auc_binned(scored(spark, rows), by=["run_id"]).first()
+    assert (got.n_pos, got.n_neg) == (400, 400) and abs(got.auc - 0.5) <= 0.01
+
+
+def test_runs_without_usable_rows_stay(spark):
+    rows = [("a", None, 1.0), ("b", 0.5, None), ("b", 0.5, 2.0), ("c", 0.5, 1.0)]
+    df = scored(spark, rows)
+    for found in (roc_auc(df, by=["run_id"]), roc_auc_binned(df, by=["run_id"])):
+        assert {tuple(r) for r in found.collect()} == {
+            ("a", 0, 0, None), ("b", 0, 0, None), ("c", 1, 0, None)}
+    unlabelled = accuracy_table(df.selectExpr("run_id", "label", "cast(null as double) prediction"),
+                                by=["run_id"])
+    assert {tuple(r) for r in unlabelled.collect()} == {(r, 0, 0, None) for r in "abc"}
+
+
+def test_pairs_across_score_buckets_beyond_a_64_bit_count(spark):
+    totals = spark.createDataFrame([("r", 0.0, 0, 4 * 10**9), ("r", 1.0, 4 * 10**9, 0)],
+                                   "run_id string, _cb double, _pb bigint, _qb bigint")
+    got = pairs_across(totals, ["run_id"]).first()
+    assert (got.n_pos, got.n_neg, got._cross) == (4 * 10**9, 4 * 10**9, 1.6e19)
