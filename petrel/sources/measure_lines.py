@@ -13,7 +13,7 @@ from petrel.functions.labels import FLOWER_FEATURES
 from petrel.sources.lines import MEASURE_PREFIX, lines_under, strip_line_end
 
 # A plain decimal number: optional sign, digits, optional fraction; no spaces or exponent.
-PLAIN_NUMBER = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+PLAIN_NUMBER = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def fields(line: Column) -> Column:
@@ -23,7 +23,7 @@ def fields(line: Column) -> Column:
 
 def plain_number(field: Column) -> Column:
     """The field as a double when it is a plain decimal number, else null."""
-    return F.when(field.rlike(PLAIN_NUMBER), field.cast("double"))
+    return F.when(field.rlike(PLAIN_NUMBER), field.try_cast("double"))
 
 
 def parse(raw_lines: DataFrame) -> DataFrame:

@@ -184,7 +184,7 @@ def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES,
     id_text = F.get(F.col("_v"), 0)
     label_text = F.get(F.col("_v"), 1)
     text = F.get(F.col("_v"), 3)
-    id_value = F.when(id_text.rlike("^[+-]?[0-9]+$"), id_text.try_cast("bigint"))
+    id_value = F.when(id_text.rlike("^[+-]?[0-9]+\\z"), id_text.try_cast("bigint"))
     reason = (F.when(F.col("_stray"), F.lit("bad_quote"))
               .when(F.size("_v") != 4, F.lit("field_count"))
               .when(id_value.isNull(), F.lit("bad_id"))

@@ -51,11 +51,11 @@ def test_empty_last_field_is_rejected_before_fitting(spark, tmp_path):
 
 def test_measurement_files_read_by_position(spark, tmp_path):
     # Made-up measurements for the test.
-    write(tmp_path, "m.csv", "5.1,3.5,1.4,0.2,Aster-minor\n6.3,2.9,5.6,1.8,Aster-major\n", "\r\n")
+    write(tmp_path, "m.csv", "11.5,7.25,3.0,0.5,Aster-minor\n12.5,8.0,3.75,0.25,Aster-major\n", "\r\n")
     rows = read_measure_csv(spark, str(tmp_path)).orderBy("sepal_length").collect()
-    assert [tuple(r) for r in rows] == [(5.1, 3.5, 1.4, 0.2, "Aster-minor"),
-                                       (6.3, 2.9, 5.6, 1.8, "Aster-major")]
-    write(tmp_path, "n.csv", "NA,3.5,1.4,0.2,Aster-minor\n")
+    assert [tuple(r) for r in rows] == [(11.5, 7.25, 3.0, 0.5, "Aster-minor"),
+                                       (12.5, 8.0, 3.75, 0.25, "Aster-major")]
+    write(tmp_path, "n.csv", "NA,7.25,3.0,0.5,Aster-minor\n")
     with pytest.raises(Exception):
         read_measure_csv(spark, str(tmp_path)).select(F.col("sepal_length")).collect()
 
