@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.functions.labels import FLOWER_FEATURES
-from petrel.operators.linear import load_linear_model, sigmoid, text_margin
+from petrel.operators.linear import load_linear_model, sigmoid, with_text_margins
 from petrel.plans.posts import MURMUR_1000_MODEL, source_key
-from petrel.session import fresh_dir, is_directory
+from petrel.session import fresh_dir, is_directory, path_exists
 from petrel.sources import measure_lines as ml
 from petrel.sources import post_csv
 from petrel.sources.tables import read_table, table_path
@@ -62,20 +62,25 @@ def _per_batch_writer(targets: dict[str, callable]):
     return write
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    from petrel.session import path_exists
-
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The tables of all micro-batches with their ``batch``; empty if there are none."""
+    schema += ", batch bigint"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return _batches(spark, path, schema).drop("batch")
 
 
 def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running counts of posts per (normalised source, label as delivered).
 
-    The aggregation state lives in the checkpoint, so counts survive restarts; after each
-    micro-batch the current counts replace the table at ``out_dir/counts``.
+    The aggregation state lives in the checkpoint, so counts survive restarts. Each micro-batch
+    writes the current counts to a folder of its own under ``out_dir/counts``, and readers take the
+    newest, so they find a whole table at any time.
     """
     target = out_dir or fresh_dir(spark, "label_counts_stream")
     stream = table_stream(spark, data_dir, "posts", max_files_per_trigger)
@@ -83,11 +88,13 @@ def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/counts")
+        batch.write.mode("overwrite").parquet(f"{target}/counts/batch={batch_id}")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
          f"{target}/_checkpoint")
-    return _read_batches(spark, f"{target}/counts", "source string, label double, n bigint")
+    counts = _batches(spark, f"{target}/counts", "source string, label double, n bigint")
+    newest = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch").eqNullSafe(newest)).drop("batch")
 
 
 # The final table of label_counts_stream, restated over the whole posts table.
@@ -120,8 +127,11 @@ def measure_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rows.select("file_name", "line_no", *FLOWER_FEATURES, "species")
 
 
-POST_RECORD_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, "
-                      "source string, text string, reason string")
+POST_ROW_SCHEMA = ("file_name string, line_no bigint, id bigint, label double, source string, "
+                   "text string")
+POST_REJECT_SCHEMA = "file_name string, line_no bigint, reason string"
+#: Folders over which kept lines are dealt by file name, so that a micro-batch reads few of them.
+LINE_BUCKETS = 256
 
 
 def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -131,46 +141,60 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     A delivered file's lines may arrive over several micro-batches, and a record can only be
     read once the lines before it are known. Each micro-batch therefore:
 
-    1. keeps its lines in ``out_dir/lines/batch=<id>`` (replaced if the batch is replayed);
-    2. re-reads all kept lines of the delivered files it touched (a semi-join on file name, so
-       only those files are read) and parses them with the batch parser;
-    3. replaces those files' records in ``out_dir/records``, partitioned by delivered file, with
-       dynamic partition overwrite.
+    1. keeps its lines under ``out_dir/lines``, in folders by a hash of the file name;
+    2. re-reads the lines of the delivered files it touched, from those folders alone, and parses
+       them with the batch parser;
+    3. appends their valid records to ``out_dir/rows``, the others to ``out_dir/quarantine`` and
+       their names to ``out_dir/files``.
 
-    Valid records (``reason`` null) form the ingested rows and the others the quarantine; the
-    final table is the same whatever the batch boundaries, stops and restarts were.
+    Readers take each file's records from the newest batch that touched it. Every batch writes to
+    folders of its own and replaces them if it is replayed, so the final tables are the same
+    whatever the batch boundaries, stops and restarts were.
     """
     target = out_dir or fresh_dir(spark, "post_ingest_stream")
     stream = table_stream(spark, data_dir, "raw_lines", max_files_per_trigger)
     posts_only = stream.where(F.col("file_name").startswith("landing/posts/")).select(
-        "file_name", "line_no", "line")
+        "file_name", "line_no", "line",
+        F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int").alias("bucket"))
+    line_schema = "file_name string, line_no bigint, line string, batch bigint, bucket int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/lines/batch={batch_id}")
-        kept_lines = spark.read.parquet(f"{target}/lines").drop("batch")
-        touched = spark.read.parquet(f"{target}/lines/batch={batch_id}").select(
-            "file_name").distinct()
-        lines = kept_lines.join(touched, "file_name", "left_semi")
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/lines/batch={batch_id}")
+        lines = spark.read.schema(line_schema).parquet(f"{target}/lines")
+        own = lines.where(F.col("batch") == batch_id)
+        buckets = [r.bucket for r in own.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        names = f"{target}/files/batch={batch_id}"
+        own.select("file_name").distinct().write.mode("overwrite").parquet(names)
+        # A replayed batch must not see lines of later ones.
+        touched = lines.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id)).join(
+            spark.read.schema("file_name string").parquet(names), "file_name", "left_semi")
         kept: list = []
-        parsed = post_csv.parse_records(lines, cached=kept)
+        parsed = post_csv.parse_records(touched.drop("batch", "bucket"), cached=kept).persist()
         try:
-            (parsed.withColumn("delivery", F.md5("file_name"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("delivery").parquet(f"{target}/records"))
+            post_csv.valid_records(parsed).write.mode("overwrite").parquet(
+                f"{target}/rows/batch={batch_id}")
+            post_csv.rejected_records(parsed).write.mode("overwrite").parquet(
+                f"{target}/quarantine/batch={batch_id}")
         finally:
-            for df in kept:
+            for df in [parsed, *kept]:
                 df.unpersist()
 
     _run(posts_only.writeStream.foreachBatch(write), f"{target}/_checkpoint")
-    records = _read_batches(spark, f"{target}/records", POST_RECORD_SCHEMA).drop("delivery")
-    return records.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "id", "label", "source", "text")
+    return _newest_records(spark, target, "rows", POST_ROW_SCHEMA)
+
+
+def _newest_records(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    newest = _batches(spark, f"{out_dir}/files", "file_name string").groupBy("file_name").agg(
+        F.max("batch").alias("batch"))
+    return _batches(spark, f"{out_dir}/{name}", schema).join(
+        newest, ["file_name", "batch"], "left_semi").drop("batch")
 
 
 def post_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected records of a ``post_ingest_stream`` run: file_name, line_no, reason."""
-    records = spark.read.parquet(f"{out_dir}/records")
-    return records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return _newest_records(spark, out_dir, "quarantine", POST_REJECT_SCHEMA)
 
 
 def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -181,8 +205,8 @@ def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     target = out_dir or fresh_dir(spark, "post_scoring_stream")
     model = load_linear_model(read_table(spark, data_dir, "model_weights"), MURMUR_1000_MODEL)
     stream = table_stream(spark, data_dir, "posts", max_files_per_trigger)
-    p = sigmoid(text_margin(model, F.col("text")))
-    scored = stream.where(F.col("text").isNotNull()).select(
+    p = sigmoid(F.col("_margin"))
+    scored = with_text_margins(stream.where(F.col("text").isNotNull()), {"_margin": model}).select(
         "post_id", F.col("created_at").cast("timestamp").alias("created_at"),
         p.alias("probability"),
         F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))

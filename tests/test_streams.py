@@ -119,3 +119,13 @@ def test_post_ingest_handles_deliveries_split_across_batches(spark, tiny_dir, tm
     assert rows_sorted(got) == rows_sorted(post_files.post_file_ingest(spark, tiny_dir))
     rejects = jobs.post_ingest_quarantine(spark, scratch)
     assert rows_sorted(rejects) == rows_sorted(post_files.post_csv_rejects(spark, tiny_dir))
+
+
+def test_post_ingest_without_post_files(spark, tmp_path):
+    # Made-up measurement line; the table holds no post files.
+    spark.createDataFrame([("landing/measures/a.csv", 0, "1.0,2.0,3.0,4.0,Aster-minor")],
+                          "file_name string, line_no long, line string").write.parquet(
+        f"{tmp_path}/raw_lines.parquet")
+    out = str(tmp_path / "out")
+    assert jobs.post_ingest_stream(spark, str(tmp_path), out).count() == 0
+    assert jobs.post_ingest_quarantine(spark, out).count() == 0
