@@ -75,9 +75,13 @@ def binary_weights_table(spark: SparkSession, lr_model: LogisticRegressionModel)
 
 
 def fit_multiclass(train: DataFrame, features: list[str], label: str = "label",
-                   max_iter: int = 500, tol: float = 1e-10,
+                   max_iter: int = 100, tol: float = 1e-6,
                    reg_param: float = 0.0) -> LogisticRegressionModel:
-    """Unpenalised multinomial logistic regression with intercepts, run to convergence."""
+    """Unpenalised multinomial logistic regression with intercepts.
+
+    The defaults suit predictions. Where the coefficients themselves are the product, ask for more
+    iterations and a smaller tolerance: each iteration is a pass over the data.
+    """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features",
                                 handleInvalid="error").transform(spread(train))
     lr = LogisticRegression(featuresCol="features", labelCol=label, family="multinomial",
@@ -93,6 +97,12 @@ def predict_multiclass(model: LogisticRegressionModel, df: DataFrame,
     return model.transform(assembled).drop("features", "rawPrediction", "probability")
 
 
+def multiclass_pipeline(model: LogisticRegressionModel, features: list[str]) -> PipelineModel:
+    """The fitted model with the step that packs its features, to store and load as one."""
+    return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features",
+                                                 handleInvalid="error"), model])
+
+
 def coefficient_table(spark: SparkSession, model: LogisticRegressionModel,
                       terms: list[str], relative_to: int | None = None) -> DataFrame:
     """``(class_index, term, weight)`` with the intercept as term 'intercept'.

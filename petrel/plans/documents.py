@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petrel.functions.keys import is_training
 from petrel.operators.metrics import confusion_counts
 from petrel.operators.train import fit_text_classifier, score_text
+from petrel.session import fresh_dir
 from petrel.sources.tables import read_table
 
 
@@ -23,8 +24,14 @@ def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the hashed-term text model on a key split of labelled documents and count held-out
-    outcomes as the four (label, prediction) cells, zeros included."""
-    rows = labelled_documents(spark, data_dir)
+    outcomes as the four (label, prediction) cells, zeros included.
+
+    The joined rows are written once, to a new folder under the checkpoint root; the fit's passes
+    and the scoring read them from there.
+    """
+    path = fresh_dir(spark, "labelled_documents")
+    labelled_documents(spark, data_dir).write.parquet(path)
+    rows = spark.read.parquet(path)
     train = rows.where(is_training(F.col("id")))
     test = rows.where(~is_training(F.col("id")))
     model = fit_text_classifier(train, check=False)

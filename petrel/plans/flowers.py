@@ -241,7 +241,55 @@ def flower_coefficients_fit(spark: SparkSession, data_dir: str, out_path: str |
 
     target = out_path or fresh_dir(spark, "flower_coefficients")
     mode = ensure_writable(spark, target, overwrite)
-    model = fit_multiclass(training_flowers(spark, data_dir), list(FLOWER_FEATURES))
+    model = fit_multiclass(training_flowers(spark, data_dir), list(FLOWER_FEATURES), max_iter=500,
+                           tol=1e-10)
     coefficient_table(spark, model, list(FLOWER_FEATURES)).write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
+
+
+def flower_saved_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                              overwrite: bool = False) -> DataFrame:
+    """Held-out flowers scored by the three-class model after storing and loading it.
+
+    The model goes to ``model_path`` (a new folder under the checkpoint root when not given); an
+    existing path fails unless ``overwrite``. ``fitted_prediction`` is that of the model before it
+    was stored.
+    """
+    from petrel.operators.train import (fit_multiclass, load_model, multiclass_pipeline,
+                                        predict_multiclass, save_model)
+    from petrel.session import fresh_dir
+
+    features = list(FLOWER_FEATURES)
+    target = model_path or fresh_dir(spark, "flower_model")
+    fitted = fit_multiclass(training_flowers(spark, data_dir), features)
+    save_model(multiclass_pipeline(fitted, features), target, overwrite)
+    test = labelled_flowers(flowers(spark, data_dir)).where(split_part(F.col("sample_id")) == "test")
+    before = predict_multiclass(fitted, test, features).withColumnRenamed(
+        "prediction", "fitted_prediction")
+    return load_model(target).transform(before).select(
+        "sample_id", "label", "prediction", "fitted_prediction")
+
+
+def reduced_flower_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the three-class model on the four measurements and on their two
+    principal components, which are taken from the training rows alone."""
+    from petrel.operators.pca import fit_components, scores
+    from petrel.operators.train import fit_multiclass, predict_multiclass
+
+    rows = labelled_flowers(flowers(spark, data_dir)).withColumn("x", F.array(*FLOWER_FEATURES))
+    is_training = split_part(F.col("sample_id")) == "train"
+    components = fit_components(rows.where(is_training), "x", len(FLOWER_FEATURES), 2)
+    first, second = scores(F.col("x"), components)
+    rows = rows.withColumns({"score1": first, "score2": second})
+    found = None
+    for name, features in {"measurements": list(FLOWER_FEATURES),
+                           "components": ["score1", "score2"]}.items():
+        model = fit_multiclass(rows.where(is_training), features, max_iter=500, tol=1e-9)
+        result = predict_multiclass(model, rows.where(~is_training), features).agg(
+            F.count("*").alias("n_test"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")).select(
+            F.lit(name).alias("features"), F.lit(len(features)).alias("n_features"), "n_test",
+            "n_correct", F.try_divide("n_correct", F.col("n_test").cast("double")).alias("accuracy"))
+        found = result if found is None else found.unionAll(result)
+    return found
