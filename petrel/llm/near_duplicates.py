@@ -146,7 +146,8 @@ def verified_links(docs: DataFrame, clusters: DataFrame, width: int, percent: in
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return docs.join(placed, "id").select("task.*", "id", "text").groupBy(
+    # The clusters grow with the corpus, so the texts are always shuffled to them, never the reverse.
+    return docs.join(placed.hint("merge"), "id").select("task.*", "id", "text").groupBy(
         "cluster", "x", "y").applyInArrow(compare, "a bigint, b bigint")
 
 
