@@ -35,3 +35,8 @@ def is_training(key: Column | list[Column], train_percent: int = 70,
 def fold_of(key: Column | list[Column], num_folds: int = 3, salt: str = FOLD_SALT) -> Column:
     """Fold number in ``[0, num_folds)`` from the key hash."""
     return (key_hash(key, salt) % num_folds).cast("int")
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(moment.cast("timestamp"), F.current_timezone()))

@@ -126,20 +126,16 @@ WHERE dataset = 'train' AND label IN (0.0, 1.0) AND text IS NOT NULL GROUP BY AL
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test posts whose exact text also occurs among training posts.
 
-    Both sides are first reduced to one row per distinct text (with the test side's row count),
-    so the join sees unique keys on both sides and a text repeated a million times costs one row.
+    Posts are reduced to one row per distinct text, with its test posts and whether training has
+    it, so a text repeated a million times costs one row and the table is read once.
     """
-    df = posts(spark, data_dir).where(F.col("text").isNotNull() & (F.length("text") > 0))
-    test = df.where(F.col("dataset") == "test").groupBy("text").agg(
-        F.count(F.lit(1)).alias("_n"))
-    train = (df.where(F.col("dataset") == "train").select("text").distinct()
-             .withColumn("_hit", F.lit(True)))
-    marked = test.join(train, "text", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return marked.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_test"),
-        F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_leaking"),
-        F.count_if(hit).alias("n_texts"))
+    texts = posts(spark, data_dir).where(F.length("text") > 0).groupBy("text").agg(
+        F.count_if(F.col("dataset") == "test").alias("n"),
+        F.bool_or(F.col("dataset") == "train").alias("leaks"))
+    return texts.where("n > 0").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
+        F.coalesce(F.sum(F.when(F.col("leaks"), F.col("n"))), F.lit(0)).alias("n_leaking"),
+        F.count_if("leaks").alias("n_texts"))
 
 
 TRAIN_TEST_OVERLAP_SQL = """

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrel.functions.keys import utc_date
 from petrel.functions.labels import FLOWER_FEATURES
+from petrel.functions.text import tokens
 from petrel.operators.linear import load_linear_model, sigmoid, with_text_margins
 from petrel.plans.posts import MURMUR_1000_MODEL, source_key
 from petrel.session import fresh_dir, is_directory, path_exists
@@ -74,6 +76,19 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _batches(spark, path, schema).drop("batch")
 
 
+def _newest_writer(path: str):
+    """A foreachBatch function that writes each batch's whole table to ``<path>/batch=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write
+
+
+def _newest_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    tables = _batches(spark, path, schema)
+    newest = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch").eqNullSafe(newest)).drop("batch")
+
+
 def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running counts of posts per (normalised source, label as delivered).
@@ -87,14 +102,9 @@ def label_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = stream.groupBy(source_key(F.col("source")).alias("source"), "label").agg(
         F.count(F.lit(1)).alias("n"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/counts/batch={batch_id}")
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_newest_writer(f"{target}/counts")),
          f"{target}/_checkpoint")
-    counts = _batches(spark, f"{target}/counts", "source string, label double, n bigint")
-    newest = counts.agg(F.max("batch")).first()[0]
-    return counts.where(F.col("batch").eqNullSafe(newest)).drop("batch")
+    return _newest_table(spark, f"{target}/counts", "source string, label double, n bigint")
 
 
 # The final table of label_counts_stream, restated over the whole posts table.
@@ -214,3 +224,32 @@ def post_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None
          .outputMode("append"), f"{target}/_checkpoint")
     return spark.read.parquet(f"{target}/scores").select(
         "post_id", "created_at", "probability", "prediction")
+
+
+TOPIC_SCHEMA = "day date, topic string, n_posts bigint, n_positive bigint, mean_probability double"
+
+
+def topic_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+                           ) -> DataFrame:
+    """Daily totals per hashtag of arriving posts, scored by the stored 1000-bucket text model.
+
+    A topic is a token's leading ``#`` with the letters, marks, digits and underscores after it; a
+    post counts once for each of its topics. The totals live in the stream's state, so late posts
+    and restarts are accounted for; each micro-batch writes the current table to a folder of its own
+    under ``out_dir/topics``, and readers take the newest.
+    """
+    target = out_dir or fresh_dir(spark, "topic_sentiment_stream")
+    model = load_linear_model(read_table(spark, data_dir, "model_weights"), MURMUR_1000_MODEL)
+    stream = table_stream(spark, data_dir, "posts", max_files_per_trigger)
+    found = F.transform(tokens(F.col("text")), lambda t: F.regexp_extract(
+        t, r"^#[\p{L}\p{M}\p{Nd}_]+", 0))
+    scored = with_text_margins(stream.where(F.col("text").isNotNull()), {"_margin": model}).select(
+        utc_date(F.col("created_at")).alias("day"), sigmoid(F.col("_margin")).alias("p"),
+        F.explode(F.array_remove(F.array_distinct(found), "")).alias("topic"))
+    totals = scored.groupBy("day", "topic").agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col("p") > 0.5).alias("n_positive"),
+        F.avg("p").alias("mean_probability"))
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_newest_writer(f"{target}/topics")),
+         f"{target}/_checkpoint")
+    return _newest_table(spark, f"{target}/topics", TOPIC_SCHEMA)

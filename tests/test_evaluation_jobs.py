@@ -1,12 +1,14 @@
 """Stored flower models, reduced features, and ranking quality by model and by source."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from petrel.plans import flowers, jobs, scored
+from petrel.plans import backtest, flowers, jobs, scored
 from petrel.sources.measure_lines import parse
+from petrel.streaming.jobs import topic_sentiment_stream
 
 
 def test_flower_model_predicts_the_same_after_loading(spark, data_dir, scratch):
@@ -52,3 +54,32 @@ def test_numbers_with_line_ends_inside_are_rejected(spark):
     got = Counter(r.reason for r in parse(table).collect())
     assert got == {None: 1, "bad_number": 3}
     assert parse(table).where(F.col("petal_width").isNotNull()).count() == 1
+
+
+def test_monthly_backtest(spark, data_dir):
+    rows = backtest.post_monthly_backtest(spark, data_dir).orderBy("month").collect()
+    usable = spark.read.parquet(f"{data_dir}/posts.parquet").where(
+        "label in (0.0, 1.0) and text is not null and created_at is not null")
+    posts = [tuple(r) for r in usable.select(F.trunc("created_at", "month"), "label").collect()]
+    months = Counter(m for m, _ in posts)
+    assert [r.month for r in rows] == [
+        m for m in sorted(months) if {label for x, label in posts if x < m} == {0.0, 1.0}]
+    for r in rows:
+        assert r.n_test == months[r.month]
+        assert r.n_train == sum(n for m, n in months.items() if m < r.month)
+        if r.n_train >= 2000 and r.n_test >= 500:
+            assert r.auc >= 0.65
+
+
+def test_topic_totals(spark, tiny_dir, scratch):
+    posts = spark.read.parquet(f"{tiny_dir}/posts.parquet").where("text is not null").collect()
+    want = Counter()
+    for p in posts:
+        topics = {m[0] for t in re.split("[ \t\n\x0b\f\r]", p.text.lower())
+                  if (m := re.match(r"#\w+", t))}
+        want.update((p.created_at and p.created_at.date(), t) for t in topics)
+    rows = topic_sentiment_stream(spark, tiny_dir, scratch).collect()
+    assert {(r.day, r.topic): r.n_posts for r in rows} == want
+    assert all(0 <= r.n_positive <= r.n_posts and 0 < r.mean_probability < 1 for r in rows)
+    again = topic_sentiment_stream(spark, tiny_dir, scratch).collect()
+    assert sorted(again, key=repr) == sorted(rows, key=repr)
