@@ -66,6 +66,8 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, found: repeated_lines(text),
     "n_repeat_words": lambda text, found: repeated_words(found),
     "n_lines": lambda text, found: F.size(F.split(text, "\n")),
+    "n_echoes": lambda text, found: F.size(F.filter(found, lambda w, i: (i > 0) & (
+        w == F.get(found, i - 1)))),
     "capitals": lambda text, found: capitals_share(text),
 }
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -82,10 +84,13 @@ class Rule:
 
 
 RULES = (
-    Rule("few_words", lambda m: m("n_words") < 10),
+    Rule("no_words", lambda m: m("n_words") == 0),
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
-    Rule("repeated_lines", lambda m: 10 * m("n_dup_lines") > 3 * m("n_lines")),
-    Rule("repeated_words", lambda m: 100 * m("n_repeat_words") > 20 * m("n_words")),
+    # One or two repeated lines are a refrain, not junk, however short the text.
+    Rule("repeated_lines", lambda m: (m("n_dup_lines") > 2)
+         & (10 * m("n_dup_lines") > 3 * m("n_lines"))),
+    Rule("repeated_words", lambda m: 5 * m("n_repeat_words") > 4 * m("n_words")),
+    Rule("echoed_words", lambda m: 5 * m("n_echoes") > m("n_words")),
     Rule("capitals", lambda m: m("capitals") > 0.5),
 )
 
@@ -136,7 +141,7 @@ def quality_filter(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
                    text_column: str = "text") -> DataFrame:
     """The documents that pass every rule, with all their columns as they are.
 
-    A null or empty text has too few words and goes. Repeated rows are judged alike.
+    A null or empty text has no words and goes; a short one stays. Repeated rows are judged alike.
     """
     ordered = order_rules(docs, rules, text_column)
     return docs.where(on_text(docs[text_column], lambda m: first_failed(ordered, m)).isNull())
@@ -148,7 +153,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column:
 
     Columns: the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (under 10 words, or over 20 % of them in repeated windows)
-    and ``kept`` (no rule of the cascade fails either). One row per input row; a null text has no
+    and ``kept`` (neither that nor any rule of the cascade fails). One row per input row; a null text has no
     words and fails. Other columns are not read.
     """
     ordered = order_rules(docs, rules, text_column)

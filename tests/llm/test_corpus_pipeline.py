@@ -20,7 +20,7 @@ def test_stages(spark, data_dir):
         docs, seen[name] = after, {r.doc_id: r.text for r in after.collect()}
         assert all(len(r.text) == r.n_chars for r in after.collect()) or name != "secrets"
     good = {i for i, q in labels.items() if q}
-    assert len(good & set(seen["quality"])) >= 0.9 * len(good)
+    assert good <= set(seen["quality"])
     unique = seen["near_duplicates"]
     assert len(set(unique.values())) == len(unique)
     assert all((i in seen["decontamination"]) != any(x in t for x in items)

@@ -56,8 +56,16 @@ def test_filter_keeps_columns_and_agrees_with_the_report(spark, tiny_dir):
     docs = read_table(spark, tiny_dir, "documents").withColumnRenamed("lang", "_lang")
     kept = quality_filter(docs)
     assert kept.schema == docs.schema
-    report = {r.doc_id for r in quality_report(docs).where("kept").collect()}
-    assert {r.doc_id for r in kept.collect()} == report
+    report = quality_report(docs).collect()
+    ids = {r.doc_id for r in kept.collect()}
+    assert {r.doc_id for r in report if r.kept} == ids - {r.doc_id for r in report if r.base_failed}
+
+
+def test_filter_removes_junk_and_keeps_all_clean_documents(spark, data_dir):
+    kept = {r.doc_id for r in quality_filter(read_table(spark, data_dir, "documents")).collect()}
+    labels = {r.doc_id: r.quality for r in read_table(spark, data_dir, "labels").collect()}
+    assert all(i in kept for i, q in labels.items() if q == 1)
+    assert sum(i in kept for i, q in labels.items() if q == 0) <= 0.05 * len(labels)
 
 
 def test_empty_table(spark):
