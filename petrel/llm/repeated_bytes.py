@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from petrel.llm.arrow import text_buffer
 from petrel.llm.fingerprints import mixed, running_sums, substrings, window_minima
-from petrel.llm.repeats import (CLAIMS, NO_ID, Owners, claim_table, covered, first_owners, in_chunks,
-                                smallest_owners)
+from petrel.llm.repeats import NO_ID, covered, in_chunks, smallest_owners
 from petrel.sources.tables import read_table
 
 #: Most windows in one piece of text, so that a bit for each fits a 64-bit number.
 PIECE = 64
 BATCH = 1 << 18
-PIECES = "slot int, chunk int, keys binary, owners binary, sizes binary, bytes binary"
-FOUND = "chunk int, keys binary, masks binary"
+MARKS = "slot int, chunk int, marks binary"
+PIECES = "slot int, chunk int, keys binary, owners binary, counts binary, bytes binary"
+FOUND = "chunk int, slot int, keys binary, masks binary"
 
 
 class SuffixLevels:
@@ -84,13 +84,19 @@ class ChunkBytes:
         first = self.inside & self.new_mark
         return self.marks[first], self.ids[self.row[first]]
 
-    def pieces(self, told: pa.Table) -> tuple[np.ndarray, ...]:
+    def pieces(self, told: pa.Table, slots: int) -> tuple[np.ndarray, ...]:
         """Runs of windows with a mark that several documents have.
 
         Returns each run's first window, number of windows, slot key, fingerprint and document.
         """
         keys, ids = self.mark_claims()
-        shared = Owners(keys, ids, told).is_shared(keys)
+        own, _, several = smallest_owners(keys, ids)
+        codes = [np.frombuffer(marks, np.uint32) + (np.uint64(slot) << np.uint64(32)) for slot, marks in
+                 zip(told.column("slot").to_pylist(), told.column("keys").to_pylist())]
+        if codes:
+            several |= np.isin((own % np.uint64(slots) << np.uint64(32)) + (own >> np.uint64(32)),
+                               np.concatenate(codes))
+        shared = several[np.searchsorted(own, keys)]
         run = np.cumsum(self.inside & self.new_mark) - 1
         live = np.flatnonzero(self.inside)
         live = live[shared[run[live]]] if len(live) else live
@@ -114,14 +120,29 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
     """For each chunk, pieces of its texts with a bit for every window that a smaller id has."""
-    slots = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slot_count(docs)
 
     def claim(table: pa.Table) -> pa.Table:
-        return claim_table(table.column("chunk")[0].as_py(),
-                           *ChunkBytes(table, length).mark_claims(), slots)
+        """Marks by slot, as the upper half of each: a chance match only costs some later work."""
+        keys = np.unique(ChunkBytes(table, length).mark_claims()[0])
+        slot = (keys % np.uint64(slots)).astype(np.int64)
+        keys, slot = (x[np.argsort(slot, kind="stable")] for x in (keys >> np.uint64(32), slot))
+        parts = [(int(slot[p[0]]), keys[p].astype(np.uint32).tobytes()) for p in
+                 np.split(np.arange(len(slot)), np.flatnonzero(np.diff(slot)) + 1) if len(p)]
+        return pa.table({"slot": pa.array([x for x, _ in parts], pa.int32()),
+                         "chunk": pa.array([table.column("chunk")[0].as_py()] * len(parts), pa.int32()),
+                         "marks": pa.array([x for _, x in parts], pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        """The marks that several chunks claim, for each of them."""
+        marks = [np.frombuffer(x, np.uint32) for x in table.column("marks").to_pylist()]
+        distinct, counts = np.unique(np.concatenate(marks), return_counts=True)
+        common = distinct[counts > 1]
+        return pa.table({"chunk": table.column("chunk"), "slot": table.column("slot"), "keys": pa.array(
+            [x[np.isin(x, common, assume_unique=True)].tobytes() for x in marks], pa.binary())})
 
     def rows_by_slot(text: ChunkBytes, told: pa.Table) -> Iterator[tuple]:
-        starts, counts, marks, prints, ids = text.pieces(told)
+        starts, counts, marks, prints, ids = text.pieces(told, slots)
         order = np.lexsort((ids, prints))
         once = np.ones(len(order), bool)
         once[1:] = prints[order[1:]] != prints[order[:-1]]
@@ -133,8 +154,9 @@ def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
             if len(part):
                 p = chosen[part]
                 sizes = counts[p] + length - 1
-                yield (int(slot[part[0]]), prints[p].tobytes(), ids[p].tobytes(), sizes.tobytes(),
-                       text.data[ranges(starts[p], sizes)].tobytes())
+                yield (int(slot[part[0]]), prints[p].tobytes(), ids[p].tobytes(),
+                       counts[p].astype(np.uint8).tobytes(),
+                       pa.compress(text.data[ranges(starts[p], sizes)].tobytes(), "zstd", asbytes=True))
 
     def send(table: pa.Table, told: pa.Table) -> pa.Table:
         rows = list(rows_by_slot(ChunkBytes(table, length), told))
@@ -143,15 +165,22 @@ def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
         return pa.table({"slot": pa.array(slot, pa.int32()),
                          "chunk": pa.array([chunk] * len(rows), pa.int32())} | {
             name: pa.array(c, pa.binary())
-            for name, c in zip(("keys", "owners", "sizes", "bytes"), columns)})
+            for name, c in zip(("keys", "owners", "counts", "bytes"), columns)})
 
     def index(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-        keys, ids, sizes = joined("keys", np.uint64), joined("owners", np.int64), joined("sizes", np.int64)
-        data = joined("bytes", np.uint8)
-        counts, begins = sizes - (length - 1), np.cumsum(sizes) - sizes
+        keys, ids = joined("keys", np.uint64), joined("owners", np.int64)
+        counts = joined("counts", np.uint8).astype(np.int64)
+        sizes = counts + (length - 1)
+        begins = np.cumsum(sizes) - sizes
+        texts, at = [], 0
+        for packed, text in zip(table.column("counts").to_pylist(), table.column("bytes").to_pylist()):
+            size = int(sizes[at:at + len(packed)].sum())
+            texts.append(pa.decompress(text, size, "zstd", asbytes=True))
+            at += len(packed)
+        data = np.frombuffer(b"".join(texts), np.uint8)
         sums, levels = running_sums(data), SuffixLevels()
         masks = np.zeros(len(keys), np.uint64)
         by_id = np.argsort(ids, kind="stable")
@@ -170,18 +199,24 @@ def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
             if some.any():
                 rows.append((chunk, keys[part][some].tobytes(), masks[part][some].tobytes()))
         chunks, found, bits = zip(*rows) if rows else ((), (), ())
-        return pa.table({"chunk": pa.array(chunks, pa.int32()), "keys": pa.array(found, pa.binary()),
-                         "masks": pa.array(bits, pa.binary())})
+        return pa.table({"chunk": pa.array(chunks, pa.int32()),
+                         "slot": pa.array([None] * len(chunks), pa.int32()),
+                         "keys": pa.array(found, pa.binary()), "masks": pa.array(bits, pa.binary())})
 
     chunks = docs.groupBy("chunk")
-    shared = first_owners(chunks.applyInArrow(claim, CLAIMS))
-    # The shared marks come back with the pieces, so that the last step can tell the pieces apart.
+    shared = chunks.applyInArrow(claim, MARKS).groupBy("slot").applyInArrow(
+        answer, "chunk int, slot int, keys binary")
     pieces = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(send, PIECES)
-    return pieces.groupBy("slot").applyInArrow(index, FOUND).select(
-        "chunk", "keys", F.lit(b"").alias("owners"), "masks").unionByName(
+    # The shared marks come along, so that the last step can cut the texts into the same pieces.
+    return pieces.groupBy("slot").applyInArrow(index, FOUND).unionByName(
         shared.withColumn("masks", F.lit(None).cast("binary")))
 
 
+def slot_count(docs: DataFrame) -> int:
+    """Groups over which fingerprints are dealt; they grow with the session's shuffle partitions."""
+    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Each document, as UTF-8, without the byte strings that a document with a smaller id has.
@@ -192,16 +227,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "d
     One row per input row. A null text is empty. Rows with the same id do not count as earlier than
     each other; null ids count as larger than all others. Other columns are not read.
     """
-    rows = in_chunks(docs, id_column, text_column)
+    rows, slots = in_chunks(docs, id_column, text_column), slot_count(docs)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         text = ChunkBytes(table, length)
         answers = told.filter(pc.is_valid(told.column("masks")))
         starts, counts, _, prints, ids = text.pieces(
-            told.filter(pc.is_null(told.column("masks"))))
+            told.filter(pc.is_null(told.column("masks"))), slots)
         full = (np.uint64(0) - np.uint64(1)) >> (np.uint64(64) - counts.astype(np.uint64))
-        known = Owners(prints, ids, answers.slice(0, 0))
-        masks = np.where(known.is_earlier(prints, ids), full, np.uint64(0))
+        own, least, _ = smallest_owners(prints, ids)
+        masks = np.where(least[np.searchsorted(own, prints)] < ids, full, np.uint64(0))
         keys = np.frombuffer(b"".join(answers.column("keys").to_pylist()), np.uint64)
         bits = np.frombuffer(b"".join(answers.column("masks").to_pylist()), np.uint64)
         if len(keys):
