@@ -256,13 +256,17 @@ def post_fixed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_auc_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC of the stored murmur3 text models (1000 and 100 buckets) on every training fold."""
+    """ROC AUC of the stored murmur3 text models (1000 and 100 buckets) on every training fold.
+
+    Margins are rounded to ten decimals, so that equal sums of weights tie however they were added.
+    """
     weights = read_table(spark, data_dir, "model_weights")
     models = {f"_z{m}": load_linear_model(weights, m)
               for m in (MURMUR_1000_MODEL, MURMUR_100_MODEL)}
     rows = spread(usable_posts(posts(spark, data_dir), "train").select(
         fold_of(F.col("post_id")).alias("fold"), "label", "text"))
-    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.col(z).alias("z"))
+    margins = [F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"),
+                        F.round(z, 10).alias("z"))
                for z, m in models.items()]
     long = with_text_margins(rows, models).select(
         "fold", "label", F.explode(F.array(*margins)).alias("_m")).select(

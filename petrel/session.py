@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,13 +13,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage that every executor and the driver can reach, so the
-    library never picks a machine-local folder by itself; it fails when the setting is missing.
+    On a cluster this must be storage that every executor and the driver can reach, so a missing
+    setting is an error there. In local mode, where all of Spark runs in one process, a new temporary
+    folder takes its place.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="petrel-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs "

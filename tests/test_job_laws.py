@@ -78,7 +78,11 @@ def test_text_models_beat_the_majority(spark, data_dir, scratch):
 def test_exported_weights_score_like_the_fitted_model(spark, data_dir):
     import re
 
-    from petrel.functions.hashing import buckets_of
+    from functools import cache
+
+    from pyspark.ml.feature import HashingTF
+
+    bucket = cache(HashingTF(numFeatures=1000).indexOf)
 
     w = {r.feature_index: r.weight for r in models.post_model_fit(spark, data_dir).collect()}
     assert sorted(w) == list(range(-1, 1000))
@@ -90,7 +94,7 @@ def test_exported_weights_score_like_the_fitted_model(spark, data_dir):
         while len(parts) > 1 and parts[-1] == "":
             parts.pop()
         toks = [] if low and all(p == "" for p in parts) else parts
-        z = w[-1] + sum(w[int(b)] for b in buckets_of(toks, 1000)) if toks else w[-1]
+        z = w[-1] + sum(w[bucket(t)] for t in toks)
         right += (1.0 / (1.0 + np.exp(-z)) > 0.5) == (r.label == 1.0)
     assert right / len(test) >= majority_share(test) + 0.05
 

@@ -165,8 +165,11 @@ def test_folds_fail_without_both_classes(spark):
 def test_stored_text_scores_match_python(spark, tiny_dir):
     import re
 
-    from petrel.functions.hashing import buckets_of
+    from functools import cache
 
+    from pyspark.ml.feature import HashingTF
+
+    bucket = cache(HashingTF(numFeatures=1000).indexOf)
     got = {(r.post_id, r.text): r for r in posts.post_scores_fixed(spark, tiny_dir).collect()}
     w = {r.feature_index: r.weight for r in spark.read.parquet(
         f"{tiny_dir}/model_weights.parquet").where("model_id = 101").collect()}
@@ -176,7 +179,7 @@ def test_stored_text_scores_match_python(spark, tiny_dir):
         while len(parts) > 1 and parts[-1] == "":
             parts.pop()
         toks = [] if low and all(p == "" for p in parts) else parts
-        z = w[-1] + sum(w[int(b)] for b in buckets_of(toks, 1000)) if toks else w[-1]
+        z = w[-1] + sum(w[bucket(t)] for t in toks)
         p = 1 / (1 + np.exp(-z))
         assert r.probability[1] == pytest.approx(p, abs=1e-12)
         assert r.prediction == (1.0 if p > 0.5 else 0.0)

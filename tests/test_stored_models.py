@@ -143,7 +143,7 @@ def test_fold_auc_of_stored_models_matches_pair_count(spark, data_dir):
         m["fold"] = [int(hashlib.md5(f"fold:{p}".encode()).hexdigest()[:8], 16) % 3
                      for p in m.post_id]
         for fold, g in m.groupby("fold"):
-            expected[(model_id, fold)] = pairwise_auc(g.z.to_numpy(), g.label.to_numpy())
+            expected[(model_id, fold)] = pairwise_auc(g.z.round(10).to_numpy(), g.label.to_numpy())
     got = {(r.model_id, r.fold): (r.n_pos, r.n_neg, r.auc)
            for r in posts.fold_auc_fixed_model(spark, data_dir).collect()}
     assert set(got) == set(expected)
