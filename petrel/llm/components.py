@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from petrel.llm.storage import stored
 
+PARTS = 16
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of the links (a, b); a component is its smallest node.
@@ -17,8 +19,12 @@ def components(links: DataFrame) -> DataFrame:
     number of links never grows.
     """
     def to_smallest(pairs: DataFrame, smaller_too: bool) -> DataFrame:
-        least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        near = pairs.join(least, "a")
+        # The node in the middle of a large star has most of the pairs, so each node's pairs are
+        # dealt over PARTS tasks.
+        least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).withColumn(
+            "part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        near = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int")).join(
+            least, ["a", "part"])
         if smaller_too:
             return near.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         return near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
