@@ -1,18 +1,21 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
 A page is read as a stream of text blocks, each in a slot: the chain of structural elements around
-it. The streams of one host are aligned into a wrapper, a regular expression without alternatives:
-slots in order, some optional, some repeated. What a wrapper's slots hold over all pages of the
-host then tells the article from the rest.
+it. Texts that most pages of a host share stand for themselves. The streams of one host are aligned
+into a wrapper, a regular expression without alternatives: slots and shared texts in order, some
+optional, some repeated. Each block of a page is matched with a position of its host's wrapper, and
+what that position holds on the different pages of the host decides whether it is article text.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -42,8 +45,12 @@ MARKS = set("ad ads advert advertisement advertisements adverts alert banner bre
             "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar "
             "widget".split())
 ARTICLE = {"article", "main"}
-#: Pages after which a text that never changes counts as part of the template.
+#: Different pages that must share a text, besides being most of their host's, to make it constant.
+SHARED_PAGES = 3
+#: Different pages after which a position that always holds the same text counts as constant.
 CONSTANT_PAGES = 10
+#: Share of its pages' text from which an element is no boilerplate, whatever its marks say.
+MOST = 0.8
 
 
 @dataclass
@@ -52,6 +59,16 @@ class Block:
     text: str
     linked: int
 
+    @property
+    def token(self) -> str:
+        """The block's slot, with a mark if most of its text is in links."""
+        return (self.slot or "-") + "~" * (self.linked * 2 > len(self.text))
+
+    @property
+    def print(self) -> int:
+        data = f"{self.token} {self.text}".encode("utf-8", "replace")
+        return int.from_bytes(blake2b(data, digest_size=8).digest(), signed=True)
+
 
 def element(name: str, attributes: str) -> str:
     """An element's name in slots, with the word that marks it as boilerplate, if any."""
@@ -96,30 +113,35 @@ def blocks(html: str) -> Iterator[Block]:
         yield found
 
 
-def is_boilerplate(slot: str) -> bool:
+def marked_elements(slot: str) -> list[str]:
+    """The slots of all marked elements around a block."""
+    parts = slot.split("/")
+    return ["/".join(parts[:i + 1]) for i, part in enumerate(parts) if "." in part]
+
+
+def is_boilerplate(slot: str, unmarked: frozenset[str] = frozenset()) -> bool:
     """Whether an element of the slot is, by its name or marks, not part of an article.
 
-    A header inside the article holds its title and counts as part of it.
+    A header inside the article holds its title and counts as part of it. Marks of the elements
+    in ``unmarked`` do not count.
     """
     inside = False
     for part in slot.split("/"):
-        name, _, mark = part.partition(".")
-        if mark or name in BOILERPLATE and not (inside and name == "header"):
+        name = part.partition(".")[0]
+        if name in BOILERPLATE and not (inside and name == "header"):
             return True
         inside |= name in ARTICLE
-    return False
+    return not unmarked.issuperset(marked_elements(slot))
 
 
 def in_article(slot: str) -> bool:
-    return not ARTICLE.isdisjoint(slot.split("/"))
+    return any(part.partition(".")[0] in ARTICLE for part in slot.split("/"))
 
 
-def folded(wrapper: list[str]) -> list[str]:
-    """The wrapper with groups of slots that follow themselves made into repeated ones.
-
-    Slots end in ``+`` if repeated and start with ``?`` if optional.
-    """
+def fold(wrapper: list[str]) -> tuple[list[str], list[list[int]]]:
+    """The folded wrapper, and for each of its items the places of those that it stands for."""
     bare = [item.strip("?+") for item in wrapper]
+    places = [[i] for i in range(len(wrapper))]
     size = 1
     while size <= min(8, len(bare) // 2):
         at = 0
@@ -128,11 +150,21 @@ def folded(wrapper: list[str]) -> list[str]:
                 group = [("?" if a[0] == b[0] == "?" else "") + name + "+" for name, a, b in
                          zip(bare[at:at + size], wrapper[at:at + size], wrapper[at + size:])]
                 wrapper = wrapper[:at] + group + wrapper[at + 2 * size:]
-                bare = bare[:at] + bare[at + size:]
+                for i in range(at, at + size):
+                    places[i] += places[i + size]
+                del places[at + size:at + 2 * size], bare[at:at + size]
             else:
                 at += 1
         size += 1
-    return wrapper
+    return wrapper, places
+
+
+def folded(wrapper: list[str]) -> list[str]:
+    """The wrapper with groups of slots that follow themselves made into repeated ones.
+
+    Slots end in ``+`` if repeated and start with ``?`` if optional.
+    """
+    return fold(wrapper)[0]
 
 
 def aligned(one: list[str], other: list[str]) -> list[str]:
@@ -158,49 +190,147 @@ def infer_wrapper(table: pa.Table) -> pa.Table:
                      "wrapper": pa.array([" ".join(wrapper or [])])})
 
 
+def stream(tokens: list[str], prints: list[int], shared: frozenset[int]) -> list[str]:
+    """A page as items of a wrapper before folding: shared texts by their prints, others by slot."""
+    return [f"{t}={p}" if p in shared else t for t, p in zip(tokens, prints)]
+
+
+@lru_cache(maxsize=64)
+def numbers(text: str) -> frozenset[int]:
+    return frozenset(map(int, text.split()))
+
+
+@lru_cache(maxsize=64)
+def wrapper_matcher(wrapper: str) -> tuple[SequenceMatcher, dict[str, list[int]]]:
+    names = [item.strip("?+") for item in wrapper.split(" ")]
+    found: dict[str, list[int]] = defaultdict(list)
+    for i, name in enumerate(names):
+        found[name].append(i)
+    return SequenceMatcher(None, (), names, autojunk=False), found
+
+
+@lru_cache(maxsize=4096)
+def positions(page: tuple[str, ...], wrapper: str) -> list[int]:
+    """The wrapper's position of every item of a page's stream.
+
+    Items that the alignment leaves over go to the next position of the same slot or text; the
+    wrapper has one, as it was made from this stream too.
+    """
+    items, places = fold(list(page))
+    names = [item.strip("?+") for item in items]
+    matcher, found = wrapper_matcher(wrapper)
+    matcher.set_seq1(names)
+    match = {i + k: j + k for i, j, n in matcher.get_matching_blocks() for k in range(n)}
+    result, last = [0] * len(page), 0
+    for i, name in enumerate(names):
+        last = match[i] if i in match else min(found[name], key=lambda j: abs(j - last))
+        for place in places[i]:
+            result[place] = last
+    return result
+
+
+def article_positions(table: pa.Table) -> pa.Table:
+    """The positions of one host's wrapper that hold article text.
+
+    An element whose marks speak against it is believed only if other elements hold a fair share
+    of the changing text on its pages. Outside article elements, positions with constant text or
+    links are left out. Where pages share more text than they differ in, they are versions of one
+    article, and constant text stays.
+    """
+    rows = table.to_pylist()
+    unmarked: frozenset[str] = frozenset()
+    rows = [r for r in rows if r["position"] >= 0 and not is_boilerplate(r["slot"], unmarked)]
+    kept = [r["position"] for r in rows if in_article(r["slot"])]
+    rows = [r for r in rows if not in_article(r["slot"]) and not r["links"]]
+    constant = [r for r in rows if r["shared"] or r["same"] and r["pages"] >= CONSTANT_PAGES]
+    changing = [r for r in rows if r not in constant]
+    kept += [r["position"] for r in changing]
+    if sum(r["chars"] for r in constant) > sum(r["chars"] for r in changing):
+        kept += [r["position"] for r in constant]
+    return pa.table({"host": table.column("host").slice(0, 1),
+                     "kept": pa.array([" ".join(map(str, sorted(kept)))])})
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """The wrapper of each host and the slots of it that may hold article text.
+    """The wrapper of each host, the prints of its shared texts and its positions of article text.
 
-    ``pages`` has the columns host and html. Pages are first reduced to distinct streams, and a host
-    with very many of them is merged in two steps. A slot outside an article element is left out if
-    it always holds the same text, or mostly links.
+    ``pages`` has the columns host and html. Pages with the same blocks count once. They are reduced
+    to distinct streams, and a host with very many of them is merged in two steps.
     """
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = []
-            for html in batch.column("html").to_pylist():
-                found = list(blocks(html or ""))
-                rows.append((" ".join(folded([b.slot or "-" for b in found])),
-                             [{"slot": b.slot or "-", "chars": len(b.text), "linked": b.linked,
-                               "print": zlib.crc32(b.text.encode("utf-8", "replace"))}
-                              for b in found if not in_article(b.slot)]))
-            wrappers, slots = zip(*rows) if rows else ((), ())
+            found = [list(blocks(html or "")) for html in batch.column("html").to_pylist()]
+            prints = [[b.print for b in page] for page in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array(wrappers, pa.string()), pa.array(slots, slot_type)],
-                ["host", "wrapper", "slots"])
-
-    slot_type = pa.list_(pa.struct({"slot": pa.string(), "chars": pa.int64(), "linked": pa.int64(),
-                                    "print": pa.int64()}))
+                [batch.column("host"),
+                 pa.array([blake2b(repr(p).encode(), digest_size=16).digest() for p in prints], pa.binary()),
+                 pa.array([" ".join(b.token for b in page) for page in found], pa.string()),
+                 pa.array(prints, pa.list_(pa.int64())),
+                 pa.array([[len(b.text) for b in page] for page in found], pa.list_(pa.int64()))],
+                ["host", "page", "tokens", "prints", "chars"])
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrappers = [" ".join(folded(stream(r["tokens"].split(), r["prints"], numbers(r["shared"]))))
+                        for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(wrappers, pa.string())],
+                                             ["host", "wrapper"])
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                tokens, shared = r["tokens"].split(), numbers(r["shared"])
+                at = positions(tuple(stream(tokens, r["prints"], shared)), r["wrapper"])
+                under: dict[str, int] = defaultdict(int)
+                among = [0, 0]
+                for i, token, p, n in zip(at, tokens, r["prints"], r["chars"]):
+                    slot, links = token.rstrip("~"), token[-1] == "~"
+                    rows.append((r["host"], i, slot, links, p in shared, p, n, 0))
+                    if not links and p not in shared and not is_boilerplate(
+                            slot, frozenset(marked_elements(slot))):
+                        among[in_article(slot)] += n
+                        for outer in marked_elements(slot):
+                            under[outer, in_article(slot)] += n
+                rows += [(r["host"], -1 - inside, outer, False, False, 0, n, among[inside])
+                         for (outer, inside), n in under.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(content.names, row)) for row in rows], content)
+
+    content = pa.schema([("host", pa.string()), ("position", pa.int64()), ("slot", pa.string()),
+                         ("links", pa.bool_()), ("shared", pa.bool_()), ("print", pa.int64()),
+                         ("chars", pa.int64()), ("among", pa.int64())])
     seen = stored(pages.mapInArrow(
-        outline, "host string, wrapper string, "
-                 "slots array<struct<slot string, chars bigint, linked bigint, print bigint>>"), "outlines")
-    streams = seen.select("host", "wrapper").distinct()
-    parts = streams.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part"))
-    wrappers = parts.applyInArrow(infer_wrapper, "host string, wrapper string").groupBy(
-        "host").applyInArrow(infer_wrapper, "host string, wrapper string")
-    template = seen.select("host", F.explode("slots").alias("s")).groupBy("host", "s.slot").agg(
-        F.count("*").alias("n"), (F.min("s.print") == F.max("s.print")).alias("constant"),
-        (F.sum("s.linked") * 2 > F.sum("s.chars")).alias("links")).where(
-        F.col("links") | (F.col("constant") & (F.col("n") >= CONSTANT_PAGES))).groupBy("host").agg(
-        F.collect_set("slot").alias("template"))
-    return wrappers.join(template, "host", "left")
-
-
-def article_text(html: str, template: set[str]) -> str:
-    """The article's blocks, one per line; all blocks but boilerplate if no element marks it."""
-    found = [b for b in blocks(html) if not is_boilerplate(b.slot)]
-    marked = [b for b in found if in_article(b.slot)]
-    return "\n".join(b.text for b in marked or (b for b in found if (b.slot or "-") not in template))
+        outline, "host string, page binary, tokens string, prints array<bigint>, chars array<bigint>"), "outlines")
+    hosts = seen.groupBy("host").agg(F.count("*").alias("pages"))
+    shared = seen.select("host", F.explode(F.array_distinct("prints")).alias("print")).groupBy(
+        "host", "print").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_PAGES).join(
+        hosts, "host").where(F.col("n") * 2 > F.col("pages")).groupBy("host").agg(
+        F.array_join(F.sort_array(F.collect_list("print")), " ").alias("shared"))
+    shared = stored(hosts.join(shared, "host", "left").select(
+        "host", F.coalesce("shared", F.lit("")).alias("shared")), "shared-texts")
+    parts = seen.join(shared, "host").select("host", "tokens", "prints", "shared").mapInArrow(
+        streams, "host string, wrapper string").distinct().groupBy(
+        "host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part"))
+    wrappers = stored(parts.applyInArrow(infer_wrapper, "host string, wrapper string").groupBy(
+        "host").applyInArrow(infer_wrapper, "host string, wrapper string").join(shared, "host"), "wrappers")
+    kept = seen.drop("page").join(wrappers, "host").mapInArrow(
+        contents, "host string, position bigint, slot string, links boolean, shared boolean, "
+                  "print bigint, chars bigint, among bigint").groupBy(
+        "host", "position", "slot", "links", "shared").agg(
+        F.count("*").alias("pages"), (F.min("print") == F.max("print")).alias("same"),
+        F.sum("chars").alias("chars"), F.sum("among").alias("among")).groupBy("host").applyInArrow(
+        article_positions, "host string, kept string")
+    return wrappers.join(kept, "host", "left")
+
+
+def article_text(html: str, wrapper: str, shared: str, kept: str) -> str:
+    """The blocks in positions of article text, one per line; only those in article elements, if any."""
+    page = list(blocks(html))
+    if not page:
+        return ""
+    items = stream([b.token for b in page], [b.print for b in page], numbers(shared))
+    text = [b for b, at in zip(page, positions(tuple(items), wrapper)) if at in numbers(kept)]
+    return "\n".join(b.text for b in [b for b in text if in_article(b.slot)] or text)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -212,19 +342,19 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract(
         "url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    wrappers = stored(host_wrappers(rows.select("host", "html")), "wrappers")
+    wrappers = stored(host_wrappers(rows.select("host", "html")), "article-positions")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [article_text(html or "", set(template or ())) for html, template in
-                     zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+            texts = [article_text(r["html"] or "", r["wrapper"], r["shared"], r["kept"] or "")
+                     for r in batch.select(["html", "wrapper", "shared", "kept"]).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(wrappers.select("host", "template"), "host", "left").select(
-        "page_id", "url", "html", "template").mapInArrow(
+    return rows.join(wrappers, "host", "left").select(
+        "page_id", "url", "html", "wrapper", "shared", "kept").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars bigint")
 
 
