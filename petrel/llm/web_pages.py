@@ -71,7 +71,12 @@ class Block:
 
 
 def element(name: str, attributes: str) -> str:
-    """An element's name in slots, with the word that marks it as boilerplate, if any."""
+    """An element's name in slots, with the word that marks it as boilerplate, if any.
+
+    Classes of the body describe the layout of the page.
+    """
+    if name == "body":
+        return name
     for values in NAMES.findall(attributes):
         for word in re.split("[^a-z]+", "".join(values).lower()):
             if word in MARKS:
@@ -238,7 +243,7 @@ def article_positions(table: pa.Table) -> pa.Table:
     article, and constant text stays.
     """
     rows = table.to_pylist()
-    unmarked: frozenset[str] = frozenset()
+    unmarked = frozenset(r["slot"] for r in rows if r["position"] < 0 and r["chars"] >= MOST * r["among"])
     rows = [r for r in rows if r["position"] >= 0 and not is_boilerplate(r["slot"], unmarked)]
     kept = [r["position"] for r in rows if in_article(r["slot"])]
     rows = [r for r in rows if not in_article(r["slot"]) and not r["links"]]
