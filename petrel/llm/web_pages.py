@@ -305,7 +305,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                          ("links", pa.bool_()), ("shared", pa.bool_()), ("print", pa.int64()),
                          ("chars", pa.int64()), ("among", pa.int64())])
     seen = stored(pages.mapInArrow(
-        outline, "host string, page binary, tokens string, prints array<bigint>, chars array<bigint>"), "outlines")
+        outline, "host string, page binary, tokens string, prints array<bigint>, chars array<bigint>")
+        .dropDuplicates(["host", "page"]), "outlines")
     hosts = seen.groupBy("host").agg(F.count("*").alias("pages"))
     shared = seen.select("host", F.explode(F.array_distinct("prints")).alias("print")).groupBy(
         "host", "print").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_PAGES).join(
