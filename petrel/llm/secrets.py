@@ -37,8 +37,23 @@ ALPHABETS = (
     "-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 )
 SYMBOL_SETS = tuple(map(frozenset, ALPHABETS))
-#: Chance that two letters of ordinary text in a Latin script are the same.
-COINCIDENCE = 0.067
+#: How rare each letter is after another in English and other European languages: the
+#: negative binary logarithm as a hexadecimal digit, one group per first letter.
+LETTER_PAIRS = """
+66548767655353759343658975 368a2bab36b3b74af367498d4a 3b6a39c337557839e574499f86 37a619b93867a63af567487c77
+67546757675452a7a234668696 4bb7458b29c4b82bf4844dad9d 3a78295536a5744bc55648ad5b 2d7a1da936a5973ae58566df6b
+5756465886534246953475b7b6 3fe61aac5965e545fa6449abba 3b5839ab4855962bf44439af68 2896287937747646aa5558af5e
+25a729aa47774734f6675acd8a 3a5336483578853ab95357be68 9565665876643364d244446ab6 3a793aa94b748725f2655bae8a
+9bcda8cdbdd8d9cd9abc0cacda 38452978395556498545578b66 484939a6474577359552489e75 3a6729a43a779738e464588878
+5556466856544376f333977a86 2baa2fea2976a63af67969df5a 3b583a932e89a63565478b9c5e 4a6838da4dda8954b991aab3ac
+3446497667365445b543586a97 37662c683d865437b676467c57
+""".split()
+#: Chance of a lower-case letter, upper-case letter, digit or mark after each of these, in names,
+#: paths and hyphenated words that have digits.
+CHANGES = ((0.75, 0.02, 0.04, 0.19), (0.25, 0.60, 0.05, 0.10), (0.15, 0.05, 0.70, 0.10),
+           (0.60, 0.12, 0.25, 0.03))
+#: Standard deviations by which random strings may exceed the expected chi-squared distance.
+UNEVEN = 4
 #: Shortest string tested.
 SHORTEST = 20
 #: Accepted share of false discoveries among all strings called random.
@@ -47,14 +62,30 @@ FALSE_SHARE = 0.001
 STEP = 0.05
 
 
+def text_bits() -> np.ndarray:
+    """Bits by which ordinary text is surprised at each ASCII character after another."""
+    codes = np.arange(128)
+    letter = np.array([chr(c).isalpha() for c in codes])
+    kind = np.select([letter & (codes >= 97), letter, (codes >= 48) & (codes < 58)], [0, 1, 2], 3)
+    place = np.where(letter, (codes | 32) - 97, 0)
+    pairs = np.array([[int(x, 16) for x in row] for row in LETTER_PAIRS], float)
+    within = np.where(letter, math.log2(26), np.where(kind == 2, math.log2(10), 2.0))[None, :]
+    within = np.where(letter[:, None] & letter[None, :], pairs[place][:, place], within)
+    return within - np.log2(np.array(CHANGES))[kind][:, kind]
+
+
+TEXT_BITS = text_bits()
+
+
 def ordinary_text_p(token: str) -> float | None:
-    """Chance that ordinary text of this length looks as random as ``token`` does; null: no test.
+    """Chance that ordinary text looks as random as ``token`` does, at most; null: no test.
 
     The encoding is the smallest alphabet that holds the string. Against it, a runs test (lower
-    and upper half of the alphabet) and the correlation of neighbours must not speak against
-    randomness. The chi-squared distance from even use of the alphabet is then compared with
-    what ordinary text gives: there it grows with the length, so short strings are never
-    discovered on little evidence. Strings without a digit or without a letter are not tested.
+    and upper half of the alphabet), the correlation of neighbours and the chi-squared distance
+    from even use must not speak against randomness. The evidence is then how much likelier the
+    string is as a random one than as ordinary text, by its letter pairs and its changes between
+    letters, digits and marks: text reaches a ratio of r with a chance of 1 / r at most, for each
+    alphabet. Strings without a digit or without a letter are not tested.
     """
     used = set(token)
     alphabet = next((a for a, s in zip(ALPHABETS, SYMBOL_SETS) if used <= s), None)
@@ -69,12 +100,13 @@ def ordinary_text_p(token: str) -> float | None:
     runs = 1 + int((upper[1:] != upper[:-1]).sum())
     centred = x - x.mean()
     serial = float((centred[1:] * centred[:-1]).sum() / (centred ** 2).sum()) * math.sqrt(n)
-    if high in (0, n) or abs(runs - expected) > 3.3 * spread or abs(serial) > 3.3:
-        return 1.0
     chi = k / n * float((np.bincount(x) ** 2).sum()) - n
-    excess = (n - 1) * (k * max(COINCIDENCE, 1.5 / k) - 1)
-    z = (chi - (k - 1) - excess) / math.sqrt(2 * (k - 1) + 4 * excess)
-    return max(0.5 * math.erfc(-z / math.sqrt(2)), 1e-300)
+    if (high in (0, n) or abs(runs - expected) > 3.3 * spread or abs(serial) > 3.3
+            or chi - (k - 1) > UNEVEN * math.sqrt(2 * (k - 1))):
+        return 1.0
+    codes = np.frombuffer(token.encode("ascii"), np.uint8)
+    bits = float(TEXT_BITS[codes[:-1], codes[1:]].sum()) - (n - 1) * math.log2(k)
+    return min(1.0, max(len(ALPHABETS) * 2.0 ** -min(bits, 1000), 1e-300))
 
 
 def tested(text: str) -> Iterator[tuple[int, int, float]]:
