@@ -1,4 +1,4 @@
-"""Licence notices in documents, found by a positional index of rare notice words."""
+"""Licence notices in documents, found by a positional index of the rarest word of each key phrase."""
 
 from __future__ import annotations
 
@@ -18,15 +18,20 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice; a text must hold the words of ``key`` at their place in it."""
+    """A licence notice; every text that holds the words of ``key`` in a row has its label.
+
+    If ``not_first``, the key phrase does not count where version 1 follows it.
+    """
 
     label: str
     text: str
     key: str
+    not_first: bool = False
 
 
 NOTICES = (
-    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license"),
+    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license",
+           not_first=True),
     Notice("mit", "Released under the MIT License", "mit license"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
            "this software and associated documentation files", "permission is hereby granted free"),
@@ -39,7 +44,7 @@ NOTICES = (
     Notice("agpl", "licensed under the GNU Affero General Public License",
            "affero general public license"),
     Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0",
-           "mozilla public license"),
+           "mozilla public license", not_first=True),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without "
            "modification, are permitted", "redistribution and use in source and binary forms"),
     Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose "
@@ -51,8 +56,6 @@ NOTICES = (
     Notice("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0", "cc by nd 4 0"),
     Notice("reserved", "All rights reserved", "all rights reserved"),
 )
-#: Rare words by which each notice is looked up.
-ANCHORS = 3
 #: Codes of (notice, place) pairs: notice * STRIDE + place, places shifted to stay positive.
 STRIDE, SHIFT = 1 << 40, 1 << 12
 
@@ -61,6 +64,12 @@ def notice_words(text: str) -> list[str]:
     return re.findall("[0-9a-z]+", text.lower())
 
 
+def key_place(notice: Notice) -> int:
+    """Where the key phrase begins among the notice's words."""
+    words, key = notice_words(notice.text), notice_words(notice.key)
+    return next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+
+
 def text_words(text: Column) -> Column:
     """Lower-case runs of letters, digits and characters beyond ASCII."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))),
@@ -82,18 +91,18 @@ def word_weights(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES,
 
 
 def postings(notices: tuple[Notice, ...], weights: dict[str, float]) -> dict[str, list[int]]:
-    """For each anchor word, the codes of its places in notices.
+    """For the rarest word of each key phrase, the codes of its places in notices.
 
     A word at place p of notice n has the code of (n, -p), so that adding the word's place in a
-    text gives the same sum for all words of a notice that stand as they do in the notice.
+    text gives the place where the notice would begin. No key phrase is without its rarest word, so
+    the weights decide only how many places are tried, not what is found.
     """
     found: dict[str, list[int]] = {}
     for n, notice in enumerate(notices):
-        words = notice_words(notice.text)
-        rare = sorted(set(words), key=lambda w: (-weights[w], w))[:ANCHORS]
-        for place, word in enumerate(words):
-            if word in rare:
-                found.setdefault(word, []).append(n * STRIDE + SHIFT - place)
+        key = notice_words(notice.key)
+        word = min(key, key=lambda w: (-weights[w], w))
+        place = key_place(notice) + key.index(word)
+        found.setdefault(word, []).append(n * STRIDE + SHIFT - place)
     return found
 
 
@@ -115,38 +124,36 @@ def notice_matches(found: Column, index: dict[str, list[int]],
                    notices: tuple[Notice, ...]) -> Column:
     """(label, score) of every notice in the text; the score is its share of words in place."""
     lookup = F.create_map(*(x for w, codes in index.items() for x in (F.lit(w), F.lit(codes))))
-    words = [notice_words(n.text) for n in notices]
-    keys = [notice_words(n.key) for n in notices]
     table = F.array(*(F.struct(
-        F.lit(n.label).alias("label"), F.lit(w).alias("words"), F.lit(k).alias("key"),
-        F.lit(next(i for i in range(len(w)) if w[i:i + len(k)] == k)).alias("at"))
-        for n, w, k in zip(notices, words, keys)))
+        F.lit(n.label).alias("label"), F.lit(notice_words(n.text)).alias("words"),
+        F.lit(notice_words(n.key)).alias("key"), F.lit(key_place(n)).alias("at"),
+        F.lit(n.not_first).alias("not_first")) for n in notices))
 
     def sums(present: Column) -> Column:
         hits = F.filter(F.transform(found, lambda w, i: F.when(
             F.array_contains(present, w), F.struct(w.alias("w"), i.alias("i")))),
             lambda h: h.isNotNull())
-        return F.sort_array(F.flatten(F.transform(hits, lambda h: F.transform(
-            F.element_at(lookup, h["w"]), lambda code: code + h["i"]))))
+        return F.flatten(F.transform(hits, lambda h: F.transform(
+            F.element_at(lookup, h["w"]), lambda code: code + h["i"])))
+
+    def first_version(i: Column) -> Column:
+        return F.coalesce(F.get(found, i).isin("1", "v1") | (
+            F.get(found, i).isin("v", "version") & (F.get(found, i + 1) == "1")), F.lit(False))
 
     def verified(code: Column) -> Column:
         notice = F.get(table, F.floor(code / F.lit(STRIDE)).cast("int"))
         begin = (code % STRIDE - SHIFT).cast("int")
         return let(notice, lambda n: F.when(
             F.forall(F.transform(n["key"], lambda w, k: F.coalesce(
-                F.get(found, begin + n["at"] + k) == w, F.lit(False))), lambda same: same),
+                F.get(found, begin + n["at"] + k) == w, F.lit(False))), lambda same: same)
+            & ~(n["not_first"] & first_version(begin + n["at"] + F.size(n["key"]))),
             F.struct(n["label"].alias("label"), (F.size(F.filter(
                 F.transform(n["words"], lambda w, k: F.get(found, begin + k) == w),
                 lambda same: same)) / F.size(n["words"])).alias("score"))))
 
-    def together(codes: Column) -> Column:
-        """Codes that two anchor words at least agree on, once each."""
-        return F.filter(codes, lambda c, i: F.coalesce(c == F.get(codes, i + 1), F.lit(False))
-                        & ((i == 0) | (c != F.get(codes, F.greatest(i - 1, F.lit(0))))))
-
     present = F.array_intersect(F.lit(sorted(index)), found)
-    return let(present, lambda p: F.when(F.size(p) > 1, let(sums(p), lambda codes: F.filter(
-        F.transform(together(codes), verified), lambda m: m.isNotNull()))))
+    return let(present, lambda p: F.when(F.size(p) > 0, F.filter(
+        F.transform(sums(p), verified), lambda m: m.isNotNull())))
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES,

@@ -15,6 +15,8 @@ CASES = {
     "All rights reserved. ALL RIGHTS\nRESERVED": "reserved",
     "Released under the MIT License.": "mit",
     "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    "Apache License 2.0": "apache-2.0", "under the Apache License, v2.0": "apache-2.0",
+    "Apache License, Version 1.1": "", "This project uses the MIT License": "mit",
     "the license of the apache, version 2 released under": "",
     "cc  by cc by": "cc-by", "ccé by": "", "license " * 3000 + "apache": "",
     "İ All rights reserved": "reserved",
@@ -40,6 +42,15 @@ def test_odd_texts(spark):
         assert 0 <= got[i].score <= 1
 
 
+def test_other_documents_do_not_change_labels(spark):
+    # Made-up texts that make the words of the notices common.
+    others = [(i, "apache mit released 2 0 under the license") for i in range(1, 50)]
+    docs = spark.createDataFrame([(0, "Apache License 2.0 or MIT License"), *others],
+                                 "doc_id long, text string")
+    for corpus in (docs, docs.where("doc_id = 0")):
+        assert scan_licenses(corpus).where("doc_id = 0").first().labels == "apache-2.0,mit"
+
+
 def test_documents(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     rows = scan_licenses(docs).join(docs.select("doc_id", "text"), "doc_id").collect()
