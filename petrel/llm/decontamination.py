@@ -4,6 +4,10 @@ Benchmark items are cut into overlapping passages of ``PASSAGE`` bytes. A docume
 it holds it with at most ``EDITS`` changed, missing or extra bytes. Each edit spoils at most ``GRAM``
 of a passage's q-grams, so the document shares at least ``NEEDED`` of them, all near one diagonal.
 Case and the kind and amount of white space do not count.
+
+Items of under 24 bytes are searched for more strictly: from 16 bytes on with one edit at most,
+shorter ones exactly and between word boundaries. A short item of a single word is ordinary text
+inside a document, and counts only where it is the whole document.
 """
 
 from __future__ import annotations
@@ -55,22 +59,38 @@ def buckets(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
+def word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of normalised text belong to words: letters, digits and all beyond ASCII."""
+    return (data >= 97) & (data <= 122) | (data >= 48) & (data <= 57) | (data >= 128)
+
+
 class PassageIndex:
     """The q-grams of some benchmark items, by passage."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]):
         data, at = normalised(*text_buffer(pa.array([text for _, text in items], pa.string())))
         starts, sizes, owners = [], [], []
+        short: dict[bytes, list[int]] = {}
         for (item, _), a, b in zip(items, at[:-1].tolist(), at[1:].tolist()):
             if b - a < GRAM * (EDITS + 1):
-                continue  # too short to tell from ordinary text
+                text = data[a:b].tobytes().strip()
+                if len(text) < 2 * GRAM:
+                    if text:
+                        short.setdefault(text, []).append(item)
+                    continue
             last = max(a, b - PASSAGE)
             own = sorted({*range(a, last + 1, STEP), last})
             starts += own
             sizes += [min(PASSAGE, b - a)] * len(own)
             owners += [item] * len(own)
+        #: Items to be found exactly, by length; their passages are numbered after all others.
+        self.exact: dict[int, dict[bytes, list[int]]] = {}
+        for text, found in short.items():
+            self.exact.setdefault(len(text), {})[text] = [*range(len(owners), len(owners) + len(found))]
+            owners += found
         self.data, self.items = data, np.array(owners, np.int64)
         self.starts, self.sizes = np.array(starts, np.int64), np.array(sizes, np.int64)
+        self.edits = np.minimum(self.sizes // GRAM - 1, EDITS)
         counts = self.sizes - GRAM + 1
         passage = np.repeat(np.arange(len(counts)), counts)
         place = np.arange(len(passage)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -79,15 +99,41 @@ class PassageIndex:
         self.codes, self.passage, self.place = codes[order], passage[order], place[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[buckets(self.codes)] = True
-        self.least = int((counts - EDITS * GRAM).min()) if len(counts) else 1
+        self.least = int((counts - self.edits * GRAM).min()) if len(counts) else 1
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, passage and edits of every passage in the texts."""
         data, at = normalised(*text_buffer(texts))
         rows, passages, begins = self._bands(data, at)
         edits = self._align(data, at, rows, passages, begins)
-        near = edits <= EDITS
-        return rows[near], passages[near], edits[near]
+        near = edits <= self.edits[passages]
+        exact = np.array(list(self._exact(data, at)), np.int64).reshape(-1, 2)
+        return (np.concatenate([rows[near], exact[:, 0]]), np.concatenate([passages[near], exact[:, 1]]),
+                np.concatenate([edits[near], np.zeros(len(exact), np.int64)]))
+
+    def _exact(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Row and passage of every item of under 16 bytes that stands between word boundaries."""
+        if not self.exact or not len(data):
+            return
+        word = word_bytes(data)
+        bound = np.ones(len(data) + 1, bool)
+        bound[1:-1] = ~(word[1:] & word[:-1])
+        bound[at] = True
+        codes = grams(np.concatenate([data, np.zeros(2 * GRAM, np.uint8)]))
+        for size, texts in self.exact.items():
+            # Bytes beyond the item are shifted out of its first and its last q-gram.
+            cut = np.uint64(8 * max(GRAM - size, 0))
+            last = max(size - GRAM, 0)
+            wanted = grams(np.frombuffer(b"".join(t.ljust(2 * GRAM, b"\0") for t in texts), np.uint8))
+            begins = np.flatnonzero(bound[:max(len(data) - size + 1, 0)] & bound[size:])
+            for shift in (0, last):
+                begins = begins[np.isin(codes[begins + shift] << cut, wanted[shift::2 * GRAM] << cut)]
+            rows = np.searchsorted(at, begins, "right") - 1
+            for row, begin in zip(rows.tolist(), begins.tolist()):
+                text = data[begin:begin + size].tobytes()
+                if begin + size <= at[row + 1] and text in texts and (
+                        b" " in text or data[at[row]:at[row + 1]].tobytes().strip() == text):
+                    yield from ((row, passage) for passage in texts[text])
 
     def _bands(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """Passages that share enough q-grams with a text in one diagonal band, and the band."""
@@ -117,7 +163,7 @@ class PassageIndex:
         key, first, shared = np.unique(
             np.stack([np.tile(passage, 2), band]), axis=1, return_index=True, return_counts=True)
         row = np.searchsorted(at, np.tile(where, 2)[first], "right") - 1
-        enough = shared >= self.sizes[key[0]] - GRAM + 1 - EDITS * GRAM
+        enough = shared >= self.sizes[key[0]] - GRAM + 1 - self.edits[key[0]] * GRAM
         return row[enough], key[0][enough], key[1][enough] * half - PASSAGE
 
     def _align(self, data: np.ndarray, at: np.ndarray, rows: np.ndarray, passages: np.ndarray,

@@ -57,6 +57,19 @@ def test_passages_with_edits_against_full_alignment(spark):
     assert got == {i: e for i, e in want.items() if e <= decontamination.EDITS}
 
 
+def test_short_items(spark):
+    items = spark.createDataFrame([(1, "Who is Bo?"), (2, " is it 5 "), (3, "yes"), (4, "Where do eels spawn?"),
+                                   (5, "Who is Bo?"), (6, ""), (7, " ")], "item_id long, text string")
+    texts = ["They asked: who  is\nBO? Nobody knew.", "Who is Bob?", "this is it 5", "is it 5", "is it 57",
+             "yes, of course", "Yes\n", "Say where do eel spawn? Far away.", "where did he spawn", None, "",
+             "who is", "Bo?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(docs, items).collect()}
+    assert got == {(0, 1, 0), (0, 5, 0), (2, 2, 0), (3, 2, 0), (6, 3, 0), (7, 4, 1)}
+    clean = without_benchmark_passages(docs, items).collect()
+    assert {r.doc_id for r in clean} == set(range(len(texts))) - {0, 2, 3, 6, 7}
+
+
 def test_blocks_and_empty_tables(spark, data_dir, monkeypatch):
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     docs = docs.limit(200)
