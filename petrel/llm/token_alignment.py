@@ -6,11 +6,13 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +23,17 @@ from petrel.sources.tables import read_table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-#: A space that follows no white space, and all up to the next one. No token of either kind crosses.
-SEGMENT = re.compile(r" (?:[^ ]+|(?<=\s) )*")
+SPACE = "▁"
+LETTER, MARK = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", "!-/:-@\\[-`{-~"
+#: A text is cut before a space that follows no white space, and before a mark that follows a Latin
+#: letter. No token of either kind crosses such a place.
+SEGMENT = re.compile(rf"[\s\S](?:[^ {MARK}]+|(?<=\s) |(?<![{LETTER}])[{MARK}])*")
+CROSSING = re.compile(rf"[{LETTER}][{MARK}]|[^{SPACE}]{SPACE}")
 #: Bytes of text in a chunk, and segments that a worker remembers.
 CHUNK = 8 << 20
 REMEMBERED = 300_000
-SPACE = "▁"
+#: What goes before a segment without a space, so that the library's own space is not in its tokens.
+BEFORE = "a"
 
 
 def byte_level_table() -> dict[str, int]:
@@ -59,18 +66,22 @@ class TokenizerPair:
         self.a_bytes = {i: bytes(codes[c] for c in t) if all(c in codes for c in t) else t.encode()
                         for t, i in vocabulary.items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if any(SPACE in p.lstrip(SPACE) for p in pieces):
-            raise ValueError(f"{piece} has pieces with a space after other characters")
+        if any(CROSSING.search(p) for i, p in enumerate(pieces)
+               if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))):
+            raise ValueError(f"{piece} has pieces that go on after a word's end")
+        self.before = len(self.b.encode(BEFORE))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.lengths = array("q")
         #: Per segment: tokens of A, of B, groups, and whether both decode to the segment.
         self.sizes: list[tuple[int, int, int, bool]] = []
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
+        #: Ids of each segment's groups as text, and its linked pairs as A id << 32 | B id.
+        self.groups: list[bytes] = []
+        self.links: list[bytes] = []
 
     def numbers(self, segments: list[str]) -> np.ndarray:
         """The number of each segment; unknown ones are encoded first."""
@@ -80,44 +91,70 @@ class TokenizerPair:
         return np.fromiter(map(self.number.__getitem__, segments), np.uint32, len(segments))
 
     def _learn(self, segments: list[str]) -> None:
-        encoded = self.a.encode_batch(segments, add_special_tokens=False)
-        # The library puts a space before each text. A space alone is what it adds to a word before it.
-        spans = self.b.encode([s[1:] or "a " for s in segments], return_type="proto")
-        for segment, a, b in zip(segments, encoded, spans):
-            b_ids, b_ends = zip(*[(p.id, p.end + 1) for p in b.pieces])
-            if segment == " ":
-                b_ids, b_ends = b_ids[1:], (1,)
-            a_parts = [self.a_bytes[i] for i in a.ids]
-            b_parts = [self.b_bytes[i] for i in b_ids]
-            whole = segment.encode()
-            same = b"".join(a_parts) == whole == b"".join(b_parts)
-            if len(whole) == len(segment):
+        texts = [s[1:] if s[0] == " " and len(s) > 1 else BEFORE + s for s in segments]
+        sides = ([], [], []), ([], [], [])  # for A and B: ids, their ends in bytes, tokens per segment
+        same = []
+        for segment, text, a, b in zip(segments, texts, self.a.encode_batch(segments, add_special_tokens=False),
+                                       self.b.encode(texts, return_type="proto")):
+            whole, a_ids, b_ids = segment.encode(), a.ids, [p.id for p in b.pieces]
+            own_space = len(text) < len(segment)
+            if not own_space:
+                b_ids = b_ids[self.before:]
+            parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+            same.append(b"".join(parts[0]) == whole == b"".join(parts[1]))
+            if len(whole) == len(segment) and same[-1]:
                 # Characters are bytes, so the spans of both libraries are exact.
-                a_ends = [end for _, end in a.offsets]
+                shift = 1 if own_space else -len(BEFORE)
+                ends = ([end for _, end in a.offsets],
+                        [p.end + shift for p in b.pieces][0 if own_space else self.before:])
             else:
                 # Tokens may share a character, which spans cannot cut; their bytes can.
-                a_ends, b_ends = (list(accumulate(map(len, parts))) for parts in (a_parts, b_parts))
-            groups, links = overlaps(a.ids, a_ends, b_ids, b_ends) if same else ([], [])
-            self.number[segment] = len(self.sizes)
-            self.sizes.append((len(a.ids), len(b_ids), len(groups), same))
-            self.groups.append(";".join(groups))
-            self.links.append(links)
-
-
-def overlaps(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]
-             ) -> tuple[list[str], list[int]]:
-    """Groups between common ends, as text, and the pairs that overlap as A id << 32 | B id."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return groups, links
+                ends = [list(accumulate(map(len, p))) for p in parts]
+            for side, ids, places in zip(sides, (a_ids, b_ids), ends):
+                side[0].extend(ids if same[-1] else [0])
+                side[1].extend(places if same[-1] else [1])
+                side[2].append(len(ids) if same[-1] else 1)
+        n_groups, groups, links = overlaps(*(tuple(map(np.array, side)) for side in sides))
+        first = len(self.sizes)
+        self.lengths.extend(map(len, segments))
+        self.sizes += zip(sides[0][2], sides[1][2], n_groups, same)
+        self.groups += groups
+        self.links += links
+        self.number.update(zip(segments, range(first, len(self.sizes))))
+
+
+Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def overlaps(a: Tokens, b: Tokens) -> tuple[list[int], list[bytes], list[bytes]]:
+    """Number of groups, their text and the links of each segment, for the tokens (ids, ends, number per
+    segment) of many segments.
+
+    Between two neighbouring ends of tokens lie bytes of one token of A and one of B, a link.
+    """
+    n = len(a[2])
+    of_a, of_b = (np.repeat(np.arange(n), side[2]) for side in (a, b))
+    a_ends, b_ends = ((of << 32) + side[1] for of, side in ((of_a, a), (of_b, b)))
+    cuts = np.union1d(a_ends, b_ends)
+    links = (a[0][np.searchsorted(a_ends, cuts)] << 32 | b[0][np.searchsorted(b_ends, cuts)]).astype("<i8")
+    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    # Tokens in the order of groups, those of A first, each followed by its separator.
+    group = np.concatenate([np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)])
+    order = np.argsort(2 * group + (np.arange(len(group)) >= len(a_ends)), kind="stable")
+    last = np.isin(np.concatenate([a_ends, b_ends]), common)
+    mark = np.where(last, np.where(np.arange(len(group)) < len(a_ends), 1, 2), 0)[order]
+    ids = pa.array(np.concatenate([a[0], b[0]])[order]).cast(pa.string())
+    text = pc.binary_join_element_wise(ids, pa.array([",", "|", ";"]).take(pa.array(mark)), "")
+    _, places, data = text.buffers()
+    places, data = np.frombuffer(places, np.int32), data.to_pybytes()
+
+    def sliced(buffer: bytes, sizes: np.ndarray, places: np.ndarray) -> list[bytes]:
+        ends = places[np.cumsum(sizes)].tolist()
+        return [buffer[x:y] for x, y in zip([0, *ends], ends)]
+
+    n_links = np.bincount(cuts >> 32, minlength=n)
+    return (np.bincount(common >> 32, minlength=n).tolist(), sliced(data, a[2] + b[2], places),
+            sliced(links.tobytes(), n_links, 8 * np.arange(len(links) + 1)))
 
 
 def chunk_row(pair: TokenizerPair, number: int, ids: list, documents: list[np.ndarray]) -> dict:
@@ -133,12 +170,11 @@ def chunk_row(pair: TokenizerPair, number: int, ids: list, documents: list[np.nd
                           for c in range(3))
     hashes = []
     for document, fine in zip(documents, whole):
-        text = ";".join([pair.groups[k] for k in document]) if fine else ""
-        hashes.append(hashlib.sha256(text.encode()).hexdigest() if fine else "")
-    links = [pair.links[k] for k in used]
-    n_links = np.array([len(x) for x in links], np.int64)
-    pairs, places = np.unique(np.fromiter((x for each in links for x in each), np.int64, n_links.sum()),
-                              return_inverse=True)
+        hashes.append(hashlib.sha256(b"".join([pair.groups[k] for k in document.tolist()])[:-1]
+                                     ).hexdigest() if fine else "")
+    links = [pair.links[k] for k in used.tolist()]
+    n_links = np.array([len(x) // 8 for x in links], np.int64)
+    pairs, places = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True)
     times = np.bincount(segments[whole[owner]], minlength=len(used))
     counts = np.bincount(places, np.repeat(times, n_links), len(pairs)).astype(np.int64)
     return {"chunk": number, "ids": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
@@ -172,31 +208,37 @@ def aligned_chunks(docs: DataFrame, byte_level: str | None, piece: str | None, s
             return pa.RecordBatch.from_pylist([chunk_row(pair, next(numbers), ids, documents)], CHUNKS)
 
         for batch in slices(batches, "text", size // 8):
-            for own, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                text = text.as_py()
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for own, text, document in zip(batch.column("id").to_pylist(), texts, numbered(pair, texts)):
                 ids.append(own)
-                documents.append(document_segments(pair, text) if text else np.zeros(0, np.uint32))
-                held += len(text or "") + 100
-                if held >= size:
-                    yield chunk()
-                    ids, documents, held = [], [], 0
-                    if len(pair.number) > REMEMBERED:
-                        pair.forget()
+                documents.append(document)
+                held += len(text) + 100
+            if held >= size:
+                yield chunk()
+                ids, documents, held = [], [], 0
+                if len(pair.number) > REMEMBERED:
+                    pair.forget()
         if ids:
             yield chunk()
 
     return docs.mapInArrow(align, CHUNKS_SQL)
 
 
-def document_segments(pair: TokenizerPair, text: str, at_once: int = 100_000) -> np.ndarray:
-    """Numbers of the segments of a space and the text, taken some at a time."""
-    found = (m[0] for m in SEGMENT.finditer(" " + text))
-    if len(text) <= at_once:
-        return pair.numbers(SEGMENT.findall(" " + text))
+def numbered(pair: TokenizerPair, texts: list[str], at_once: int = 500_000) -> list[np.ndarray]:
+    """Numbers of the segments of each text, a space put before it; an empty text has none.
+
+    Segments are encoded together, however short the texts, and at most ``at_once`` at a time.
+    """
+    found = chain.from_iterable(SEGMENT.findall(" " + t) if len(t) < at_once else
+                                (m[0] for m in SEGMENT.finditer(" " + t)) for t in texts if t)
     parts = []
     while part := list(islice(found, at_once)):
         parts.append(pair.numbers(part))
-    return np.concatenate(parts)
+    numbers = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+    # The segments of a text add up to its length and the space before it.
+    ends = np.cumsum([len(t) + 1 if t else 0 for t in texts])
+    lengths = np.array(pair.lengths, np.int64)[numbers] if len(numbers) else np.zeros(0, np.int64)
+    return np.split(numbers, np.searchsorted(np.cumsum(lengths), ends, "right")[:-1])
 
 
 def align_tokens(docs: DataFrame, byte_level: str | None = None, piece: str | None = None,
