@@ -97,6 +97,39 @@ def predict_multiclass(model: LogisticRegressionModel, df: DataFrame,
     return model.transform(assembled).drop("features", "rawPrediction", "probability")
 
 
+def likelihood_slope(model: LogisticRegressionModel, df: DataFrame, features: list[str],
+                     label: str = "label") -> float:
+    """The steepest partial derivative of the mean log-likelihood by a weight or intercept.
+
+    Each feature is measured in its standard deviations, so that units do not matter.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    scored = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
+    scored = model.transform(scored).withColumn("_p", vector_to_array("probability"))
+    slopes = []
+    for c in range(model.numClasses):
+        miss = (F.col(label) == c).cast("double") - F.col("_p")[c]
+        slopes += [F.abs(F.avg(miss)), *(
+            F.abs(F.try_divide(F.avg(miss * F.col(f)), F.stddev_samp(f))) for f in features)]
+    return max(x or 0.0 for x in scored.agg(*(s.alias(f"s{k}") for k, s in enumerate(slopes))).first())
+
+
+def fit_to_slope(train: DataFrame, features: list[str], slope: float = 1e-4, label: str = "label"
+                 ) -> LogisticRegressionModel:
+    """An unpenalised fit that went on until ``likelihood_slope`` is at most ``slope``.
+
+    This rule also ends where a class is separable and its weights would grow for ever.
+    """
+    tol = 1e-6
+    while tol > 1e-15:
+        model = fit_multiclass(train, features, label, max_iter=1000, tol=tol)
+        if likelihood_slope(model, train, features, label) <= slope:
+            return model
+        tol /= 100
+    raise RuntimeError(f"the fit does not reach a slope of {slope}")
+
+
 def multiclass_pipeline(model: LogisticRegressionModel, features: list[str]) -> PipelineModel:
     """The fitted model with the step that packs its features, to store and load as one."""
     return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol="features",

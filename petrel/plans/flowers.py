@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrel.functions.keys import split_part
+from petrel.functions.keys import SPLIT_SALT, split_part
 from petrel.functions.labels import FLOWER_FEATURES, encode, strict_encode
 from petrel.operators.linear import argmax_class, class_margins, load_linear_model, softmax
 from petrel.operators.metrics import confusion_counts
@@ -128,6 +128,35 @@ WHERE label IS NOT NULL
 """
 
 
+def flower_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test part of every labelled sample, exactly 70% of each class, rounded down, training.
+
+    Samples come in the order of their id's md5 hash. A class is ranked in parts, by the first digits of
+    the hash, so that no task holds a large class whole.
+    """
+    samples = labelled_flowers(flowers(spark, data_dir)).select("sample_id", "label").distinct()
+    code = F.md5(F.concat_ws(":", F.lit(SPLIT_SALT), F.col("sample_id").cast("string")))
+    coded = samples.withColumn("code", code).withColumn("part_of_class", F.substring("code", 1, 4))
+    sizes = coded.groupBy("label", "part_of_class").agg(F.count("*").alias("n"))
+    in_class = Window.partitionBy("label")
+    before = sizes.select(
+        "label", "part_of_class", F.sum("n").over(in_class).alias("total"),
+        (F.sum("n").over(in_class.orderBy("part_of_class")) - F.col("n")).alias("before"))
+    rank = F.col("before") + F.row_number().over(
+        Window.partitionBy("label", "part_of_class").orderBy("code", "sample_id"))
+    return coded.join(before, ["label", "part_of_class"]).select("sample_id", "label", F.when(
+        rank <= F.floor(F.col("total") * 7 / 10), "train").otherwise("test").alias("part"))
+
+
+FLOWER_STRATIFIED_SPLIT_SQL = f"""
+WITH s AS (SELECT DISTINCT sample_id, label FROM (SELECT sample_id, {_SPECIES_CASE_SQL} AS label
+           FROM flowers WHERE {_COMPLETE_SQL}) WHERE label IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('11:' || CAST(sample_id AS VARCHAR)))
+        AS place, count(*) OVER (PARTITION BY label) AS n FROM s)
+SELECT sample_id, label, CASE WHEN place <= 7 * n // 10 THEN 'train' ELSE 'test' END AS part FROM r
+"""
+
+
 def flower_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training or test part of every distinct sample, by the md5 hash of its id."""
     ids = flowers(spark, data_dir).select("sample_id").distinct()
@@ -247,6 +276,28 @@ def flower_coefficients_fit(spark: SparkSession, data_dir: str, out_path: str |
     return spark.read.parquet(target)
 
 
+def flower_coefficients_separable(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                                  overwrite: bool = False) -> DataFrame:
+    """Unpenalised coefficients, marking classes that a plane separates from the others.
+
+    The fit ends when the log-likelihood is nearly flat: no partial derivative above 1e-4, with
+    measurements in standard deviations. The weights of a separable class would grow for ever, so they
+    only tell where the fit stopped. Written to ``out_path`` (a new folder under the checkpoint root
+    when not given); an existing path fails unless ``overwrite``.
+    """
+    from petrel.operators.separation import separable_classes
+    from petrel.operators.train import coefficient_table, fit_to_slope
+    from petrel.session import ensure_writable, fresh_dir
+
+    target = out_path or fresh_dir(spark, "flower_coefficients")
+    mode = ensure_writable(spark, target, overwrite)
+    rows, features = training_flowers(spark, data_dir), list(FLOWER_FEATURES)
+    apart = separable_classes(rows, features, [0.0, 1.0, 2.0])
+    weights = coefficient_table(spark, fit_to_slope(rows, features), features)
+    weights.withColumn("separable", F.col("class_index").isin([int(c) for c in apart if apart[c]])
+                       ).write.mode(mode).parquet(target)
+    return spark.read.parquet(target)
+
 
 def flower_saved_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None,
                               overwrite: bool = False) -> DataFrame:

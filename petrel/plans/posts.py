@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,9 +160,10 @@ def _term_counts(spark: SparkSession, data_dir: str, scheme: str, width: int) ->
     df = spread(posts(spark, data_dir).where(F.col("text").isNotNull()))
     counted = with_term_counts(df.select("post_id", tokens(F.col("text")).alias("words")),
                                width, scheme)
-    entries = counted.select("post_id", F.explode("terms").alias("_e"))
-    return entries.select("post_id", F.col("_e.bucket").alias("bucket"),
-                          F.col("_e.tf").alias("tf"))
+    # explode alone would first filter on the size of the term list, which hashes every text again.
+    entries = counted.select("post_id", F.explode_outer("terms").alias("_e"))
+    return entries.where(F.col("_e").isNotNull()).select(
+        "post_id", F.col("_e.bucket").alias("bucket"), F.col("_e.tf").alias("tf"))
 
 
 def post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +197,25 @@ def bucket_collisions(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("n_tokens"))
 
 
+def post_weight_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms behind each hash bucket of the stored text model, the most frequent first.
+
+    One row per distinct term of all posts, with the weight of its bucket, its occurrences and its
+    share of the bucket. Terms are counted before anything else, so a common term is one row.
+    """
+    model = load_linear_model(read_table(spark, data_dir, "model_weights"), MURMUR_1000_MODEL)
+    df = spread(posts(spark, data_dir).where(F.col("text").isNotNull()).select("text"))
+    terms = df.select(F.explode(tokens(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n"))
+    hashed = with_term_counts(terms.withColumn("words", F.array("term")), model.num_features)
+    placed = hashed.select(F.get("terms", F.lit(0))["bucket"].alias("bucket"), "term", "n")
+    bucket = Window.partitionBy("bucket")
+    return placed.select(
+        "bucket", F.get(F.lit(np.array(model.weights[1])), F.col("bucket")).alias("weight"), "term", "n",
+        (F.col("n") / F.sum("n").over(bucket)).alias("share"),
+        F.row_number().over(bucket.orderBy(F.desc("n"), "term")).alias("rank"))
+
+
 def test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(posts(spark, data_dir).where(
         (F.col("dataset") == "test") & F.col("text").isNotNull()))

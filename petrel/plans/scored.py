@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from petrel.functions.labels import decode
 from petrel.operators.metrics import (accuracy_table, confusion_counts, counts_from_above,
                                       micro_metrics, roc_auc, roc_auc_binned)
+from petrel.operators.resampling import accuracy_difference
 from petrel.plans.posts import source_key
 from petrel.sources.tables import read_table
 
@@ -130,6 +131,16 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
                       diff.alias("difference"), winner.alias("winner"))
 
 
+def tuned_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tuned text run is more accurate than the untuned one beyond chance: the difference,
+    its 95% interval over redrawn posts, and the run that the interval favours."""
+    found = accuracy_difference(read_table(spark, data_dir, "scored_posts"), "untuned", "tuned")
+    better = F.when(F.col("lower") > 0, "tuned").when(F.col("upper") < 0, "untuned").when(
+        F.col("difference").isNotNull(), "undecided")
+    return found.select(F.col("n_keys").alias("n_posts"), "difference", "lower", "upper",
+                        better.alias("better"))
+
+
 COMPARE_RUNS_SQL = """
 WITH r AS (SELECT * FROM scored_posts WHERE run_id IN ('untuned', 'tuned')
            AND label IS NOT NULL AND prediction IS NOT NULL),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from petrel.plans import documents, scored
+from petrel.plans import documents, posts, scored
 
 
 def physical_plan(df) -> str:
@@ -30,3 +30,7 @@ def test_labelled_documents_push_filters_and_prune_columns(spark, data_dir):
     assert "PushedFilters: [In(quality, [0,1]), IsNotNull(doc_id)]" in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert "ReadSchema: struct<doc_id:bigint,quality:int>" in plan
+
+
+def test_term_counts_hash_each_text_once(spark, tiny_dir):
+    assert physical_plan(posts.post_term_counts(spark, tiny_dir)).count("UDF(") == 1

@@ -206,3 +206,24 @@ def test_point_components_match_numpy_eigenvectors(spark, data_dir):
         assert comp.feature.tolist() == list(range(6))
         assert np.allclose(comp.loading, v, atol=1e-8)
         assert np.allclose(comp.variance_share, vals[idx] / np.trace(cov), atol=1e-10)
+
+
+def test_terms_behind_the_weights(spark, data_dir):
+    _, weights, width, _ = binary_model(data_dir, posts.MURMUR_1000_MODEL)
+    df = spark.read.parquet(f"{data_dir}/posts.parquet").where("text is not null")
+    words = [w for r in Tokenizer(inputCol="text", outputCol="words").transform(df).select("words").collect()
+             for w in r.words]
+    counts = pd.Series(words).value_counts()
+    table = spark.createDataFrame([(t, [t]) for t in counts.index], "term string, words array<string>")
+    buckets = {r.term: int(r.tf.indices[0]) for r in HashingTF(
+        inputCol="words", outputCol="tf", numFeatures=width).transform(table).collect()}
+    want = pd.DataFrame({"term": counts.index, "n": counts.to_numpy()})
+    want["bucket"] = want.term.map(buckets)
+    want["share"] = want.n / want.groupby("bucket").n.transform("sum")
+    want["code"] = want.term.str.encode("utf-8")
+    want = want.sort_values(["bucket", "n", "code"], ascending=[True, False, True])
+    want["rank"] = want.groupby("bucket").cumcount() + 1
+    got = {r.term: (r.bucket, r.n, r["rank"], round(r.share, 12), r.weight)
+           for r in posts.post_weight_terms(spark, data_dir).collect()}
+    assert got == {r.term: (r.bucket, r.n, r.rank, round(r.share, 12), weights[r.bucket])
+                   for r in want.itertuples()}
