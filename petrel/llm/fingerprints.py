@@ -67,6 +67,22 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, at)
 
 
+def word_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                      block: int = 1 << 20) -> np.ndarray:
+    """Fingerprints of the words between ``starts`` and ``ends``, about ``block`` bytes at a time.
+
+    Running sums take many times the memory of the bytes, so long buffers are not summed as a whole.
+    """
+    found = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + block, "right")))
+        first = starts[i]
+        found[i:j] = substrings(running_sums(data[first:ends[j - 1]]), starts[i:j] - first, ends[i:j] - first)
+        i = j
+    return found
+
+
 def windows(words: np.ndarray, length: int) -> np.ndarray:
     """Fingerprints of every ``length`` consecutive words of the sequence, texts not regarded."""
     n = max(len(words) - length + 1, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from petrel.llm.arrow import slices, text_buffer
 from petrel.llm.components import components
-from petrel.llm.fingerprints import (BASE, mixed, running_sums, substrings, windows, word_spans)
+from petrel.llm.fingerprints import BASE, mixed, windows, word_fingerprints, word_spans
 from petrel.llm.storage import stored
 from petrel.sources.tables import read_table
 
@@ -20,6 +20,8 @@ from petrel.sources.tables import read_table
 BANDS, ROWS = 36, 5
 #: Places that the second permutation orders.
 PLACES = 1 << 20
+#: Shingles whose values are looked up at once.
+AT_ONCE = 1 << 14
 #: Texts compared in one task: clusters up to BLOCK, or two blocks of a larger one.
 BLOCK = 256
 
@@ -40,7 +42,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     data, at = text_buffer(texts)
     data = np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8)
     starts, ends, first = word_spans(data, at)
-    words = substrings(running_sums(data), starts, ends)
+    words = word_fingerprints(data, starts, ends)
     all_windows = windows(words, width)
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -58,7 +60,10 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     The first permutation is the fingerprint, whose top bits name a place. All values of the
     signature then come from one second permutation, shifted by one place for each value.
     """
-    signature = shifted_permutation()[shingles >> np.uint64(44)].min(axis=0)
+    places = shingles >> np.uint64(44)
+    # A block of shingles at a time, as each has a value for every place of the signature.
+    signature = np.min([shifted_permutation()[places[k:k + AT_ONCE]].min(axis=0)
+                        for k in range(0, len(places), AT_ONCE)], axis=0)
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in signature.reshape(BANDS, ROWS).T:
         keys = mixed(keys * np.uint64(BASE) + column)

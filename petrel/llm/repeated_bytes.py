@@ -118,10 +118,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
-def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
+def repeated_pieces(docs: DataFrame, length: int, slots: int) -> DataFrame:
     """For each chunk, pieces of its texts with a bit for every window that a smaller id has."""
-    slots = slot_count(docs)
-
     def claim(table: pa.Table) -> pa.Table:
         """Marks by slot, as the upper half of each: a chance match only costs some later work."""
         keys = np.unique(ChunkBytes(table, length).mark_claims()[0])
@@ -212,11 +210,6 @@ def repeated_pieces(docs: DataFrame, length: int) -> DataFrame:
         shared.withColumn("masks", F.lit(None).cast("binary")))
 
 
-def slot_count(docs: DataFrame) -> int:
-    """Groups over which fingerprints are dealt; they grow with the session's shuffle partitions."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Each document, as UTF-8, without the byte strings that a document with a smaller id has.
@@ -227,7 +220,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "d
     One row per input row. A null text is empty. Rows with the same id do not count as earlier than
     each other; null ids count as larger than all others. Other columns are not read.
     """
-    rows, slots = in_chunks(docs, id_column, text_column), slot_count(docs)
+    rows, slots = in_chunks(docs, id_column, text_column)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         text = ChunkBytes(table, length)
@@ -261,7 +254,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "d
             "n_removed": pa.array(np.diff(removed)), "n_spans": pa.array(np.diff(spans)),
             "kept": pa.array([kept[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
-    found = repeated_pieces(rows, length)
+    found = repeated_pieces(rows, length, slots)
     return rows.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column),

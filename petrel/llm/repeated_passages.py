@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.llm.arrow import text_buffer
-from petrel.llm.fingerprints import running_sums, substrings, window_minima, windows, word_spans
+from petrel.llm.fingerprints import window_minima, windows, word_fingerprints, word_spans
 from petrel.llm.repeats import (CLAIMS, NO_ID, Owners, claim_table, covered, first_owners,
                                 in_chunks)
 from petrel.sources.tables import read_table
@@ -31,7 +31,7 @@ class ChunkWords:
         self.ids = table.column("id").to_numpy()
         self.data, at = text_buffer(table.column("text"))
         self.starts, self.ends, self.first = word_spans(self.data, at)
-        self.words = substrings(running_sums(self.data), self.starts, self.ends)
+        self.words = word_fingerprints(self.data, self.starts, self.ends)
         counts = np.diff(self.first)
         self.owner = np.repeat(self.ids, counts)
         self.last = np.repeat(self.first[1:], counts)
@@ -50,13 +50,12 @@ class ChunkWords:
         return window_minima(found, longer - length + 1) if len(found) > longer - length else found[:0]
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, slots: int) -> DataFrame:
     """Answers on the windows of ``length`` words that several chunks have.
 
     Lengths double from level to level. A level looks only at windows whose mark, a window of the
     level before, is repeated; so the last one, which needs every window, sees few.
     """
-    slots = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lengths = level_lengths(length)
     chunks = docs.groupBy("chunk")
     answers = first_owners(chunks.applyInArrow(first_level(lengths, slots), CLAIMS))
@@ -107,7 +106,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     words. Rows with the same id do not count as earlier than each other; null ids count as
     larger than all others. Other columns are not read.
     """
-    rows = in_chunks(docs, id_column, text_column)
+    rows, slots = in_chunks(docs, id_column, text_column)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         text = ChunkWords(table)
@@ -125,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
             "id": pa.array(text.ids), "n_words": pa.array(np.diff(text.first)),
             "n_removed": pa.array(np.diff(removed[text.first])), "kept_text": pa.array(kept, pa.string())})
 
-    return rows.groupBy("chunk").cogroup(repeated_windows(rows, length).groupBy("chunk")).applyInArrow(
+    return rows.groupBy("chunk").cogroup(repeated_windows(rows, length, slots).groupBy("chunk")).applyInArrow(
         remove, "id bigint, n_words bigint, n_removed bigint, kept_text string").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column), "n_words", "n_removed",
         "kept_text")

@@ -1,7 +1,7 @@
 """Which document has a fingerprint first, for fingerprints of all documents.
 
-Documents are dealt over chunks by a hash of their ids. A chunk claims each of its distinct
-fingerprints once, for the smallest id that has it, so a fingerprint found in a third of all
+Documents are dealt over chunks of a few megabytes by a hash of their ids. A chunk claims each of its
+distinct fingerprints once, for the smallest id that has it, so a fingerprint found in a third of all
 documents is no more than one claim per chunk. Claims meet by fingerprint, packed as arrays, and
 each chunk is told the first owner of those that other chunks claim as well.
 """
@@ -15,21 +15,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents in a chunk, on average.
-CHUNK_ROWS = 1000
+#: Bytes of text in a chunk, on average, and chunks whose fingerprints one slot takes.
+CHUNK_BYTES = 4 << 20
+CHUNKS_PER_SLOT = 4
 CLAIMS = "slot int, chunk int, keys binary, owners binary"
 ANSWERS = "chunk int, keys binary, owners binary"
 #: Stands for a null id, and is larger than any other.
 NO_ID = (1 << 63) - 1
 
 
-def in_chunks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Columns chunk, id and text of the documents. A null id counts as larger than all others."""
-    chunks = max(1, -(-docs.count() // CHUNK_ROWS))
+def in_chunks(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """Columns chunk, id and text of the documents, and the number of slots for their fingerprints.
+
+    Both chunks and slots grow with the bytes of text, so none gets larger with the corpus. Ids are
+    taken as whole numbers. A null id counts as larger than all others.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_column)), F.count("*")).first()
+    chunks = max(1, -(-((size[0] or 0) + 100 * size[1]) // CHUNK_BYTES))
+    slots = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                chunks // CHUNKS_PER_SLOT)
     own = F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID))
     return docs.select(own.alias("id"), F.col(text_column).alias("text")).select(
         F.pmod(F.xxhash64("id", F.length("text") * (F.col("id") == NO_ID).cast("int")),
-               F.lit(chunks)).cast("int").alias("chunk"), "id", "text")
+               F.lit(chunks)).cast("int").alias("chunk"), "id", "text"), slots
 
 
 def smallest_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -18,7 +18,7 @@ import numpy as np
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 AGREE = 8
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
 #: A word of plain Latin letters followed by plain punctuation.
 LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 DEFAULT_FILE = "word_bpe_49k.json"

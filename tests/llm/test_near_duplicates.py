@@ -1,13 +1,17 @@
 """Near-duplicate groups against all pairs of full shingle sets."""
 
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from petrel.llm.components import components
-from petrel.llm.near_duplicates import near_duplicate_groups
+from petrel.llm.arrow import text_buffer
+from petrel.llm.fingerprints import word_fingerprints, word_spans
+from petrel.llm.near_duplicates import band_keys, near_duplicate_groups, shingle_sets
 from petrel.sources.tables import read_table
 
 
@@ -68,3 +72,21 @@ def test_components_of_chains(spark, n):
     links = [(i, i + 1) for i in range(n)] + [(100 + i, 200) for i in range(n)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(n + 1)} | {(100 + i, 100) for i in range(n)} | {(200, 100)}
+
+
+def test_blocks_change_nothing():
+    rng = np.random.default_rng(4)
+    text = " ".join(map(str, rng.integers(0, 10 ** 9, 5000)))
+    data, at = text_buffer(pa.array([text, "a b", text[:999]]))
+    starts, ends, _ = word_spans(data, at)
+    assert np.array_equal(word_fingerprints(data, starts, ends, 100), word_fingerprints(data, starts, ends))
+
+
+def test_memory_of_a_long_text():
+    # A made-up text of a million different words.
+    text = pa.array([" ".join(map(str, range(1_000_000)))])
+    tracemalloc.start()
+    band_keys(shingle_sets(text, 5)[0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20

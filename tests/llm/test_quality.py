@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from petrel.llm.quality import RULES, order_rules, quality_filter, quality_report
+from petrel.llm.quality import RULES, Rule, order_rules, quality_filter, quality_report
 from petrel.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,3 +72,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality_report(docs).count() == 0 and quality_filter(docs).count() == 0
     assert set(order_rules(docs, RULES, "text")) == set(RULES)
+
+
+def test_cheap_rules_that_reject_much_come_first(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    slow = Rule("slow", lambda m: m("n_repeat_words") < 0)
+    rare = Rule("rare", lambda m: m("n_words") < 0)
+    much = Rule("much", lambda m: m("n_words") > 30)
+    for _ in range(5):
+        assert [r.name for r in order_rules(docs, (slow, rare, much), "text")] == ["much", "rare", "slow"]
+    assert order_rules(docs.limit(0), (slow, much), "text")

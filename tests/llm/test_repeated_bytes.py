@@ -39,7 +39,7 @@ def test_documents(spark, tiny_dir):
 
 @pytest.mark.parametrize("length", [1, 2, 7, 50])
 def test_odd_texts(spark, monkeypatch, length):
-    monkeypatch.setattr("petrel.llm.repeats.CHUNK_ROWS", 3)
+    monkeypatch.setattr("petrel.llm.repeats.CHUNK_BYTES", 2000)
     monkeypatch.setattr("petrel.llm.repeated_bytes.BATCH", 100)
     long = " ".join(f"w{i}" for i in range(60))
     texts = [None, "", "a", long, "x" + long, long.replace("w20", "é"), "a" * 300, "é" * 90,

@@ -30,7 +30,7 @@ def test_documents(spark, data_dir):
 
 @pytest.mark.parametrize("length", [3, 6, 13, 30])
 def test_odd_texts(spark, monkeypatch, length):
-    monkeypatch.setattr("petrel.llm.repeats.CHUNK_ROWS", 3)
+    monkeypatch.setattr("petrel.llm.repeats.CHUNK_BYTES", 2000)
     long = " ".join(f"w{i}" for i in range(40))
     texts = [None, "", " \n ", "a b c", long, "x " + long, long.replace("w20", "é"), "go " * 60,
              "b a\tb  c\nd", long[:70], "\x1c " + long[30:], "go " * 5, long]
