@@ -106,32 +106,31 @@ def on_text(text: Column, body: Callable[[Measure], Column]) -> Column:
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_column: str,
-                sample_rows: int = 1000, longest: int = 50_000) -> tuple[Rule, ...]:
+                sample_rows: int = 300, longest: int = 20_000) -> tuple[Rule, ...]:
     """The rules by documents rejected per second, highest first.
 
     Both are measured on the first ``sample_rows`` texts of up to ``longest`` characters, so that a few
-    partitions are read. Each rule runs alone over them, once to be compiled and then three times; the
-    shortest time counts, less that of splitting the words. Rules within a factor of two keep their
-    given order. The order changes only how soon a verdict is reached, never the verdict.
+    partitions are read. Each rule runs alone over them, once to be compiled and once more for its
+    time, less that of splitting the words. Rules within a factor of four keep their given order.
+    The order changes only how soon a verdict is reached, never the verdict.
     """
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")).where(
         F.length("text") <= longest).head(sample_rows)
     sample = docs.sparkSession.createDataFrame(texts, "text string").coalesce(1).persist()
 
     def run(fails: Column) -> tuple[int, float]:
-        times = []
-        for _ in range(4):
+        for _ in range(2):
             began = time.perf_counter()
             n = sample.agg(F.count_if(fails)).first()[0]
-            times.append(time.perf_counter() - began)
-        return n, min(times[1:])
+            seconds = time.perf_counter() - began
+        return n, seconds
 
     try:
         idle = run(on_text(F.col("text"), lambda m: m("n_words") == 0))[1]
         gain = {}
         for rule in rules:
             rejected, seconds = run(on_text(F.col("text"), rule.fails))
-            gain[rule.name] = round(math.log2(max(rejected, 0.1) / max(seconds - idle, 5e-3)))
+            gain[rule.name] = round(math.log(max(rejected, 0.1) / max(seconds - idle, 0.02), 4))
     finally:
         sample.unpersist()
     return tuple(sorted(rules, key=lambda rule: -gain[rule.name]))

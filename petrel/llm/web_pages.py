@@ -26,9 +26,12 @@ from petrel.llm.arrow import slices
 from petrel.llm.storage import stored
 from petrel.sources.tables import read_table
 
+#: What follows a tag's name. A tag that never ends goes no further than the next one, so that broken
+#: pages take no longer than others.
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>]+)*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({ATTRIBUTES})>|<[!?/][^<>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that run inside a line of text.
