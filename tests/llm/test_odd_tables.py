@@ -4,14 +4,15 @@ import os
 
 import pytest
 
-from petrel.llm import (decontamination, licenses, near_duplicates, packing, quality, repeated_bytes,
-                        repeated_passages, secrets, token_counts, web_pages)
+from petrel.llm import (decontamination, exact_copies, licenses, near_duplicates, packing, quality,
+                        repeated_bytes, repeated_passages, secrets, token_alignment, token_counts, web_pages)
 from petrel.sources.tables import read_table
 
 PER_DOCUMENT = [
     quality.document_quality, repeated_bytes.documents_without_repeated_bytes,
     token_counts.document_token_counts, repeated_passages.documents_without_repeated_passages,
-    secrets.document_secrets, near_duplicates.document_near_duplicates, licenses.document_licenses]
+    secrets.document_secrets, near_duplicates.document_near_duplicates, licenses.document_licenses,
+    exact_copies.document_exact_copies, token_alignment.document_token_alignment]
 
 
 @pytest.fixture(scope="module")
