@@ -31,6 +31,13 @@ def tokens(text: Column) -> Column:
     )
 
 
+def hashtags(words: Column) -> Column:
+    """The distinct hashtags among the tokens: a leading ``#`` with the letters, marks, digits and
+    underscores after it."""
+    found = F.transform(words, lambda t: F.regexp_extract(t, r"^#[\p{L}\p{M}\p{Nd}_]+", 0))
+    return F.array_remove(F.array_distinct(found), "")
+
+
 def with_term_counts(df: DataFrame, width: int, scheme: str = "murmur3", words: str = "words",
                      name: str = "terms") -> DataFrame:
     """``df`` with the hashed counts of a token column: ``array<struct<bucket int, tf double>>`` by

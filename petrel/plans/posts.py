@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrel.functions.keys import fold_of
-from petrel.functions.text import WHITE_SPACE, tokens, with_term_counts
+from petrel.functions.text import WHITE_SPACE, hashtags, tokens, with_term_counts
 from petrel.operators.linear import binary_scores, load_linear_model, with_text_margins
 from petrel.operators.metrics import roc_auc
 from petrel.sources.tables import read_table, spread
@@ -216,6 +216,24 @@ def post_weight_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.row_number().over(bucket.orderBy(F.desc("n"), "term")).alias("rank"))
 
 
+def post_hashtag_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hashtag: how many the stored text model calls positive, how many are labelled so, and
+    how often the two agree. A post counts once for each of its hashtags."""
+    model = load_linear_model(read_table(spark, data_dir, "model_weights"), MURMUR_1000_MODEL)
+    rows = spread(posts(spark, data_dir).where(F.col("text").isNotNull()).select("text", "label"))
+    topics = with_text_margins(rows, {"_margin": model}).select(
+        F.when(F.col("label").isin(0.0, 1.0), F.col("label") == 1.0).alias("actual"),
+        (F.col("_margin") > 0).alias("predicted"),
+        F.explode_outer(hashtags(tokens(F.col("text")))).alias("topic")).where(F.col("topic").isNotNull())
+    counts = topics.groupBy("topic").agg(
+        F.count("*").alias("n_posts"), F.count_if("predicted").alias("n_predicted_positive"),
+        F.count("actual").alias("n_labelled"), F.count_if("actual").alias("n_positive"),
+        F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct"))
+    return counts.select(
+        "topic", "n_posts", "n_predicted_positive", "n_labelled", "n_positive",
+        F.try_divide("n_positive", "n_labelled").alias("positive_share"), "n_correct")
+
+
 def test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(posts(spark, data_dir).where(
         (F.col("dataset") == "test") & F.col("text").isNotNull()))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from petrel.functions.labels import FLOWER_FEATURES
+from petrel.functions.text import tokens, with_term_counts
 from petrel.operators.pca import (fit_components, loadings_table, malformed_kinds, scores,
                                   variance_table, well_formed)
+from petrel.operators.sparse_components import fit_sparse_components, sparse_scores
 from petrel.plans.flowers import complete
-from petrel.sources.tables import read_table
+from petrel.session import fresh_dir
+from petrel.sources.tables import read_table, spread
 
 POINT_WIDTH = 6
 EMBEDDING_WIDTH = 64
+TERM_WIDTH = 1 << 18
 
 
 def _points(spark: SparkSession, data_dir: str, d: int = POINT_WIDTH) -> DataFrame:
@@ -29,8 +34,6 @@ def point_vectors(spark: SparkSession, data_dir: str, d: int = POINT_WIDTH,
     The number of malformed rows by kind is written to ``report_path`` (a new folder under the
     checkpoint root when not given).
     """
-    from petrel.session import fresh_dir
-
     target = report_path or fresh_dir(spark, "malformed_points")
     malformed_point_counts(spark, data_dir, d).write.mode("errorifexists").parquet(target)
     return _points(spark, data_dir, d)
@@ -95,3 +98,25 @@ SELECT kind, count(*) AS n FROM (
                 THEN 'not_finite' END AS kind
   FROM points) WHERE kind IS NOT NULL GROUP BY kind
 """
+
+
+def post_term_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two numbers for every post with text: its hashed term counts, at full width, projected on the two
+    leading components.
+
+    The term counts are written to ``out_dir/terms``, the loadings that are not 0 to ``out_dir/loadings``
+    and the components' shares of the variance to ``out_dir/variance``.
+    """
+    target = out_dir or fresh_dir(spark, "post_term_components")
+    rows = spread(read_table(spark, data_dir, "posts").where(F.col("text").isNotNull()).select("post_id", "text"))
+    with_term_counts(rows.select("post_id", tokens(F.col("text")).alias("words")), TERM_WIDTH).select(
+        "post_id", F.col("terms.bucket").alias("indices"), F.col("terms.tf").alias("values"),
+    ).write.parquet(f"{target}/terms")
+    terms = spark.read.parquet(f"{target}/terms")
+    found = fit_sparse_components(terms, TERM_WIDTH)
+    bucket, component = found.loadings.nonzero()
+    spark.createDataFrame(pa.table({
+        "bucket": bucket, "component": component + 1, "loading": found.loadings[bucket, component],
+    })).write.parquet(f"{target}/loadings")
+    variance_table(spark, found).write.parquet(f"{target}/variance")
+    return sparse_scores(terms, found)

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrel.functions.keys import fold_of
 from petrel.functions.labels import decode
+from petrel.operators.calibration import reliability, with_calibrated
 from petrel.operators.metrics import (accuracy_table, confusion_counts, counts_from_above,
                                       micro_metrics, roc_auc, roc_auc_binned)
 from petrel.operators.resampling import accuracy_difference
 from petrel.plans.posts import source_key
+from petrel.session import fresh_dir
 from petrel.sources.tables import read_table
 
 
@@ -141,6 +144,23 @@ def tuned_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
                         better.alias("better"))
 
 
+def post_probability_calibration(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Probabilities of every scored post beside ones that match how often posts really are positive.
+
+    Each post is judged by a curve learnt from the labelled posts of its run's other two folds. The rows
+    are written to ``out_dir/scores``, and to ``out_dir/reliability`` how well the probabilities match the
+    labels before and after, per run and tenth of the scale.
+    """
+    rows = read_table(spark, data_dir, "scored_posts").select(
+        "run_id", "post_id", "label", "probability", fold_of(F.col("post_id")).alias("fold"))
+    target = out_dir or fresh_dir(spark, "post_probability_calibration")
+    with_calibrated(rows).drop("fold").write.parquet(f"{target}/scores")
+    scores = spark.read.parquet(f"{target}/scores")
+    reliability(scores, "run_id", ["probability", "calibrated"], "label").write.parquet(f"{target}/reliability")
+    return scores
+
+
 COMPARE_RUNS_SQL = """
 WITH r AS (SELECT * FROM scored_posts WHERE run_id IN ('untuned', 'tuned')
            AND label IS NOT NULL AND prediction IS NOT NULL),
@@ -265,8 +285,6 @@ def predictions_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                     F.lit(", prediction="), num(F.col("prediction"), 1),
                     F.lit(", label="), num(F.col("label"), 1))
     report = df.select("run_id", "post_id", line.alias("line"))
-    from petrel.session import fresh_dir
-
     target = out_dir or fresh_dir(spark, "predictions_report")
     df.write.mode("errorifexists").parquet(f"{target}/scored")
     report.write.mode("errorifexists").parquet(f"{target}/report")

@@ -55,6 +55,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file in one step; an existing one is an error."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def ensure_writable(spark: SparkSession, path: str, overwrite: bool) -> str:
     """Fail when ``path`` exists and ``overwrite`` is false; return the write mode to use."""
     if path_exists(spark, path) and not overwrite:

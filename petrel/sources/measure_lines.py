@@ -27,13 +27,18 @@ def plain_number(field: Column) -> Column:
 
 
 def parse(raw_lines: DataFrame) -> DataFrame:
+    """``parse_lines`` of the measurement files in a table of delivered lines."""
+    return parse_lines(lines_under(raw_lines, MEASURE_PREFIX))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Measurement lines with ``text`` (line end removed), ``fields``, the four numbers,
     ``species`` and the first failing rule as ``reason`` (null when the line is valid).
 
     Lines that are empty after removing the line end get reason 'empty' and are neither valid
     nor rejected.
     """
-    df = lines_under(raw_lines, MEASURE_PREFIX).withColumn("text", strip_line_end(F.col("line")))
+    df = lines.withColumn("text", strip_line_end(F.col("line")))
     df = df.withColumn("fields", fields(F.col("text")))
     nums = [plain_number(F.get(F.col("fields"), i)) for i in range(4)]
     species = F.get(F.col("fields"), 4)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from petrel.functions.keys import utc_date
 from petrel.functions.labels import FLOWER_FEATURES
-from petrel.functions.text import tokens
+from petrel.functions.text import hashtags, tokens
 from petrel.operators.linear import load_linear_model, sigmoid, with_text_margins
 from petrel.plans.posts import MURMUR_1000_MODEL, source_key
 from petrel.session import fresh_dir, is_directory, path_exists
@@ -72,7 +72,7 @@ def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _batches(spark, path, schema).drop("batch")
 
 
@@ -133,7 +133,7 @@ def measure_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                 "file_name", "line_no", "line", "reason"),
     })
     _run(parsed.writeStream.foreachBatch(write), f"{target}/_checkpoint")
-    rows = _read_batches(spark, f"{target}/rows", MEASURE_ROW_SCHEMA)
+    rows = read_batches(spark, f"{target}/rows", MEASURE_ROW_SCHEMA)
     return rows.select("file_name", "line_no", *FLOWER_FEATURES, "species")
 
 
@@ -242,11 +242,9 @@ def topic_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     target = out_dir or fresh_dir(spark, "topic_sentiment_stream")
     model = load_linear_model(read_table(spark, data_dir, "model_weights"), MURMUR_1000_MODEL)
     stream = table_stream(spark, data_dir, "posts", max_files_per_trigger)
-    found = F.transform(tokens(F.col("text")), lambda t: F.regexp_extract(
-        t, r"^#[\p{L}\p{M}\p{Nd}_]+", 0))
     scored = with_text_margins(stream.where(F.col("text").isNotNull()), {"_margin": model}).select(
         utc_date(F.col("created_at")).alias("day"), sigmoid(F.col("_margin")).alias("p"),
-        F.explode(F.array_remove(F.array_distinct(found), "")).alias("topic"))
+        F.explode(hashtags(tokens(F.col("text")))).alias("topic"))
     totals = scored.groupBy("day", "topic").agg(
         F.count("*").alias("n_posts"), F.count_if(F.col("p") > 0.5).alias("n_positive"),
         F.avg("p").alias("mean_probability"))
