@@ -17,6 +17,12 @@ CASES = {
     "Licensed under the Apache License, Version 2.0.": "apache-2.0",
     "Apache License 2.0": "apache-2.0", "under the Apache License, v2.0": "apache-2.0",
     "Apache License, Version 1.1": "", "This project uses the MIT License": "mit",
+    "Released under the terms of the MIT (Expat) License": "mit",
+    "released under the GPL license at MIT": "", "made at MIT. No license": "",
+    "Permission is granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "# SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    "under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+    "License: Apache Software License, Version 1.1": "",
     "the license of the apache, version 2 released under": "",
     "cc  by cc by": "cc-by", "ccé by": "", "license " * 3000 + "apache": "",
     "İ All rights reserved": "reserved",
@@ -51,6 +57,15 @@ def test_other_documents_do_not_change_labels(spark):
         assert scan_licenses(corpus).where("doc_id = 0").first().labels == "apache-2.0,mit"
 
 
+def test_score_is_the_share_of_words_near_their_places(spark):
+    # Made-up sentences around real notice wordings.
+    scores = {"Released under the MIT License": 1.0, "MIT License": 0.4, "see the MIT License": 0.6, "none": 0.0,
+              "Released under the terms of the MIT (Expat) License": 1.0}
+    docs = spark.createDataFrame(list(enumerate(scores)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(scores))] == pytest.approx(list(scores.values()))
+
+
 def test_documents(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
     rows = scan_licenses(docs).join(docs.select("doc_id", "text"), "doc_id").collect()
