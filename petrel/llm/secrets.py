@@ -23,6 +23,8 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
 #: Every access key, hexadecimal string and string to be tested lies inside such a run.
 RUN = re.compile("[A-Za-z0-9+/_-]{16,}")
+#: Parts of such a run that may be a key by themselves: of a path or address, and of a longer name.
+PARTS = (re.compile("[^/]+"), re.compile("[^/_-]+"))
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings by their alphabets, smallest first.
@@ -109,11 +111,28 @@ def ordinary_text_p(token: str) -> float | None:
     return min(1.0, max(len(ALPHABETS) * 2.0 ** -min(bits, 1000), 1e-300))
 
 
+def most_random(text: str, start: int, end: int,
+                parts: tuple[re.Pattern, ...] = PARTS) -> list[tuple[int, int, float]]:
+    """Start, end and p-value of a string, or of its parts between separators if one of them looks more
+    random than the whole, as a key in a path does."""
+    p = ordinary_text_p(text[start:end])
+    found = [] if p is None else [(start, end, p)]
+    while parts and parts[0].fullmatch(text, start, end):
+        parts = parts[1:]
+    inner = [x for part in parts[:1] for m in part.finditer(text, start, end) if m.end() - m.start() >= SHORTEST
+             for x in most_random(text, m.start(), m.end(), parts[1:])]
+    return inner if inner and (p is None or min(x[2] for x in inner) < p) else found
+
+
 def tested(text: str) -> Iterator[tuple[int, int, float]]:
-    """Start, end and p-value of every string of the text that can be tested."""
+    """Start, end and p-value of every string of the text that can be tested.
+
+    The p-value allows for the number of ways in which the string was cut into parts.
+    """
     for m in RUN.finditer(text):
-        if m.end() - m.start() >= SHORTEST and (p := ordinary_text_p(m[0])) is not None:
-            yield m.start(), m.end(), p
+        if m.end() - m.start() >= SHORTEST:
+            ways = 1 + ("/" in m[0]) + ("_" in m[0] or "-" in m[0])
+            yield from ((a, b, min(1.0, ways * p)) for a, b, p in most_random(text, m.start(), m.end()))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -209,7 +228,7 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
         return "".join([*parts, text[end:]]) if parts else text
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text_column):
             at = batch.schema.get_field_index(text_column)
             texts = pa.array(map(clean, batch.column(at).to_pylist()), batch.schema.field(at).type)
             yield batch.set_column(at, batch.schema.field(at), texts)

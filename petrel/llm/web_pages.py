@@ -40,13 +40,19 @@ INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s s
 #: Elements that make up slots.
 STRUCTURE = set("article aside body button dialog div dl fieldset figure footer form head header "
                 "iframe li main menu nav ol section select svg table ul".split())
-BOILERPLATE = set("aside button dialog footer form head header iframe menu nav select svg".split())
+BOILERPLATE = set("aside button dialog footer head header iframe menu nav select svg".split())
 #: Words in a class, id or role that mark boilerplate.
 MARKS = set("ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs "
             "comment comments consent cookie cookies disqus footer form gdpr header masthead menu "
             "modal nav navbar navigation newsletter notice notification pager pagination popup promo "
             "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar "
             "widget".split())
+#: Marks that are also topics: next to another word, as in "related-work", they count only if that word is
+#: one for parts of a page, as in "related-posts".
+TOPICS = set("alert banner notice notification related share sharing social sponsor widget".split())
+PARTS = set("area article articles bar block body bottom box button buttons container content footer grid group "
+            "header icon icons inner item items left link links list media module news pages panel posts right "
+            "row section stories tags text title top videos wrapper".split())
 ARTICLE = {"article", "main"}
 #: Different pages that must share a text, besides being most of their host's, to make it constant.
 SHARED_PAGES = 3
@@ -76,15 +82,18 @@ class Block:
 def element(name: str, attributes: str) -> str:
     """An element's name in slots, with the word that marks it as boilerplate, if any.
 
-    Classes of the body describe the layout of the page.
+    Classes of the body describe the layout of the page. A form is marked by its name, because some pages
+    have all of their content in one.
     """
     if name == "body":
         return name
     for values in NAMES.findall(attributes):
-        for word in re.split("[^a-z]+", "".join(values).lower()):
-            if word in MARKS:
-                return f"{name}.{word}"
-    return name
+        for label in "".join(values).lower().split():
+            words = [w for w in re.split("[^a-z]+", label) if w]
+            for word in words:
+                if word in MARKS and (word not in TOPICS or MARKS.union(PARTS).issuperset(words)):
+                    return f"{name}.{word}"
+    return "form.form" if name == "form" else name
 
 
 def blocks(html: str) -> Iterator[Block]:
