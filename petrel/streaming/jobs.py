@@ -12,7 +12,7 @@ bounds the size of a micro-batch when a table arrives as many files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrel.functions.keys import utc_date
@@ -251,3 +251,53 @@ def topic_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     _run(totals.writeStream.outputMode("complete").foreachBatch(_newest_writer(f"{target}/topics")),
          f"{target}/_checkpoint")
     return _newest_table(spark, f"{target}/topics", TOPIC_SCHEMA)
+
+
+AUC_SCHEMA = "run_id string, n_pos bigint, n_neg bigint, auc double"
+#: Cells into which a probability range from p to 2p is cut.
+CELLS_PER_DOUBLING = 256
+
+
+def score_cell(p: Column) -> Column:
+    """Number of the narrow cell that a probability falls in, rising with it.
+
+    Cells shrink towards 0 and 1, so scores that crowd there are still told apart: one cell covers
+    0.3 % of the distance to the nearer end.
+    """
+    def steps(distance: Column) -> Column:
+        return F.floor(F.log2(distance) * CELLS_PER_DOUBLING)
+
+    end = 1 << 20
+    return F.when(p <= 0, -end).when(p >= 1, end).when(p <= 0.5, steps(p)).otherwise(-steps(1 - p)).cast("int")
+
+
+def cell_auc(cells: DataFrame) -> DataFrame:
+    """Area under ROC of each run from its positive and negative rows per cell, pairs within a cell
+    counted half."""
+    below = F.coalesce(F.sum("neg").over(Window.partitionBy("run_id").orderBy("cell").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    won = F.col("pos") * (below + F.col("neg") / 2)
+    totals = cells.withColumn("won", won).groupBy("run_id").agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum("won").alias("won"))
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg")
+    return totals.select("run_id", "n_pos", "n_neg", F.try_divide("won", pairs).alias("auc"))
+
+
+def post_auc_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Area under ROC of each scoring run, kept current while scored posts arrive.
+
+    The stream's state is a count of positive and negative rows per run and cell of scores, some ten
+    thousand cells for a run of any length; no scored post is kept or read again. Each micro-batch writes the
+    current areas to a folder of its own under ``out_dir/auc``, and readers take the newest.
+    """
+    target = out_dir or fresh_dir(spark, "post_auc_stream")
+    p, label = F.col("probability"), F.col("label")
+    usable = label.isin(0.0, 1.0) & p.isNotNull() & ~F.isnan(p)
+    cells = table_stream(spark, data_dir, "scored_posts", max_files_per_trigger).groupBy(
+        "run_id", F.when(usable, score_cell(p)).alias("cell")).agg(
+        F.count_if(usable & (label == 1.0)).alias("pos"), F.count_if(usable & (label == 0.0)).alias("neg"))
+    write = _newest_writer(f"{target}/auc")
+    _run(cells.writeStream.outputMode("complete").foreachBatch(lambda batch, i: write(cell_auc(batch), i)),
+         f"{target}/_checkpoint")
+    return _newest_table(spark, f"{target}/auc", AUC_SCHEMA)

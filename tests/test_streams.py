@@ -72,6 +72,29 @@ def test_post_scoring_is_exactly_once(spark, tiny_dir, tmp_path, scratch):
     assert 0 < first < n and got.count() == n
 
 
+def test_auc_follows_arriving_scores(spark, tiny_dir, tmp_path, scratch):
+    from petrel.plans.scored import post_roc_auc
+
+    live, release = staged(tmp_path, tiny_dir, "scored_posts")
+    jobs.post_auc_stream(spark, live, scratch, max_files_per_trigger=1)
+    release()
+    got = {r.run_id: r for r in jobs.post_auc_stream(spark, live, scratch, max_files_per_trigger=1).collect()}
+    want = {r.run_id: r for r in post_roc_auc(spark, tiny_dir).collect()}
+    assert got.keys() == want.keys()
+    for run, r in want.items():
+        assert (got[run].n_pos, got[run].n_neg) == (r.n_pos, r.n_neg) and abs(got[run].auc - r.auc) < 0.005
+
+
+def test_auc_of_crowded_and_unusable_scores(spark, tmp_path):
+    nan = float("nan")
+    rows = [("a", 1.0, 1e-9), ("a", 0.0, 1e-10), ("a", 1.0, 1.0), ("a", 0.0, 1 - 1e-9), ("a", 0.0, 0.0), ("a", 3.0, 0.5),
+            ("b", 1.0, None), ("b", None, 0.5), ("b", 0.0, nan), ("c", 1.0, 0.5)]
+    spark.createDataFrame(rows, "run_id string, label double, probability double").write.parquet(
+        f"{tmp_path}/scored_posts.parquet")
+    got = {tuple(r) for r in jobs.post_auc_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert got == {("a", 2, 3, 5 / 6), ("b", 0, 0, None), ("c", 1, 0, None)}
+
+
 def test_post_ingest_stream_matches_batch(spark, tiny_dir, scratch):
     from petrel.plans import post_files
 
