@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from petrel.llm.arrow import slices
 from petrel.llm.storage import stored
+from petrel.llm.tokenizing import byte_level_table
 from petrel.sources.tables import read_table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -36,16 +37,6 @@ REMEMBERED = 300_000
 BEFORE = "a"
 
 
-def byte_level_table() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable characters stand for themselves, the other bytes for U+0100 onward in their order.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class TokenizerPair:
     """Aligned tokens of text segments, each distinct one encoded once while it is remembered."""
 

@@ -1,7 +1,8 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them in one piece.
 
-Two exact shortcuts keep this fast and bounded. When a tokenizer discards white space, every word
-is encoded on its own, so each distinct word goes to the library once and is then looked up. Texts
+Exact shortcuts keep this fast and bounded. When a tokenizer discards white space, every word is
+encoded on its own, so each distinct word goes to the library once and is then looked up. Words of
+small Latin letters, which splitting leaves whole, go straight to the tokenizer's model. Texts
 beyond ``CHUNK`` characters are never handed over whole: they are encoded in overlapping chunks
 with offsets and spliced where both chunks agree.
 """
@@ -12,15 +13,19 @@ import json
 import os
 import re
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 AGREE = 8
-WORDS_KEPT = 250_000
-#: A word of plain Latin letters followed by plain punctuation.
+WORDS_KEPT = 500_000
+#: Plain punctuation without the apostrophe, and a word of Latin letters followed by it.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@"
 LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
+#: The UTF-8 bytes of small Latin letters.
+SMALL_LETTERS = re.compile(rb"(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+")
 DEFAULT_FILE = "word_bpe_49k.json"
 
 
@@ -51,6 +56,29 @@ def parts_letters_and_marks(spec: dict) -> bool:
             and {r"[\p{L}]+", r"[^\s\p{L}\p{N}]+"} <= set(pattern))
 
 
+def leaves_small_letters(spec: dict) -> bool:
+    """Whether a word of small Latin letters reaches the model in one piece, as byte-level text."""
+    steps = (spec.get("normalizer") or {}).get("normalizers", [])
+    split, *later = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    pattern = split.get("pattern", {}).get("Regex", "").split("|")
+    return (all(s["type"] in ("NFC", "Lowercase")
+                or s["type"] == "Replace" and s["pattern"] == {"Regex": r"\s+"} for s in steps)
+            and all(p[:1] == "'" or p in (r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+") for p in pattern)
+            and [(s["type"], s.get("add_prefix_space"), s.get("use_regex")) for s in later]
+            == [("ByteLevel", False, False)]
+            and all("<" in t["content"] for t in spec.get("added_tokens", [])))
+
+
+def byte_level_table() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable characters stand for themselves, the other bytes for U+0100 onward in their order.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process, so that its word table serves all tasks of the worker."""
@@ -71,9 +99,11 @@ class TextEncoder:
             spec = json.load(f)
         self.by_word = discards_white_space(spec)
         self.by_part = self.by_word and parts_letters_and_marks(spec)
+        self.by_model = self.by_part and leaves_small_letters(spec)
+        self.characters = {b: c for c, b in byte_level_table().items()}
         self.chunk, self.overlap = chunk, overlap
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
@@ -88,10 +118,10 @@ class TextEncoder:
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]  # bytes split at the six ASCII white-space characters
-        new = list(set().union(*split).difference(self.words)) if split else []
+        used = set().union(*split)
+        new = list(used.difference(self.words))
         if len(self.words) + len(new) > WORDS_KEPT:
-            self.words = {}
-            new = list(set().union(*split))
+            self.words = {w: self.words[w] for w in used.intersection(self.words)}
         self.words.update(zip(new, self._new_words(new)))
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
@@ -100,13 +130,32 @@ class TextEncoder:
         """Ids of words; the same letters with another case or other marks are encoded once."""
         if not self.by_part:
             return self._whole(new)
-        split = [(m[1].lower(), m[2]) if (m := LETTERS_AND_MARKS.fullmatch(w)) else (w, "")
-                 for w in map(bytes.decode, new)]
-        if len(self.parts) > WORDS_KEPT:
-            self.parts = {"": b""}
-        missing = list({p for pair in split for p in pair}.difference(self.parts))
-        self.parts.update(zip(missing, self._whole([p.encode() for p in missing])))
-        return [self.parts[a] + self.parts[b] for a, b in split]
+        letters, marks = [], []
+        for word in new:
+            begin = word.rstrip(MARKS)
+            if begin.isalpha():  # of bytes: A-Z and a-z alone
+                letters.append(begin.lower())
+                marks.append(word[len(begin):])
+            elif not word.isascii() and (m := LETTERS_AND_MARKS.fullmatch(word.decode())):
+                letters.append(m[1].lower().encode())
+                marks.append(m[2].encode())
+            else:
+                letters.append(word)
+                marks.append(b"")
+        used = {*letters, *marks}
+        missing = used.difference(self.parts)
+        if len(self.parts) + len(missing) > WORDS_KEPT:
+            self.parts = {p: self.parts[p] for p in used.intersection(self.parts)}
+        small = list(filter(SMALL_LETTERS.fullmatch, missing)) if self.by_model else []
+        others = list(missing.difference(small))
+        self.parts.update(zip(small, map(self._small_letters, small)))
+        self.parts.update(zip(others, self._whole(others)))
+        ids = self.parts.__getitem__
+        return list(map(add, map(ids, letters), map(ids, marks)))
+
+    def _small_letters(self, word: bytes) -> bytes:
+        text = word.decode() if word.isascii() else word.decode("latin-1").translate(self.characters)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.library.model.tokenize(text)])
 
     def _piece(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a chunk, and where in the text each token starts."""

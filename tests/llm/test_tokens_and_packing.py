@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from petrel.llm import tokenizing
 from petrel.llm.packing import OpenWindows, pack_documents
 from petrel.llm.token_counts import count_tokens
 from petrel.llm.tokenizing import TextEncoder, tokenizer_path
@@ -49,6 +50,23 @@ def test_long_texts_spliced_from_small_chunks(name):
         assert ids == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_small_letters_skip_the_text_pipeline(monkeypatch, library):
+    # Made-up words, more than the tables keep.
+    monkeypatch.setattr(tokenizing, "WORDS_KEPT", 300)
+    encoder = TextEncoder(tokenizer_path(None))
+    whole, sent = encoder._whole, []
+    monkeypatch.setattr(encoder, "_whole", lambda words: sent.extend(words) or whole(words))
+    rng = np.random.default_rng(3)
+    syllables = ["an", "Thes", "çon", "ß", "ÿe", "ñÄ", "ing", "éré", "Ö", "zz"]
+    for _ in range(20):
+        text = " ".join("".join(rng.choice(syllables, 4)) + str(rng.choice(["", ",", "?!"]))
+                        for _ in range(200))
+        ids = np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+    assert set(sent) <= {b"", b",", b"?!"}
+    assert len(encoder.words) <= 500 and len(encoder.parts) <= 500
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(docs).count() == 0 and pack_documents(docs).count() == 0
