@@ -30,8 +30,10 @@ LETTER, MARK = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", "!-/:-@\\[-`{-~"
 #: letter. No token of either kind crosses such a place.
 SEGMENT = re.compile(rf"[\s\S](?:[^ {MARK}]+|(?<=\s) |(?<![{LETTER}])[{MARK}])*")
 CROSSING = re.compile(rf"[{LETTER}][{MARK}]|[^{SPACE}]{SPACE}")
-#: Bytes of text in a chunk, and segments that a worker remembers.
-CHUNK = 8 << 20
+#: Bytes of text in a chunk, which is one row of about that size, and chunks in a row group.
+CHUNK = 2 << 20
+GROUP_ROWS = 4
+#: Segments that a worker remembers.
 REMEMBERED = 300_000
 #: What goes before a segment without a space, so that the library's own space is not in its tokens.
 BEFORE = "a"
@@ -198,7 +200,7 @@ def aligned_chunks(docs: DataFrame, byte_level: str | None, piece: str | None, s
         def chunk() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([chunk_row(pair, next(numbers), ids, documents)], CHUNKS)
 
-        for batch in slices(batches, "text", size // 8):
+        for batch in slices(batches, "text", size // 2):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for own, text, document in zip(batch.column("id").to_pylist(), texts, numbered(pair, texts)):
                 ids.append(own)
@@ -251,7 +253,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, piece: str | No
     text without spaces is encoded in one piece.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    chunks = stored(aligned_chunks(rows, byte_level, piece, chunk), "alignment")
+    chunks = stored(aligned_chunks(rows, byte_level, piece, chunk), "alignment", GROUP_ROWS)
     claims = chunks.select(F.col("chunk").alias("home"), F.explode(F.arrays_zip("pairs", "counts")).alias(
         "p")).select("home", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
     most = Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1))

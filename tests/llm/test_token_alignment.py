@@ -4,10 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from petrel.llm import token_alignment
+from petrel.llm.storage import stored
 from petrel.llm.token_alignment import align_tokens, byte_level_table
 from petrel.sources.tables import read_table
 
@@ -78,6 +81,16 @@ def test_documents(spark, tiny_dir):
     assert Counter(map(tuple, align_tokens(docs, chunk=20_000).collect())) == expected(rows)
 
 
+def test_stored_row_groups_stay_small(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_alignment, "stored", lambda *a: kept.append(stored(*a)) or kept[0])
+    docs = spark.range(0, 24, 1, 1).selectExpr("id AS doc_id", "repeat('same words again ', 60000) AS text")
+    assert align_tokens(docs).where("n_links > 0").count() == 24
+    groups = [f.metadata.row_group(k) for f in map(pq.ParquetFile, [f.removeprefix("file://") for f in kept[0].inputFiles()]) if f.metadata.num_rows
+              for k in range(f.metadata.num_row_groups)]
+    assert len(groups) > 1 and max(g.total_byte_size for g in groups) < 12 << 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align_tokens(docs).count() == 0
