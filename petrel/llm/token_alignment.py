@@ -7,8 +7,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import accumulate, chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ CHUNK = 2 << 20
 GROUP_ROWS = 4
 #: Segments that a worker remembers.
 REMEMBERED = 300_000
+#: Segments that are encoded as one text.
+LINE = 100
 #: What goes before a segment without a space, so that the library's own space is not in its tokens.
 BEFORE = "a"
 
@@ -65,12 +67,16 @@ class TokenizerPair:
         self.before = len(self.b.encode(BEFORE))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.lengths = array("q")
-        #: Per segment: tokens of A, of B, groups, and whether both decode to the segment.
+        #: Per segment: tokens of A, of B, groups, and whether both decode to the segment. If they do
+        #: not, the segment has no tokens.
         self.sizes: list[tuple[int, int, int, bool]] = []
         #: Ids of each segment's groups as text, and its linked pairs as A id << 32 | B id.
         self.groups: list[bytes] = []
@@ -80,74 +86,83 @@ class TokenizerPair:
         """The number of each segment; unknown ones are encoded first."""
         new = list(set(segments).difference(self.number))
         for k in range(0, len(new), 10_000):
-            self._learn(new[k:k + 10_000])
+            # Between two segments that begin with a space and end in none lies a place to cut, so
+            # many of them are encoded as one line.
+            joined, single = [], []
+            for segment in new[k:k + 10_000]:
+                (joined if segment[0] == " " and not segment[-1].isspace() else single).append(segment)
+            self._learn([joined[i:i + LINE] for i in range(0, len(joined), LINE)] + [[s] for s in single])
         return np.fromiter(map(self.number.__getitem__, segments), np.uint32, len(segments))
 
-    def _learn(self, segments: list[str]) -> None:
-        texts = [s[1:] if s[0] == " " and len(s) > 1 else BEFORE + s for s in segments]
-        sides = ([], [], []), ([], [], [])  # for A and B: ids, their ends in bytes, tokens per segment
-        same = []
-        for segment, text, a, b in zip(segments, texts, self.a.encode_batch(segments, add_special_tokens=False),
-                                       self.b.encode(texts, return_type="proto")):
-            whole, a_ids, b_ids = segment.encode(), a.ids, [p.id for p in b.pieces]
-            own_space = len(text) < len(segment)
-            if not own_space:
-                b_ids = b_ids[self.before:]
-            parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            same.append(b"".join(parts[0]) == whole == b"".join(parts[1]))
-            if len(whole) == len(segment) and same[-1]:
-                # Characters are bytes, so the spans of both libraries are exact.
-                shift = 1 if own_space else -len(BEFORE)
-                ends = ([end for _, end in a.offsets],
-                        [p.end + shift for p in b.pieces][0 if own_space else self.before:])
+    def _learn(self, lines: list[list[str]]) -> None:
+        texts = ["".join(line) for line in lines]
+        own_space = [t[0] == " " and len(t) > 1 for t in texts]
+        whole, a_ids, b_ids = [], [], []
+        broken, again = [], []
+        for line, text, own, a, b in zip(
+                lines, texts, own_space, self.a.encode_batch_fast(texts, add_special_tokens=False),
+                self.b.encode([t[1:] if own else BEFORE + t for t, own in zip(texts, own_space)])):
+            a, b = a.ids, b if own else b[self.before:]
+            if (b"".join([self.a_bytes[i] for i in a]) == text.encode()
+                    == b"".join([self.b_bytes[i] for i in b])):
+                whole += line
+                a_ids += a
+                b_ids += b
+            elif len(line) > 1:
+                again += [[s] for s in line]
             else:
-                # Tokens may share a character, which spans cannot cut; their bytes can.
-                ends = [list(accumulate(map(len, p))) for p in parts]
-            for side, ids, places in zip(sides, (a_ids, b_ids), ends):
-                side[0].extend(ids if same[-1] else [0])
-                side[1].extend(places if same[-1] else [1])
-                side[2].append(len(ids) if same[-1] else 1)
-        n_groups, groups, links = overlaps(*(tuple(map(np.array, side)) for side in sides))
-        first = len(self.sizes)
+                broken += line
+        if whole:
+            # Tokens may share a character, so places are counted in bytes.
+            ends = np.cumsum([len(s.encode()) for s in whole])
+            a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+            n_a, n_b, n_groups, groups, links = overlaps(
+                ends, (a, np.cumsum(self.a_sizes[a])), (b, np.cumsum(self.b_sizes[b])))
+            self._remember(whole, zip(n_a, n_b, n_groups, repeat(True)), groups, links)
+        self._remember(broken, repeat((0, 0, 0, False), len(broken)), [b""] * len(broken), [b""] * len(broken))
+        if again:
+            self._learn(again)
+
+    def _remember(self, segments: list[str], sizes: Iterable[tuple[int, int, int, bool]],
+                  groups: list[bytes], links: list[bytes]) -> None:
+        self.number.update(zip(segments, count(len(self.sizes))))
         self.lengths.extend(map(len, segments))
-        self.sizes += zip(sides[0][2], sides[1][2], n_groups, same)
+        self.sizes += sizes
         self.groups += groups
         self.links += links
-        self.number.update(zip(segments, range(first, len(self.sizes))))
 
 
-Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
+Tokens = tuple[np.ndarray, np.ndarray]
 
 
-def overlaps(a: Tokens, b: Tokens) -> tuple[list[int], list[bytes], list[bytes]]:
-    """Number of groups, their text and the links of each segment, for the tokens (ids, ends, number per
-    segment) of many segments.
+def overlaps(segments: np.ndarray, a: Tokens, b: Tokens
+             ) -> tuple[list[int], list[int], list[int], list[bytes], list[bytes]]:
+    """Number of tokens of A, of B and of groups, the groups' text and the links of each segment.
 
-    Between two neighbouring ends of tokens lie bytes of one token of A and one of B, a link.
+    Segments are given by their ends in a row of bytes, tokens by their ids and ends there. Between two
+    neighbouring ends of tokens lie bytes of one token of A and one of B, a link.
     """
-    n = len(a[2])
-    of_a, of_b = (np.repeat(np.arange(n), side[2]) for side in (a, b))
-    a_ends, b_ends = ((of << 32) + side[1] for of, side in ((of_a, a), (of_b, b)))
-    cuts = np.union1d(a_ends, b_ends)
-    links = (a[0][np.searchsorted(a_ends, cuts)] << 32 | b[0][np.searchsorted(b_ends, cuts)]).astype("<i8")
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    ends_a, ends_b = (np.zeros(segments[-1] + 1, bool) for _ in range(2))
+    ends_a[a[1]] = ends_b[b[1]] = True
+    both = ends_a & ends_b
+    cuts, common = np.flatnonzero(ends_a | ends_b), np.flatnonzero(both)
+    links = (a[0][np.searchsorted(a[1], cuts)] << 32 | b[0][np.searchsorted(b[1], cuts)]).astype("<i8")
     # Tokens in the order of groups, those of A first, each followed by its separator.
-    group = np.concatenate([np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)])
-    order = np.argsort(2 * group + (np.arange(len(group)) >= len(a_ends)), kind="stable")
-    last = np.isin(np.concatenate([a_ends, b_ends]), common)
-    mark = np.where(last, np.where(np.arange(len(group)) < len(a_ends), 1, 2), 0)[order]
+    ends, of_b = np.concatenate([a[1], b[1]]), np.repeat([0, 1], [len(a[1]), len(b[1])])
+    order = np.argsort(2 * np.searchsorted(common, ends) + of_b, kind="stable")
+    mark = np.where(both[ends], 1 + of_b, 0)[order]
     ids = pa.array(np.concatenate([a[0], b[0]])[order]).cast(pa.string())
     text = pc.binary_join_element_wise(ids, pa.array([",", "|", ";"]).take(pa.array(mark)), "")
     _, places, data = text.buffers()
     places, data = np.frombuffer(places, np.int32), data.to_pybytes()
 
-    def sliced(buffer: bytes, sizes: np.ndarray, places: np.ndarray) -> list[bytes]:
-        ends = places[np.cumsum(sizes)].tolist()
-        return [buffer[x:y] for x, y in zip([0, *ends], ends)]
+    def sliced(buffer: bytes, ends: np.ndarray) -> list[bytes]:
+        return [buffer[x:y] for x, y in pairwise([0, *ends.tolist()])]
 
-    n_links = np.bincount(cuts >> 32, minlength=n)
-    return (np.bincount(common >> 32, minlength=n).tolist(), sliced(data, a[2] + b[2], places),
-            sliced(links.tobytes(), n_links, 8 * np.arange(len(links) + 1)))
+    until_a, until_b, until_group, until_link = (
+        np.searchsorted(found, segments, "right") for found in (a[1], b[1], common, cuts))
+    return (*(np.diff(until, prepend=0).tolist() for until in (until_a, until_b, until_group)),
+            sliced(data, places[until_a + until_b]), sliced(links.tobytes(), 8 * until_link))
 
 
 def chunk_row(pair: TokenizerPair, number: int, ids: list, documents: list[np.ndarray]) -> dict:

@@ -81,6 +81,30 @@ def test_documents(spark, tiny_dir):
     assert Counter(map(tuple, align_tokens(docs, chunk=20_000).collect())) == expected(rows)
 
 
+def test_words_are_encoded_many_at_a_time():
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = token_alignment.TokenizerPair(os.path.join(folder, token_alignment.BYTE_LEVEL_FILE),
+                                         os.path.join(folder, token_alignment.PIECE_FILE))
+    given = []
+
+    class Spy:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.append(len(texts))
+                return getattr(self.tokenizer, name)(texts, **options)
+            return call
+
+    pair.a, pair.b = Spy(pair.a), Spy(pair.b)
+    # One made-up word has the sign that the piece model writes for a space, so it has no tokens.
+    words = [f" w{i}ord" for i in range(2000)] + [" no\u2581space"]
+    sizes = [pair.sizes[k] for k in pair.numbers(words)]
+    assert [fine for *_, fine in sizes] == [True] * 2000 + [False]
+    assert sum(given) < 500
+
+
 def test_stored_row_groups_stay_small(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(token_alignment, "stored", lambda *a: kept.append(stored(*a)) or kept[0])
