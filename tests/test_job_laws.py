@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from petrel.functions.text import tokens
@@ -141,6 +142,16 @@ def test_tuned_scores_use_the_best_setting(spark, data_dir):
     assert acc >= majority_share(labelled) + 0.05
 
 
+def test_grid_search_refits_the_best_setting_only(spark, data_dir, monkeypatch):
+    fits, fit = [], LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    train = tuning.folded_training_rows(posts.posts(spark, data_dir))
+    result = tuning.cross_validate(spark, train, widths=(20, 50), reg_params=(0.1, 1.0))
+    assert result.table.count() == 4 and len(fits) == 3 * 4 + 1
+    best = result.best_model.stages[-1]
+    assert (best.numFeatures, best.getRegParam()) == (result.best_width, result.best_reg_param)
+
+
 def test_grid_search_matches_an_explicit_fold_loop(spark, data_dir):
     from petrel.operators.metrics import roc_auc
     from petrel.operators.train import fit_text_classifier, score_text
