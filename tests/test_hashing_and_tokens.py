@@ -1,12 +1,14 @@
 import os
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import functions as F
 
+from petrel.functions import hashing
 from petrel.functions.hashing import buckets_of
 from petrel.functions.text import tokens, with_term_counts
 
@@ -41,6 +43,17 @@ def test_term_counts_of_odd_token_lists(spark, scheme, hello):
     assert not got[1] and got[2] == []
 
 
+def test_string_hash_counts_each_distinct_token_of_a_batch_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(hashing, "buckets_of", lambda words, width: hashed.extend(words) or buckets_of(words, width))
+    texts = pa.array([["hello", "spark", "hello"], None, [], ["spark", None, "None"], [""]])
+    got = hashing._term_counts.func(texts, pa.array([1000] * len(texts), pa.int32())).to_pylist()
+    assert hashed == ["hello", "spark", "None", "None", ""]
+    none = java_hash_reference("None") % 1000
+    want = [[(322, 2.0), (365, 1.0)], None, [], sorted([(365, 1.0), (none, 2.0)]), [(0, 1.0)]]
+    assert [terms and [(t["bucket"], t["tf"]) for t in terms] for terms in got] == want
+
+
 def test_current_hashing_stays_on_the_jvm(spark, tiny_dir):
     from petrel.plans import posts
 
