post_file_ingest: find record starts in the first pass over the lines

Symptom: Parsing post files kept three copies of the lines, sorted them twice and computed part of them again while the caches were being filled.
Evidence: Over 0.02 GB of lines it took 799 CPU seconds a GB, with 46 exchanges, 44 sorts, 108 windows and 32 reads of caches in its plans; 48 MB were read from a shuffle of 40 MB.
Fix: The pass that finds the quoting state of each line also finds the first line of its record, for both states in which its chunk can start. The few rows of chunk starts then tell which holds, so the second sort, two joins and one copy of the lines are gone; they are computed before the lines are read again, so no line is windowed twice.
Effect: at 1 GB of input CPU 666 -> 553 s, shuffle 0.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 2.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 1432 -> 1272 s, shuffle 2.40 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 48.69 -> 16.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 663 -> 572 s, shuffle 0.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 2.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -8,12 +8,14 @@ the line break), and it is computed in parallel:
    outside a quoted field, and when it starts inside one. A line is therefore one of four
    transition functions: keep, flip, always-outside, always-inside.
 2. Lines are grouped into chunks of consecutive line numbers. Inside a chunk, a window over the
-   chunk composes the transitions (the last "always" line and the number of flips after it).
+   chunk composes the transitions (the last "always" line and the number of flips after it). It
+   gives every line its state and the first line of its record, once for a chunk that starts
+   outside a quoted field and once for one that starts inside.
 3. The chunk results, a few rows per file, are composed the same way by a window over the file,
-   giving the state at the start of every chunk, which is joined back to its lines.
+   giving the state at the start of every chunk and the record that reaches into it. Joined back
+   to the lines, they tell which of the two readings holds.
 
-No task ever holds a whole file, so one huge delivery parallelises like many small ones. The same
-two-level scan then gives every continuation line the line number of its record's first line.
+No task ever holds a whole file, so one huge delivery parallelises like many small ones.
 Single-line records (nearly all) are parsed where they are; only lines of closed multi-line
 records are grouped, one group per record. A record left open at the end of its file is
 reported from its first line without gathering its lines.
@@ -59,7 +61,9 @@ def post_file_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def _chunk_windows(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Each line's two transitions and their running composition inside its chunk."""
+    """Each line's two transitions and their running composition inside its chunk, with
+    ``_enter`` (whether the line starts inside a quoted field) and ``_rec`` (the latest first line
+    of a record in the chunk) for a chunk that starts outside (``_out``) or inside (``_in``) one."""
     df = lines.select(
         "*",
         (~F.col("line").rlike(_OUT_TO_OUT)).alias("_a"),
@@ -73,56 +77,59 @@ def _chunk_windows(lines: DataFrame, chunk_lines: int) -> DataFrame:
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_flip", is_flip.cast("int")).withColumn("_cf", F.sum("_flip").over(incl))
     const_mark = F.when(is_const, F.struct(F.col("_a").alias("v"), F.col("_cf").alias("cf")))
-    return (df.withColumn("_lc", F.last(const_mark, ignorenulls=True).over(incl))
-            .withColumn("_lcx", F.last(const_mark, ignorenulls=True).over(excl)))
+    df = (df.withColumn("_lc", F.last(const_mark, ignorenulls=True).over(incl))
+          .withColumn("_lcx", F.last(const_mark, ignorenulls=True).over(excl)))
+    cf_excl = F.col("_cf") - F.col("_flip")
+    after_const = _xor(F.col("_lcx.v"), _odd(cf_excl - F.col("_lcx.cf")))
+    df = df.withColumns({
+        "_enter_out": F.when(F.col("_lcx").isNotNull(), after_const).otherwise(_odd(cf_excl)),
+        "_enter_in": F.when(F.col("_lcx").isNotNull(), after_const).otherwise(~_odd(cf_excl))})
+    return df.withColumns({
+        f"_rec_{x}": F.max(F.when(_is_start(F.col(f"_enter_{x}")), F.col("line_no"))).over(incl)
+        for x in ("out", "in")}).drop("_flip", "_lcx")
+
 
+def _is_start(enter_in: Column) -> Column:
+    return ~enter_in & (F.col("line") != "")
 
-def _quote_states(df: DataFrame) -> DataFrame:
-    """Adds ``enter_in`` and ``exit_in``: whether each line starts / ends inside a quoted field,
-    from the chunk windows of ``_chunk_windows``."""
+
+def _chunk_starts(df: DataFrame) -> DataFrame:
+    """One row per chunk of ``_chunk_windows``: ``_inside``, whether it starts inside a quoted
+    field, ``_prev``, the latest first line of a record before it, and ``_open``, the first line
+    of the record that is still open at the end of the file, if any."""
+    ends = df.groupBy("file_name", "_chunk").agg(F.max_by(F.struct(
+        "_lc", "_cf", "_a", "_b", "_enter_out", "_enter_in", "_rec_out", "_rec_in"), "line_no").alias("_end"))
     # Composition of each chunk: either a constant (some always-line) or a flip parity.
-    ends = df.groupBy("file_name", "_chunk").agg(
-        F.max_by(F.struct("_lc", "_cf"), "line_no").alias("_end"))
     has_const = F.col("_end._lc").isNotNull()
     const_val = _xor(F.col("_end._lc.v"), _odd(F.col("_end._cf") - F.col("_end._lc.cf")))
-    ends = ends.select("file_name", "_chunk", has_const.alias("_k"), const_val.alias("_x"),
+    ends = ends.select("file_name", "_chunk", "_end", has_const.alias("_k"), const_val.alias("_x"),
                        F.when(has_const, 0).otherwise(F.col("_end._cf") % 2).alias("_p"))
     wf = Window.partitionBy("file_name").orderBy("_chunk")
+    before = wf.rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.withColumn("_s", F.sum("_p").over(wf.rowsBetween(Window.unboundedPreceding, 0)))
     prev_const = F.last(F.when(F.col("_k"), F.struct(F.col("_x").alias("v"),
                                                      F.col("_s").alias("s"))),
-                        ignorenulls=True).over(wf.rowsBetween(Window.unboundedPreceding, -1))
+                        ignorenulls=True).over(before)
     ends = ends.withColumn("_pc", prev_const).withColumn("_sprev", F.col("_s") - F.col("_p"))
-    chunk_enter = F.when(F.col("_pc").isNotNull(),
-                         _xor(F.col("_pc.v"), _odd(F.col("_sprev") - F.col("_pc.s")))
-                         ).otherwise(_odd(F.col("_sprev")))
-    ends = ends.select("file_name", "_chunk", chunk_enter.alias("_enter"))
+    inside = F.when(F.col("_pc").isNotNull(),
+                    _xor(F.col("_pc.v"), _odd(F.col("_sprev") - F.col("_pc.s")))
+                    ).otherwise(_odd(F.col("_sprev")))
+    ends = ends.select("file_name", "_chunk", "_end.*", inside.alias("_inside"))
+    ends = ends.withColumn("_rec", _by_start("_rec"))
+    ends = ends.withColumn("_prev", F.max("_rec").over(before))
+    still_open = F.when(_exit_in(_by_start("_enter")), F.coalesce("_rec", "_prev"))
+    whole = wf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ends.select("file_name", "_chunk", "_inside", "_prev",
+                       F.last(still_open).over(whole).alias("_open"))
 
-    df = df.join(ends, ["file_name", "_chunk"])
-    cf_excl = F.col("_cf") - F.col("_flip")
-    enter_in = F.when(F.col("_lcx").isNotNull(),
-                      _xor(F.col("_lcx.v"), _odd(cf_excl - F.col("_lcx.cf")))
-                      ).otherwise(_xor(F.col("_enter"), _odd(cf_excl)))
-    df = df.withColumn("enter_in", enter_in)
-    df = df.withColumn("exit_in", F.when(F.col("enter_in"), F.col("_b")).otherwise(F.col("_a")))
-    return df.drop("_a", "_b", "_flip", "_cf", "_lc", "_lcx", "_enter")
-
-
-def _record_starts(df: DataFrame) -> DataFrame:
-    """Adds ``rec``: the line number of the first line of each line's record."""
-    start = ~F.col("enter_in") & (F.col("line") != "")
-    df = df.withColumn("is_start", start)
-    w = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, 0)
-    df = df.withColumn("_ls", F.max(F.when(start, F.col("line_no"))).over(w))
-    last_in_chunk = df.groupBy("file_name", "_chunk").agg(
-        F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("_cm"))
-    wf = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    last_in_chunk = last_in_chunk.select("file_name", "_chunk",
-                                         F.max("_cm").over(wf).alias("_prev"))
-    df = df.join(last_in_chunk, ["file_name", "_chunk"])
-    return df.withColumn("rec", F.coalesce("_ls", "_prev")).drop("_ls", "_prev")
+
+def _by_start(name: str) -> Column:
+    """Of the two readings of a line, the one that holds for the start of its chunk."""
+    return F.when(F.col("_inside"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
+
+
+def _exit_in(enter_in: Column) -> Column:
+    return F.when(enter_in, F.col("_b")).otherwise(F.col("_a"))
 
 
 def _split_record(record: Column) -> Column:
@@ -145,30 +152,28 @@ def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES,
     """Every non-empty record of the post files: ``file_name``, ``line_no`` of its first line,
     the typed fields ``id``, ``label``, ``source``, ``text`` and ``reason`` (null when valid).
 
-    The windowed lines and the line states each feed several branches and are kept (memory and
-    disk; a lost block is recomputed from lineage). Pass a list as ``cached`` to receive the kept
-    frames and ``unpersist`` them once the result has been written.
+    The windowed lines and the few rows of chunk starts each feed several branches and are kept
+    (memory and disk; a lost block is recomputed from lineage). Pass a list as ``cached`` to
+    receive the kept frames and ``unpersist`` them once the result has been written.
     """
-    lines = post_file_lines(raw_lines)
-    # The lines are shuffled and windowed once; the chunk summaries and both joins read the
-    # kept result instead of scanning the lines again.
-    windows = _chunk_windows(lines, chunk_lines).persist()
-    states = _record_starts(_quote_states(windows)).persist()
+    # The lines are shuffled, sorted and windowed once; all that follows reads the kept result.
+    windows = _chunk_windows(post_file_lines(raw_lines), chunk_lines).persist()
+    starts = _chunk_starts(windows).persist()
     if cached is not None:
-        cached.extend([windows, states])
+        cached.extend([windows, starts])
+    # Filled here by one job; the branches below would otherwise start to fill them side by side.
+    starts.count()
 
-    # The record that is still open at the end of its file, if any.
-    file_end = states.groupBy("file_name").agg(
-        F.max_by(F.struct("exit_in", "rec"), "line_no").alias("_last"))
-    unclosed = file_end.where(F.col("_last.exit_in")).select(
-        "file_name", F.col("_last.rec").alias("rec"), F.lit(True).alias("_open"))
+    states = windows.join(starts, ["file_name", "_chunk"]).withColumn("enter_in", _by_start("_enter"))
+    states = states.select(
+        "file_name", "line_no", "line", "enter_in", _exit_in(F.col("enter_in")).alias("exit_in"),
+        _is_start(F.col("enter_in")).alias("is_start"),
+        F.coalesce(_by_start("_rec"), "_prev").alias("rec"), "_open")
 
     single = states.where(F.col("is_start") & ~F.col("exit_in")).select(
         "file_name", F.col("line_no").alias("rec"), F.col("line").alias("record"))
     multi_lines = states.where((F.col("is_start") & F.col("exit_in")) | F.col("enter_in"))
-    multi_lines = (multi_lines.where(F.col("rec").isNotNull())
-                   .join(unclosed, ["file_name", "rec"], "left")
-                   .where(F.col("_open").isNull()))
+    multi_lines = multi_lines.where(F.col("rec").isNotNull() & ~F.col("rec").eqNullSafe(F.col("_open")))
     multi = multi_lines.groupBy("file_name", "rec").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     multi = multi.select("file_name", "rec",
@@ -197,8 +202,8 @@ def parse_records(raw_lines: DataFrame, chunk_lines: int = CHUNK_LINES,
         F.when(F.size("_v") == 4, F.nullif(F.get(F.col("_v"), 2), F.lit(""))).alias("source"),
         F.when(F.size("_v") == 4, text).alias("text"),
         reason.alias("reason"))
-    open_records = unclosed.select(
-        "file_name", F.col("rec").alias("line_no"), F.lit(None).cast("bigint").alias("id"),
+    open_records = starts.where(F.col("_open").isNotNull()).select("file_name", "_open").distinct().select(
+        "file_name", F.col("_open").alias("line_no"), F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("double").alias("label"), F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("string").alias("text"), F.lit("unclosed_quote").alias("reason"))
     return parsed.unionByName(open_records)

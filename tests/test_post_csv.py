@@ -154,3 +154,24 @@ def test_line_table_matches_sequential_parser(spark, data_dir):
     want = expected_for(rows)
     for chunk in (7, 8192):
         assert parse_with_spark(spark, rows, chunk) == want
+
+
+def test_lines_are_kept_once_beside_their_chunk_starts(spark):
+    rows = [(f, i, line) for f, lines in EDGE_FILES.items() for i, line in enumerate(lines)]
+    kept = []
+    post_csv.parse_records(spark.createDataFrame(rows, "file_name string, line_no long, line string"),
+                           chunk_lines=5, cached=kept)
+    chunks = {(f, i // 5) for f, i, _ in rows if i}
+    assert [df.count() for df in kept] == [len(rows) - len(EDGE_FILES), len(chunks)]
+    for df in kept:
+        df.unpersist()
+
+
+def test_null_and_repeated_lines(spark):
+    # Made-up lines for the test: a null outside and inside a quoted field, and a record that comes twice.
+    name = "landing/posts/a.csv"
+    rows = [(name, 1, None), (name, 2, '1,1,web,"two'), (name, 3, None), (name, 4, 'lines"'),
+            (name, 5, "2,0,,once more"), (name, 5, "2,0,,once more")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = sorted((r.line_no, r.id, r.text, r.reason) for r in post_csv.parse_records(df).collect())
+    assert got == [(2, 1, "two\nlines", None)] + [(5, 2, "once more", None)] * 2
