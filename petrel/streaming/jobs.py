post_ingest_stream: find the folders to read from the list of file names

Symptom: Each micro-batch read its own lines back twice before parsing them, once for the folders it had written and once for the names of the delivered files.
Evidence: Over 0.02 GB of lines 1361100 rows were read for 214598 result rows, at 1093 CPU seconds a GB, with 49 exchanges and 45 sorts in the plans.
Fix: The file names are read once and stored, as before; the folders now come from that short list, since a folder's number is a hash of the file name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 662 s, shuffle 0.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 3.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1712 -> 1619 s, shuffle 2.40 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 50.58 -> 18.80 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 707 -> 699 s, shuffle 0.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 3.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -163,23 +163,24 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     target = out_dir or fresh_dir(spark, "post_ingest_stream")
     stream = table_stream(spark, data_dir, "raw_lines", max_files_per_trigger)
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int").alias("bucket")
     posts_only = stream.where(F.col("file_name").startswith("landing/posts/")).select(
-        "file_name", "line_no", "line",
-        F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int").alias("bucket"))
+        "file_name", "line_no", "line", bucket)
     line_schema = "file_name string, line_no bigint, line string, batch bigint, bucket int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/lines/batch={batch_id}")
         lines = spark.read.schema(line_schema).parquet(f"{target}/lines")
-        own = lines.where(F.col("batch") == batch_id)
-        buckets = [r.bucket for r in own.select("bucket").distinct().collect()]
+        names = f"{target}/files/batch={batch_id}"
+        lines.where(F.col("batch") == batch_id).select("file_name").distinct().write.mode(
+            "overwrite").parquet(names)
+        arrived = spark.read.schema("file_name string").parquet(names)
+        buckets = [r.bucket for r in arrived.select(bucket).distinct().collect()]
         if not buckets:
             return
-        names = f"{target}/files/batch={batch_id}"
-        own.select("file_name").distinct().write.mode("overwrite").parquet(names)
         # A replayed batch must not see lines of later ones.
         touched = lines.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id)).join(
-            spark.read.schema("file_name string").parquet(names), "file_name", "left_semi")
+            arrived, "file_name", "left_semi")
         kept: list = []
         parsed = post_csv.parse_records(touched.drop("batch", "bucket"), cached=kept).persist()
         try:

@@ -102,6 +102,15 @@ def test_post_ingest_stream_matches_batch(spark, tiny_dir, scratch):
     assert rows(got) == rows(post_files.post_file_ingest(spark, tiny_dir))
 
 
+def test_post_ingest_finds_folders_by_file_names_alone(spark, tiny_dir, scratch, monkeypatch):
+    """Which folders of kept lines a micro-batch reads comes from its short list of file names."""
+    frame, read = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: read.extend(df.inputFiles()) or collect(df))
+    jobs.post_ingest_stream(spark, tiny_dir, scratch)
+    assert read and all("/files/batch=" in path for path in read)
+
+
 def test_post_ingest_restarts_between_deliveries(spark, tiny_dir, tmp_path, scratch):
     """Each input file of the line table holds whole deliveries; the stream stops after the
     first file and resumes with the second."""
